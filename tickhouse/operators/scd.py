@@ -63,7 +63,7 @@ def advance_snapshot(
 
     Returns ``(next_snapshot, conflicts)``.
     """
-    applied, conflicts = applied_run_rows(run_rows.select(key, run_col, *tracked), key, run_col)
+    applied, conflicts = applied_run_rows(run_rows, key, run_col)
     closed = snapshot.where(F.col("valid_to").isNotNull()).select(key, *tracked, "valid_from", "valid_to")
     sequence = snapshot.where(F.col("valid_to").isNull()).select(
         key, *tracked, F.col("valid_from").alias("_at")

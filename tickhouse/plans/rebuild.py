@@ -35,11 +35,12 @@ def build_dim_symbol(symbols: DataFrame) -> DataFrame:
 
 
 def snapshot_profiles(profile_extracts: DataFrame, snapshot: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Type-2 history of the six descriptive profile columns over extract runs."""
-    rows = profile_extracts.select("symbol", *TRACKED_PROFILE_COLUMNS, "extracted_at")
+    """Type-2 history of the six descriptive profile columns over extract runs.
+
+    Exact copies within a run count once; a symbol with differing rows in a run sits it out."""
     if snapshot is None:
-        snapshot = empty_like_snapshot(rows)
-    return advance_snapshot(snapshot, rows)
+        snapshot = empty_like_snapshot(profile_extracts)
+    return advance_snapshot(snapshot, profile_extracts)
 
 
 def build_dim_company(snapshot: DataFrame) -> DataFrame:

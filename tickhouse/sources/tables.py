@@ -122,10 +122,14 @@ class Warehouse:
                 self.fs.rename(f"{old}/_schema", schema_dir)
         self.mark(run_key, step)
 
-    def replace_partitions(self, table: str, df: DataFrame, run_key: str, column: str = "month") -> list[int]:
+    def replace_partitions(
+        self, table: str, df: DataFrame | None, run_key: str, column: str = "month", stop_after: int | None = None
+    ) -> list[int]:
         """Swap in the partitions ``df`` holds; every other partition stays untouched.
 
-        ``df`` must carry every row of each partition it touches.
+        ``df`` must carry every row of each partition it touches; it is not
+        needed when the run already prepared its partitions. ``stop_after``
+        interrupts the swap after that many partitions (to exercise restarts).
         """
         step = f"partitions-{table}"
         if self.is_done(run_key, step):
@@ -138,7 +142,9 @@ class Warehouse:
             prepared = {"staging": staging, "partitions": sorted(int(n.split("=", 1)[1]) for n in names)}
             self.mark(run_key, step, "prepared", prepared)
         staging = prepared["staging"]
-        for value in prepared["partitions"]:
+        for done, value in enumerate(prepared["partitions"]):
+            if stop_after is not None and done >= stop_after:
+                raise RunInterrupted(f"{table}: stopped after {done} of {len(prepared['partitions'])} partitions")
             src = f"{staging}/{column}={value}"
             dst = f"{self.path(table)}/{column}={value}"
             if not self.fs.exists(src):
@@ -170,6 +176,10 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(self.path(table))
 
 
+class RunInterrupted(RuntimeError):
+    """A run was stopped on purpose part way through a swap."""
+
+
 def run_key(ts) -> str:
     """Folder-safe name of a run time, sortable as text."""
     return ts.strftime("%Y%m%dT%H%M%S%f")
