@@ -107,3 +107,37 @@ def rebuild_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def rebuild_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the whole rebuild and return its 39-rule report."""
     return rebuilt_warehouse(spark, source_dir).read("quality_report")
+
+
+# ----------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+#: Staged bars: one row per (symbol, date), each measure its maximum.
+STAGED_BARS_SQL = """
+SELECT symbol, date, max(open) AS open, max(high) AS high, max(low) AS low, max(close) AS close,
+       max(adjclose) AS adjclose, max(volume) AS volume
+FROM stock_history
+GROUP BY symbol, date
+"""
+
+#: Intraday change and return of each staged bar with both keys.
+INTRADAY_RETURNS_SQL = f"""
+WITH staged AS ({STAGED_BARS_SQL})
+SELECT symbol, date, open, close, close - open AS daily_change,
+       CASE WHEN open IS NULL OR close IS NULL OR open = 0 THEN 0.0
+            ELSE (close - open)::DOUBLE / open::DOUBLE END AS daily_change_pct
+FROM staged
+WHERE symbol IS NOT NULL AND date IS NOT NULL
+"""
+
+#: Staged bars outside trading days, with the reason.
+NON_TRADING_BARS_SQL = f"""
+WITH staged AS ({STAGED_BARS_SQL})
+SELECT symbol, date,
+       CASE WHEN date < DATE '1950-01-01' OR date > DATE '2049-12-31' THEN 'outside_calendar'
+            WHEN dayofweek(date) IN (0, 6) THEN 'weekend'
+            ELSE 'holiday' END AS reason
+FROM staged
+WHERE date IS NOT NULL
+  AND (date < DATE '1950-01-01' OR date > DATE '2049-12-31' OR dayofweek(date) IN (0, 6)
+       OR date IN ({", ".join(f"DATE '{d}'" for d in dates.HOLIDAYS)}))
+"""

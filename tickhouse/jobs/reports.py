@@ -419,3 +419,47 @@ def rebuild_vs_incremental_coverage(spark: SparkSession, source_dir: str) -> Dat
         (F.col("rebuild_dates") - F.col("both_dates")).cast("bigint").alias("only_rebuild"),
         (F.col("incremental_dates") - F.col("both_dates")).cast("bigint").alias("only_incremental"),
     )
+
+
+# ----------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+#: Close metrics over whole staged histories, in exact integer units of 1e-8
+#: (half away from zero), so no floating-point rounding enters the reference.
+CLOSE_METRICS_FULL_SQL = """
+WITH staged AS (
+    SELECT symbol, date, max(close) AS close FROM stock_history
+    WHERE symbol IS NOT NULL AND date IS NOT NULL GROUP BY symbol, date
+), units AS (
+    SELECT symbol, (year(date) * 10000 + month(date) * 100 + day(date))::INTEGER AS date_key, close,
+           (close::DECIMAL(38, 8) * 100000000)::HUGEINT AS u
+    FROM staged
+), framed AS (
+    SELECT *,
+        lag(u) OVER w AS p,
+        sum(u) OVER (w ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS s7,
+        count(u) OVER (w ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS n7,
+        sum(u) OVER (w ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS s30,
+        count(u) OVER (w ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS n30,
+        sum(u) OVER (w ROWS BETWEEN 89 PRECEDING AND CURRENT ROW) AS s90,
+        count(u) OVER (w ROWS BETWEEN 89 PRECEDING AND CURRENT ROW) AS n90
+    FROM units
+    WINDOW w AS (PARTITION BY symbol ORDER BY date_key)
+)
+SELECT symbol, date_key, close::DOUBLE AS close,
+    ((u - p)::DOUBLE / 1e8) AS daily_change,
+    CASE WHEN p IS NULL OR p = 0 THEN 0.0
+         ELSE (sign(u - p) * ((2 * abs(u - p) * 10000000000 + abs(p)) // (2 * abs(p))) * sign(p))::DOUBLE / 1e8 END
+        AS daily_change_pct,
+    CASE WHEN n7 = 0 THEN NULL ELSE (sign(s7) * ((2 * abs(s7) + n7) // (2 * n7)))::DOUBLE / 1e8 END AS moving_avg_7_day,
+    CASE WHEN n30 = 0 THEN NULL ELSE (sign(s30) * ((2 * abs(s30) + n30) // (2 * n30)))::DOUBLE / 1e8 END AS moving_avg_30_day,
+    CASE WHEN n90 = 0 THEN NULL ELSE (sign(s90) * ((2 * abs(s90) + n90) // (2 * n90)))::DOUBLE / 1e8 END AS moving_avg_90_day
+FROM framed
+"""
+
+#: Bar symbols missing from the symbol list.
+ORPHAN_BAR_SYMBOLS_SQL = """
+SELECT symbol, count(*)::BIGINT AS bars, min(date) AS first_date, max(date) AS last_date
+FROM stock_history
+WHERE symbol IS NOT NULL AND symbol NOT IN (SELECT symbol FROM symbols WHERE symbol IS NOT NULL)
+GROUP BY symbol
+"""
