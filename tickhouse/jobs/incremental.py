@@ -82,7 +82,7 @@ def sync_fact_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     staged = inc.staged_keyed_bars(sources(spark, source_dir, "stock_history")["stock_history"])
     stand_in = staged.select(
-        F.xxhash64("symbol", "date_key").alias("fact_id"), "symbol", "date_key", "close"
+        F.monotonically_increasing_id().alias("fact_id"), "symbol", "date_key", "close"
     )
     wh = Warehouse(spark, warehouse_root(spark, source_dir, "sync_fact_columns"))
     if not wh.exists("fact"):
