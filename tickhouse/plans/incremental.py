@@ -19,6 +19,7 @@ the same slice and ends in the state an uninterrupted run would have.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,9 +27,9 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from pyspark.sql.window import Window
 
 from tickhouse.functions import dates, metrics
-from tickhouse.operators.joins import any_changed, broadcast_if_small
+from tickhouse.operators.joins import DEFAULT_BROADCAST_ROWS, any_changed
 from tickhouse.operators.quality import labelled_counts
-from tickhouse.operators.scd import close_changed_versions, open_new_versions, upsert_symbols
+from tickhouse.operators.scd import close_changed_versions, open_new_versions, too_long, upsert_symbols
 from tickhouse.operators.staging import dedupe_bars
 from tickhouse.schemas import (
     AUDIT_TABLE_NAMES,
@@ -180,14 +181,21 @@ def fact_slice(
     read_from = dates.lookback_bound(mark, read_lookback)
     write_from = dates.lookback_bound(mark, write_lookback)
     valuations = run_valuations(profiles)
-    if conflicts == "fail":
-        clash = valuations.groupBy("symbol").count().where("count > 1").limit(5).collect()
-        if clash:
-            raise ProfileConflictError(
-                "differing profile rows for " + ", ".join(repr(r["symbol"]) for r in clash)
-            )
+    # One small aggregate answers both questions: does a symbol have differing
+    # valuations, and how many symbols would the broadcast side hold.
+    per_symbol = valuations.groupBy("symbol").agg(F.count(F.lit(1)).alias("n"))
+    shape = per_symbol.agg(
+        F.count(F.lit(1)).alias("symbols"),
+        F.coalesce(F.max("n"), F.lit(0)).alias("widest"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+    ).first()
+    if conflicts == "fail" and shape["widest"] > 1:
+        clash = per_symbol.where("n > 1").limit(5).collect()
+        raise ProfileConflictError("differing profile rows for " + ", ".join(repr(r["symbol"]) for r in clash))
+    if shape["rows"] <= DEFAULT_BROADCAST_ROWS:
+        valuations = F.broadcast(valuations)
     staged = close_metrics(staged_keyed_bars(bars, read_from)).where(F.col("date_key") >= F.lit(write_from))
-    joined = staged.join(broadcast_if_small(valuations), "symbol", "left")
+    joined = staged.join(valuations, "symbol", "left")
     seq = Window.partitionBy("symbol").orderBy("date_key", *VALUATION_COLUMNS)
     return joined.withColumn("_seq", F.row_number().over(seq))
 
@@ -302,7 +310,12 @@ def load_fact(
     if not step_done:
         slice_ = fact_slice(bars, profiles, mark, read_lookback, write_lookback, conflicts)
         merged = merge_fact(target, slice_, run_ts, top).withColumn("month", (F.col("date_key") / 100).cast("int"))
-        merged = merged.checkpoint()
+        # Written once to the shared working folder and read back: the merge
+        # result feeds the counts, the id log and the month rewrite without
+        # being computed again, and the lineage of the run ends here.
+        merged_path = f"{warehouse.root}/_staging/fact-merge/{key}/{uuid.uuid4().hex}"
+        merged.write.mode("errorifexists").partitionBy("month").parquet(merged_path)
+        merged = warehouse.spark.read.parquet(merged_path)
         # One small aggregate: rows per (action, month) with the largest key and id.
         per = merged.groupBy("_action", "month").agg(
             F.count(F.lit(1)).alias("n"), F.max("date_key").alias("mx"), F.max("fact_id").alias("top")
@@ -362,11 +375,13 @@ def run_incremental(
 
     if not warehouse.is_done(key, "replace-dim_company"):
         dim, rejects = load_dim_company(warehouse.read("dim_company"), profiles, run_ts)
-        warehouse.append("dim_company_rejects", rejects, key)
+        if _has_over_long(profiles, COMPANY_INSERTED):
+            warehouse.append("dim_company_rejects", rejects, key)
         warehouse.replace("dim_company", dim, key)
     if not warehouse.is_done(key, "replace-dim_symbol"):
         dim, rejects = load_dim_symbol(warehouse.read("dim_symbol"), symbols)
-        warehouse.append("dim_symbol_rejects", rejects, key)
+        if _has_over_long(symbols, {"name": "name", "exchange": "exchange"}):
+            warehouse.append("dim_symbol_rejects", rejects, key)
         warehouse.replace("dim_symbol", dim, key)
     if not warehouse.is_done(key, "replace-dim_date"):
         warehouse.replace("dim_date", load_dim_date(warehouse.read("dim_date"), bars_seen), key)
@@ -375,6 +390,12 @@ def run_incremental(
     warehouse.mark(key, "run")
 
 
+def _has_over_long(source: DataFrame, columns: dict[str, str]) -> bool:
+    """Whether any source value exceeds its limit: one scan, no shuffle, before writing rejects."""
+    over = too_long({src: dst for dst, src in columns.items()})
+    return bool(source.where(F.col("symbol").isNotNull() & over).limit(1).count())
+
+
 def extract_runs(profile_extracts: DataFrame) -> list[dt.datetime]:
     """Distinct extract run times, ascending (one per monthly extract, a handful of values)."""
     return [r[0] for r in profile_extracts.select("extracted_at").distinct().orderBy("extracted_at").collect()]
