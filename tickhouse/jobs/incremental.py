@@ -30,7 +30,7 @@ def replayed(spark: SparkSession, source_dir: str) -> tuple[Warehouse, list[dt.d
     """Replay every extract run into the shared working folder (committed runs are skipped)."""
     src = sources(spark, source_dir, *INCREMENTAL_SOURCES)
     wh = Warehouse(spark, warehouse_root(spark, source_dir, "incremental"))
-    runs = inc.replay_runs(wh, src)
+    runs = inc.replay_runs(wh, src, on_conflict="skip")
     return wh, runs, src
 
 
@@ -113,14 +113,17 @@ def load_fact_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     for ts in runs:
         inputs = inc.run_inputs(src, ts)
         args = (wh, ts, inputs["bars_seen"], inputs["profiles"], inputs["symbols"])
-        if ts == stop_at and not wh.is_done(inc.run_key(ts), "run"):
-            try:
-                inc.run_incremental(*args, stop_fact_after_partitions=1)
-            except inc.RunInterrupted:
-                pass
-        inc.run_incremental(*args)
-        if ts == runs[0]:
+        try:
+            if ts == stop_at and not wh.is_done(inc.run_key(ts), "run"):
+                try:
+                    inc.run_incremental(*args, stop_fact_after_partitions=1)
+                except inc.RunInterrupted:
+                    pass
             inc.run_incremental(*args)
+            if ts == runs[0]:
+                inc.run_incremental(*args)
+        except inc.ProfileConflictError as err:
+            wh.mark(inc.run_key(ts), "run", "failed", {"error": str(err)})
     return inc.read_fact(wh)
 
 
@@ -130,6 +133,8 @@ def classify_fact_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = []
     for ts in runs:
         p = wh.payload(inc.run_key(ts), "fact-state")
+        if p is None:  # a failed run merged nothing
+            p = {"inserted": 0, "updated": 0, "unchanged": 0, "untouched": 0}
         rows.append((ts, p["inserted"], p["updated"], p["unchanged"], p["untouched"]))
     counts = spark.createDataFrame(
         rows, "run_ts timestamp_ntz, inserted bigint, updated bigint, unchanged bigint, untouched_read bigint"

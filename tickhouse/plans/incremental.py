@@ -390,6 +390,25 @@ def run_incremental(
     warehouse.mark(key, "run")
 
 
+def validate_run_profiles(profiles: DataFrame) -> None:
+    """Fail a run before it writes anything when a symbol has differing valuation rows."""
+    clash = (
+        run_valuations(profiles).groupBy("symbol").agg(F.count(F.lit(1)).alias("n")).where("n > 1").limit(5).collect()
+    )
+    if clash:
+        raise ProfileConflictError("differing profile rows for " + ", ".join(repr(r["symbol"]) for r in clash))
+
+
+def failed_runs(warehouse: Warehouse) -> list[tuple[str, str]]:
+    """(run, error) of the runs the log records as failed and not committed since."""
+    out = []
+    for key in warehouse.runs_logged():
+        payload = warehouse.payload(key, "run", "failed")
+        if payload is not None and not warehouse.is_done(key, "run"):
+            out.append((key, payload.get("error", "")))
+    return out
+
+
 def _has_over_long(source: DataFrame, columns: dict[str, str]) -> bool:
     """Whether any source value exceeds its limit: one scan, no shuffle, before writing rejects."""
     over = too_long({src: dst for dst, src in columns.items()})
@@ -412,13 +431,29 @@ def run_inputs(src: dict[str, DataFrame], run_ts: dt.datetime) -> dict[str, Data
 
 
 def replay_runs(
-    warehouse: Warehouse, src: dict[str, DataFrame], runs: list[dt.datetime] | None = None, **kwargs
+    warehouse: Warehouse,
+    src: dict[str, DataFrame],
+    runs: list[dt.datetime] | None = None,
+    on_conflict: str = "raise",
+    **kwargs,
 ) -> list[dt.datetime]:
-    """Apply the extract runs in order; runs already committed are skipped."""
+    """Apply the extract runs in order; runs already committed are skipped.
+
+    A run whose profiles give a symbol differing valuation rows fails at its
+    fact step, after its dimension steps (which accept such rows). With
+    ``on_conflict="skip"`` the failure is recorded in the run log and the
+    next run goes ahead, as the next day's scheduled run would; the fact
+    keeps the earlier runs' rows and the next run starts from their mark.
+    """
     runs = extract_runs(src["profile_extracts"]) if runs is None else runs
     for ts in runs:
         inputs = run_inputs(src, ts)
-        run_incremental(warehouse, ts, inputs["bars_seen"], inputs["profiles"], inputs["symbols"], **kwargs)
+        try:
+            run_incremental(warehouse, ts, inputs["bars_seen"], inputs["profiles"], inputs["symbols"], **kwargs)
+        except ProfileConflictError as err:
+            if on_conflict != "skip":
+                raise
+            warehouse.mark(run_key(ts), "run", "failed", {"error": str(err)})
     return runs
 
 
