@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -168,6 +169,7 @@ def fact_slice(
     read_lookback: int = READ_LOOKBACK,
     write_lookback: int = WRITE_LOOKBACK,
     conflicts: str = "fail",
+    shape: dict | None = None,
 ) -> DataFrame:
     """The rows one run recomputes and merges.
 
@@ -177,21 +179,14 @@ def fact_slice(
     ``conflicts="fail"`` raises when a symbol has differing valuations;
     ``"insert_all"`` keeps one row per valuation (for loads into an empty fact).
     ``_seq`` numbers the slice rows within their symbol, for id assignment.
+    ``shape`` is ``profile_shape(profiles)`` when the caller already has it.
     """
     read_from = dates.lookback_bound(mark, read_lookback)
     write_from = dates.lookback_bound(mark, write_lookback)
     valuations = run_valuations(profiles)
-    # One small aggregate answers both questions: does a symbol have differing
-    # valuations, and how many symbols would the broadcast side hold.
-    per_symbol = valuations.groupBy("symbol").agg(F.count(F.lit(1)).alias("n"))
-    shape = per_symbol.agg(
-        F.count(F.lit(1)).alias("symbols"),
-        F.coalesce(F.max("n"), F.lit(0)).alias("widest"),
-        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
-    ).first()
-    if conflicts == "fail" and shape["widest"] > 1:
-        clash = per_symbol.where("n > 1").limit(5).collect()
-        raise ProfileConflictError("differing profile rows for " + ", ".join(repr(r["symbol"]) for r in clash))
+    shape = profile_shape(profiles) if shape is None else shape
+    if conflicts == "fail" and shape["clash"]:
+        raise ProfileConflictError("differing profile rows for " + ", ".join(repr(c) for c in shape["clash"]))
     if shape["rows"] <= DEFAULT_BROADCAST_ROWS:
         valuations = F.broadcast(valuations)
     staged = close_metrics(staged_keyed_bars(bars, read_from)).where(F.col("date_key") >= F.lit(write_from))
@@ -283,6 +278,7 @@ def load_fact(
     write_lookback: int = WRITE_LOOKBACK,
     conflicts: str = "fail",
     stop_after_partitions: int | None = None,
+    shape: dict | None = None,
 ) -> dict:
     """One run's fact merge; returns the run's counts (also kept in the run log).
 
@@ -300,15 +296,13 @@ def load_fact(
     mark, top = int(started["mark"]), int(started["max_fact_id"])
     write_from = dates.lookback_bound(mark, write_lookback)
 
-    target = warehouse.read("fact")
     lower = dates.first_date_with_key_at_least(write_from)
-    if lower is not None:
-        target = target.where(F.col("month") >= F.lit(lower.year * 100 + lower.month))
-    target = target.select(*FACT_INCREMENTAL.names)
+    lowest_month = 0 if lower is None else lower.year * 100 + lower.month
+    target = warehouse.read_partitions("fact", "month", lowest_month).select(*FACT_INCREMENTAL.names)
     step_done = warehouse.is_done(key, "partitions-fact", "prepared")
     counts = warehouse.payload(key, "fact-counts", "prepared")
     if not step_done:
-        slice_ = fact_slice(bars, profiles, mark, read_lookback, write_lookback, conflicts)
+        slice_ = fact_slice(bars, profiles, mark, read_lookback, write_lookback, conflicts, shape)
         merged = merge_fact(target, slice_, run_ts, top).withColumn("month", (F.col("date_key") / 100).cast("int"))
         # Written once to the shared working folder and read back: the merge
         # result feeds the counts, the id log and the month rewrite without
@@ -332,19 +326,29 @@ def load_fact(
             "mark": max([mark] + [int(r["mx"]) for r in per if r["mx"] is not None]),
             "max_fact_id": max([top] + [int(r["top"]) for r in per if r["top"] is not None]),
         }
-        inserted = merged.where(F.col("_action") == "insert").select(
-            "symbol", "date_key", F.lit(run_ts).cast("timestamp_ntz").alias("run_ts"), "fact_id"
-        )
-        warehouse.append("fact_inserts", inserted, key)
+        counts["merged"] = merged_path
         rewrite = merged.where(F.col("month").isin(months) if months else F.lit(False)).drop("_action")
         warehouse.mark(key, "fact-counts", "prepared", counts)
-        _swap_months(warehouse, rewrite, key, stop_after_partitions)
+        # The id log and the month swap are independent; submit both, then wait.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            log = pool.submit(_log_inserts, warehouse, merged, run_ts, key)
+            _swap_months(warehouse, rewrite, key, stop_after_partitions)
+            log.result()
     else:
+        _log_inserts(warehouse, warehouse.spark.read.parquet(counts["merged"]), run_ts, key)
         _swap_months(warehouse, None, key, stop_after_partitions)
     warehouse.mark(key, "fact-state", payload=counts)
     return counts
 
 
+def _log_inserts(warehouse: Warehouse, merged: DataFrame, run_ts: dt.datetime, key: str) -> None:
+    """Keep (symbol, date_key, run, id) of the rows a run inserted (idempotent per run)."""
+    inserted = merged.where(F.col("_action") == "insert").select(
+        "symbol", "date_key", F.lit(run_ts).cast("timestamp_ntz").alias("run_ts"), "fact_id"
+    )
+    warehouse.append("fact_inserts", inserted, key)
+
+
 def _swap_months(warehouse: Warehouse, rewrite: DataFrame | None, key: str, stop_after: int | None) -> None:
     warehouse.replace_partitions("fact", rewrite, key, stop_after=stop_after)
 
@@ -373,30 +377,55 @@ def run_incremental(
     ensure_targets(warehouse)
     sync_fact_columns(warehouse)
 
-    if not warehouse.is_done(key, "replace-dim_company"):
+    def company() -> None:
+        if warehouse.is_done(key, "replace-dim_company"):
+            return
         dim, rejects = load_dim_company(warehouse.read("dim_company"), profiles, run_ts)
         if _has_over_long(profiles, COMPANY_INSERTED):
             warehouse.append("dim_company_rejects", rejects, key)
         warehouse.replace("dim_company", dim, key)
-    if not warehouse.is_done(key, "replace-dim_symbol"):
+
+    def symbol() -> None:
+        if warehouse.is_done(key, "replace-dim_symbol"):
+            return
         dim, rejects = load_dim_symbol(warehouse.read("dim_symbol"), symbols)
         if _has_over_long(symbols, {"name": "name", "exchange": "exchange"}):
             warehouse.append("dim_symbol_rejects", rejects, key)
         warehouse.replace("dim_symbol", dim, key)
-    if not warehouse.is_done(key, "replace-dim_date"):
+
+    def calendar() -> None:
+        if warehouse.is_done(key, "replace-dim_date"):
+            return
         warehouse.replace("dim_date", load_dim_date(warehouse.read("dim_date"), bars_seen), key)
 
-    load_fact(warehouse, bars_seen, profiles, run_ts, conflicts=conflicts, stop_after_partitions=stop_fact_after_partitions)
+    # The three dimension loads are independent: their (small, latency-bound)
+    # jobs are submitted side by side, and the fact waits for all of them.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        shape = pool.submit(profile_shape, profiles)
+        for done in [pool.submit(step) for step in (company, symbol, calendar)]:
+            done.result()
+        shape = shape.result()
+
+    load_fact(
+        warehouse, bars_seen, profiles, run_ts, conflicts=conflicts,
+        stop_after_partitions=stop_fact_after_partitions, shape=shape,
+    )
     warehouse.mark(key, "run")
 
 
-def validate_run_profiles(profiles: DataFrame) -> None:
-    """Fail a run before it writes anything when a symbol has differing valuation rows."""
-    clash = (
-        run_valuations(profiles).groupBy("symbol").agg(F.count(F.lit(1)).alias("n")).where("n > 1").limit(5).collect()
-    )
-    if clash:
-        raise ProfileConflictError("differing profile rows for " + ", ".join(repr(r["symbol"]) for r in clash))
+def profile_shape(profiles: DataFrame) -> dict:
+    """Valuation rows of a run's profiles and the symbols that have several.
+
+    One small aggregate answers both questions the fact step asks: does a
+    symbol have differing valuations (the run fails), and how many rows the
+    broadcast side would hold.
+    """
+    per_symbol = run_valuations(profiles).groupBy("symbol").agg(F.count(F.lit(1)).alias("n"))
+    row = per_symbol.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+        F.slice(F.sort_array(F.collect_list(F.when(F.col("n") > 1, F.col("symbol")))), 1, 5).alias("clash"),
+    ).first()
+    return {"rows": int(row["rows"]), "clash": list(row["clash"])}
 
 
 def failed_runs(warehouse: Warehouse) -> list[tuple[str, str]]:

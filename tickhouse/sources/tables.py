@@ -99,6 +99,20 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.path(table))
 
+    def read_partitions(self, table: str, column: str, lowest: int) -> DataFrame:
+        """Rows of the ``column=value`` folders with ``value >= lowest``.
+
+        Only those folders are listed, so a run that needs the last few
+        months never lists the whole table.
+        """
+        schema = self.schema(table)
+        prefix = f"{column}="
+        wanted = [n for n in self.fs.list_names(self.path(table)) if n.startswith(prefix) and int(n[len(prefix):]) >= lowest]
+        if not wanted:
+            return self.spark.createDataFrame([], schema)
+        paths = [f"{self.path(table)}/{n}" for n in wanted]
+        return self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(*paths)
+
     # ------------------------------------------------------------ writes
     def replace(self, table: str, df: DataFrame, run_key: str) -> None:
         """Make ``df`` the table's content for this run (idempotent per run)."""
