@@ -131,3 +131,15 @@ def test_fact_slice_filters_reach_the_scan(spark, sf001):
     plan = buf.getvalue()
     assert "PushedFilters" in plan and "GreaterThanOrEqual(date,2025-05-01)" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_rows_lookback_writes_full_frames(spark, scratch):
+    """With lookback by rows, every written row equals a recomputation over all bars seen."""
+    src = inputs(spark)
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    inc.replay_runs(wh, src, [R1, R2], lookback="rows")
+    seen = src["stock_history"].where(F.col("ingested_at") <= F.lit(R2))
+    full = inc.close_metrics(inc.staged_keyed_bars(seen)).select("symbol", "date_key", "moving_avg_30_day", "daily_change")
+    fact = inc.read_fact(wh).where(F.col("load_time") == F.lit(R2)).select("symbol", "date_key", "moving_avg_30_day", "daily_change")
+    assert fact.count() > 0
+    assert fact.exceptAll(full.join(fact.select("symbol", "date_key"), ["symbol", "date_key"])).count() == 0

@@ -152,6 +152,25 @@ def staged_keyed_bars(bars: DataFrame, read_from: int = 0) -> DataFrame:
     return staged.withColumn("date_key", dates.date_key(F.col("date")))
 
 
+def write_bound_date(mark: int, days: int) -> dt.date:
+    """First date a ``lookback="rows"`` run writes: the mark's date minus ``days``."""
+    return dt.date(mark // 10000, mark // 100 % 100, mark % 100) - dt.timedelta(days=days)
+
+
+def warmed_up_bars(bars: DataFrame, write_from: dt.date, rows: int) -> DataFrame:
+    """Staged bars from ``write_from`` on, plus each symbol's ``rows`` staged bars before it.
+
+    The warm-up needs the latest ``rows`` older bars of each symbol, wherever
+    they fall, so older history is scanned (date, symbol and close columns
+    only) and numbered per symbol; only the last ``rows`` survive.
+    """
+    recent = staged_keyed_bars(bars.where(F.col("date") >= F.lit(write_from)))
+    older = staged_keyed_bars(bars.where(F.col("date") < F.lit(write_from)))
+    latest_first = Window.partitionBy("symbol").orderBy(F.col("date").desc())
+    warm = older.withColumn("_back", F.row_number().over(latest_first)).where(F.col("_back") <= rows).drop("_back")
+    return recent.unionByName(warm)
+
+
 def run_valuations(profiles: DataFrame) -> DataFrame:
     """Distinct valuation rows per profiled symbol; ``company_id`` is the profile's symbol."""
     return (
@@ -170,6 +189,7 @@ def fact_slice(
     write_lookback: int = WRITE_LOOKBACK,
     conflicts: str = "fail",
     shape: dict | None = None,
+    lookback: str = "key",
 ) -> DataFrame:
     """The rows one run recomputes and merges.
 
@@ -180,6 +200,13 @@ def fact_slice(
     ``"insert_all"`` keeps one row per valuation (for loads into an empty fact).
     ``_seq`` numbers the slice rows within their symbol, for id assignment.
     ``shape`` is ``profile_shape(profiles)`` when the caller already has it.
+
+    ``lookback="key"`` subtracts the lookbacks from the ``yyyymmdd`` number
+    (so a January mark reaches back into the previous year's day 99, and a
+    daily run never fills the 90-row frame). ``lookback="rows"`` writes from
+    the mark's date minus ``write_lookback`` days and warms each symbol up
+    with its previous ``write_lookback`` staged rows, so every written row
+    has its full frames.
     """
     read_from = dates.lookback_bound(mark, read_lookback)
     write_from = dates.lookback_bound(mark, write_lookback)
@@ -189,7 +216,11 @@ def fact_slice(
         raise ProfileConflictError("differing profile rows for " + ", ".join(repr(c) for c in shape["clash"]))
     if shape["rows"] <= DEFAULT_BROADCAST_ROWS:
         valuations = F.broadcast(valuations)
-    staged = close_metrics(staged_keyed_bars(bars, read_from)).where(F.col("date_key") >= F.lit(write_from))
+    if lookback == "rows" and mark > 0:
+        staged = close_metrics(warmed_up_bars(bars, write_bound_date(mark, write_lookback), write_lookback))
+        staged = staged.where(F.col("date") >= F.lit(write_bound_date(mark, write_lookback)))
+    else:
+        staged = close_metrics(staged_keyed_bars(bars, read_from)).where(F.col("date_key") >= F.lit(write_from))
     joined = staged.join(valuations, "symbol", "left")
     seq = Window.partitionBy("symbol").orderBy("date_key", *VALUATION_COLUMNS)
     return joined.withColumn("_seq", F.row_number().over(seq))
@@ -279,6 +310,7 @@ def load_fact(
     conflicts: str = "fail",
     stop_after_partitions: int | None = None,
     shape: dict | None = None,
+    lookback: str = "key",
 ) -> dict:
     """One run's fact merge; returns the run's counts (also kept in the run log).
 
@@ -297,12 +329,14 @@ def load_fact(
     write_from = dates.lookback_bound(mark, write_lookback)
 
     lower = dates.first_date_with_key_at_least(write_from)
+    if lookback == "rows" and mark > 0:
+        lower = write_bound_date(mark, write_lookback)
     lowest_month = 0 if lower is None else lower.year * 100 + lower.month
     target = warehouse.read_partitions("fact", "month", lowest_month).select(*FACT_INCREMENTAL.names)
     step_done = warehouse.is_done(key, "partitions-fact", "prepared")
     counts = warehouse.payload(key, "fact-counts", "prepared")
     if not step_done:
-        slice_ = fact_slice(bars, profiles, mark, read_lookback, write_lookback, conflicts, shape)
+        slice_ = fact_slice(bars, profiles, mark, read_lookback, write_lookback, conflicts, shape, lookback)
         merged = merge_fact(target, slice_, run_ts, top).withColumn("month", (F.col("date_key") / 100).cast("int"))
         # Written once to the shared working folder and read back: the merge
         # result feeds the counts, the id log and the month rewrite without
@@ -369,6 +403,7 @@ def run_incremental(
     symbols: DataFrame,
     conflicts: str = "fail",
     stop_fact_after_partitions: int | None = None,
+    lookback: str = "key",
 ) -> None:
     """One incremental run: targets, columns, three dimensions, then the fact."""
     key = run_key(run_ts)
@@ -408,7 +443,7 @@ def run_incremental(
 
     load_fact(
         warehouse, bars_seen, profiles, run_ts, conflicts=conflicts,
-        stop_after_partitions=stop_fact_after_partitions, shape=shape,
+        stop_after_partitions=stop_fact_after_partitions, shape=shape, lookback=lookback,
     )
     warehouse.mark(key, "run")
 

@@ -15,6 +15,7 @@ how often the vendor re-sends it.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -196,13 +197,21 @@ def run_rebuild(
             holidays,
         ),
     }
-    for name, build in marts.items():
+
+    def replace(name: str) -> None:
         if warehouse.is_done(key, f"replace-{name}"):
-            continue
-        df = build()
+            return
+        df = marts[name]()
         warehouse.ensure_table(name, df.schema)
         warehouse.replace(name, df, key)
 
+    # The three dimensions are independent and are written side by side; the
+    # fact then reads the symbol and company dimensions written in this run.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        for done in [pool.submit(replace, name) for name in ("dim_symbol", "dim_company", "dim_date")]:
+            done.result()
+    replace("fact")
+
     tables = {
         "company_profile": sources["company_profile"],
         "stock_history": sources["stock_history"],
