@@ -47,6 +47,15 @@ CASES = [
     ("non_trading_bars", rebuild.non_trading_bars, rebuild.NON_TRADING_BARS_SQL),
     ("close_metrics_full", reports.close_metrics_full, reports.CLOSE_METRICS_FULL_SQL),
     ("orphan_bar_symbols", reports.orphan_bar_symbols, reports.ORPHAN_BAR_SYMBOLS_SQL),
+    ("company_surrogate_ids", rebuild.company_surrogate_ids, rebuild.COMPANY_SURROGATE_IDS_SQL),
+    ("adjclose_moving_averages", rebuild.adjclose_moving_averages, rebuild.ADJCLOSE_MOVING_AVERAGES_SQL),
+    ("observed_date_parts", reports.observed_date_parts, reports.OBSERVED_DATE_PARTS_SQL),
+    ("duplicate_key_report", reports.duplicate_key_report, reports.DUPLICATE_KEY_REPORT_SQL),
+    ("symbol_coverage_report", reports.symbol_coverage_report, reports.SYMBOL_COVERAGE_REPORT_SQL),
+    ("profile_run_conflicts", reports.profile_run_conflicts, reports.PROFILE_RUN_CONFLICTS_SQL),
+    ("stage_profiles_distinct", reports.stage_profiles_distinct, reports.STAGE_PROFILES_DISTINCT_SQL),
+    ("bars_with_profile", reports.bars_with_profile, reports.BARS_WITH_PROFILE_SQL),
+    ("validate_string_limits", reports.validate_string_limits, reports.VALIDATE_STRING_LIMITS_SQL),
 ]
 
 

@@ -141,3 +141,37 @@ WHERE date IS NOT NULL
   AND (date < DATE '1950-01-01' OR date > DATE '2049-12-31' OR dayofweek(date) IN (0, 6)
        OR date IN ({", ".join(f"DATE '{d}'" for d in dates.HOLIDAYS)}))
 """
+
+#: Hashed company id per (symbol, extract run).
+COMPANY_SURROGATE_IDS_SQL = """
+SELECT symbol, extracted_at,
+       md5(symbol || '-' || strftime(extracted_at, '%Y-%m-%d %H:%M:%S.%g')) AS company_id
+FROM (SELECT DISTINCT symbol, extracted_at FROM profile_extracts WHERE symbol IS NOT NULL)
+"""
+
+#: Adjusted-close trailing means over staged trading-day bars, in exact
+#: integer units of 1e-8 rounded half away from zero to 2 places.
+ADJCLOSE_MOVING_AVERAGES_SQL = f"""
+WITH staged AS (
+    SELECT symbol, date, max(adjclose) AS adjclose FROM stock_history
+    WHERE symbol IS NOT NULL AND date BETWEEN DATE '1950-01-01' AND DATE '2049-12-31'
+      AND dayofweek(date) NOT IN (0, 6)
+      AND date NOT IN ({", ".join(f"DATE '{d}'" for d in dates.HOLIDAYS)})
+    GROUP BY symbol, date
+), framed AS (
+    SELECT symbol, date, adjclose,
+        sum((adjclose * 100000000)::HUGEINT) OVER (w ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS s7,
+        count(adjclose) OVER (w ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS n7,
+        sum((adjclose * 100000000)::HUGEINT) OVER (w ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS s30,
+        count(adjclose) OVER (w ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS n30,
+        sum((adjclose * 100000000)::HUGEINT) OVER (w ROWS BETWEEN 89 PRECEDING AND CURRENT ROW) AS s90,
+        count(adjclose) OVER (w ROWS BETWEEN 89 PRECEDING AND CURRENT ROW) AS n90
+    FROM staged
+    WINDOW w AS (PARTITION BY symbol ORDER BY date)
+)
+SELECT symbol, date, adjclose,
+    CASE WHEN n7 = 0 THEN NULL ELSE (sign(s7) * ((2 * abs(s7) + n7 * 1000000) // (2 * n7 * 1000000)))::DOUBLE / 100 END AS moving_avg_7_days,
+    CASE WHEN n30 = 0 THEN NULL ELSE (sign(s30) * ((2 * abs(s30) + n30 * 1000000) // (2 * n30 * 1000000)))::DOUBLE / 100 END AS moving_avg_30_days,
+    CASE WHEN n90 = 0 THEN NULL ELSE (sign(s90) * ((2 * abs(s90) + n90 * 1000000) // (2 * n90 * 1000000)))::DOUBLE / 100 END AS moving_avg_90_days
+FROM framed
+"""

@@ -463,3 +463,93 @@ FROM stock_history
 WHERE symbol IS NOT NULL AND symbol NOT IN (SELECT symbol FROM symbols WHERE symbol IS NOT NULL)
 GROUP BY symbol
 """
+
+#: Incremental calendar columns for every distinct observed bar date.
+OBSERVED_DATE_PARTS_SQL = """
+SELECT (year(date) * 10000 + month(date) * 100 + day(date))::INTEGER AS date_key, date AS full_date,
+       dayofweek(date)::INTEGER AS day_of_week, strftime(date, '%a') AS day_of_week_name,
+       day(date)::INTEGER AS day_of_month, dayofyear(date)::INTEGER AS day_of_year,
+       weekofyear(date)::INTEGER AS week_of_year, month(date)::INTEGER AS month_number,
+       strftime(date, '%b') AS month_name, quarter(date)::INTEGER AS quarter, year(date)::INTEGER AS year,
+       true AS is_trading_day
+FROM (SELECT DISTINCT date FROM stock_history WHERE date IS NOT NULL)
+"""
+
+#: Keys stored more than once, with their distinct full rows.
+DUPLICATE_KEY_REPORT_SQL = """
+SELECT 'symbols' AS table_name, symbol AS key_value, count(*)::BIGINT AS occurrences,
+       count(DISTINCT (symbol, name, exchange))::BIGINT AS distinct_rows
+FROM symbols WHERE symbol IS NOT NULL GROUP BY symbol HAVING count(*) > 1
+UNION ALL
+SELECT 'company_profile', symbol, count(*)::BIGINT,
+       count(DISTINCT (symbol, companyname, industry, website, description, ceo, sector, price, beta,
+                       volavg, mktcap, lastdiv, range, changes, dcfdiff, dcf))::BIGINT
+FROM company_profile WHERE symbol IS NOT NULL GROUP BY symbol HAVING count(*) > 1
+UNION ALL
+SELECT 'stock_history', symbol || '|' || strftime(date, '%Y-%m-%d'), count(*)::BIGINT,
+       count(DISTINCT (symbol, date, open, high, low, close, volume, adjclose, ingested_at))::BIGINT
+FROM stock_history WHERE symbol IS NOT NULL AND date IS NOT NULL GROUP BY symbol, date HAVING count(*) > 1
+"""
+
+#: Per symbol seen anywhere: presence in the list and profiles, bar history extent.
+SYMBOL_COVERAGE_REPORT_SQL = """
+WITH everyone AS (
+    SELECT symbol FROM symbols WHERE symbol IS NOT NULL
+    UNION SELECT symbol FROM company_profile WHERE symbol IS NOT NULL
+    UNION SELECT symbol FROM stock_history WHERE symbol IS NOT NULL
+), bars AS (
+    SELECT symbol, count(*) AS bars, count(DISTINCT date) AS bar_dates, min(date) AS first_date, max(date) AS last_date
+    FROM stock_history WHERE symbol IS NOT NULL GROUP BY symbol
+)
+SELECT e.symbol,
+       e.symbol IN (SELECT symbol FROM symbols WHERE symbol IS NOT NULL) AS in_symbols,
+       e.symbol IN (SELECT symbol FROM company_profile WHERE symbol IS NOT NULL) AS in_profile,
+       coalesce(b.bars, 0)::BIGINT AS bars, coalesce(b.bar_dates, 0)::BIGINT AS bar_dates, b.first_date, b.last_date
+FROM everyone e LEFT JOIN bars b USING (symbol)
+"""
+
+#: Symbols with several differing rows within one extract run.
+PROFILE_RUN_CONFLICTS_SQL = """
+SELECT 'profile_extracts' AS table_name, extracted_at AS run_ts, symbol, count(*)::BIGINT AS rows,
+       count(DISTINCT (symbol, companyname, industry, website, description, ceo, sector, price, beta, volavg,
+                       mktcap, lastdiv, range, changes, dcfdiff, dcf, extracted_at))::BIGINT AS distinct_rows
+FROM profile_extracts WHERE symbol IS NOT NULL GROUP BY extracted_at, symbol
+HAVING count(DISTINCT (symbol, companyname, industry, website, description, ceo, sector, price, beta, volavg,
+                       mktcap, lastdiv, range, changes, dcfdiff, dcf, extracted_at)) > 1
+UNION ALL
+SELECT 'symbol_extracts', extracted_at, symbol, count(*)::BIGINT,
+       count(DISTINCT (symbol, name, exchange, extracted_at))::BIGINT
+FROM symbol_extracts WHERE symbol IS NOT NULL GROUP BY extracted_at, symbol
+HAVING count(DISTINCT (symbol, name, exchange, extracted_at)) > 1
+"""
+
+#: Distinct current profiles with a conflict flag per symbol.
+STAGE_PROFILES_DISTINCT_SQL = """
+WITH d AS (SELECT DISTINCT * FROM company_profile WHERE symbol IS NOT NULL)
+SELECT *, count(*) OVER (PARTITION BY symbol) > 1 AS conflict FROM d
+"""
+
+#: Staged bars with current profile valuations, left joined.
+BARS_WITH_PROFILE_SQL = """
+WITH staged AS (
+    SELECT symbol, date, max(close) AS close FROM stock_history
+    WHERE symbol IS NOT NULL AND date IS NOT NULL GROUP BY symbol, date
+), p AS (SELECT DISTINCT * FROM company_profile WHERE symbol IS NOT NULL)
+SELECT s.symbol, s.date, s.close, p.symbol AS company_id, p.beta, p.mktcap, p.lastdiv, p.range, p.dcf, p.dcfdiff
+FROM staged s LEFT JOIN p ON s.symbol = p.symbol
+"""
+
+#: Every stored text value over its declared limit.
+VALIDATE_STRING_LIMITS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, symbol, {'extracted_at' if 'extract' in table else 'NULL::TIMESTAMP'} AS extracted_at, "
+    f"'{column}' AS column_name, length({column})::INTEGER AS length, {TEXT_LIMITS[column]} AS max_length "
+    f"FROM {table} WHERE length({column}) > {TEXT_LIMITS[column]}"
+    for table, columns in {
+        "stock_history": ["symbol"],
+        "symbols": ["symbol", "name", "exchange"],
+        "symbol_extracts": ["symbol", "name", "exchange"],
+        "company_profile": ["symbol", "companyname", "industry", "website", "description", "ceo", "sector", "range"],
+        "profile_extracts": ["symbol", "companyname", "industry", "website", "description", "ceo", "sector", "range"],
+    }.items()
+    for column in columns
+)
