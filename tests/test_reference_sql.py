@@ -47,6 +47,7 @@ CASES = [
     ("non_trading_bars", rebuild.non_trading_bars, rebuild.NON_TRADING_BARS_SQL),
     ("close_metrics_full", reports.close_metrics_full, reports.CLOSE_METRICS_FULL_SQL),
     ("orphan_bar_symbols", reports.orphan_bar_symbols, reports.ORPHAN_BAR_SYMBOLS_SQL),
+    ("build_fact_rebuild", rebuild.build_fact_rebuild, rebuild.BUILD_FACT_REBUILD_SQL),
     ("company_surrogate_ids", rebuild.company_surrogate_ids, rebuild.COMPANY_SURROGATE_IDS_SQL),
     ("adjclose_moving_averages", rebuild.adjclose_moving_averages, rebuild.ADJCLOSE_MOVING_AVERAGES_SQL),
     ("observed_date_parts", reports.observed_date_parts, reports.OBSERVED_DATE_PARTS_SQL),

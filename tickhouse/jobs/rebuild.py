@@ -175,3 +175,58 @@ SELECT symbol, date, adjclose,
     CASE WHEN n90 = 0 THEN NULL ELSE (sign(s90) * ((2 * abs(s90) + n90 * 1000000) // (2 * n90 * 1000000)))::DOUBLE / 100 END AS moving_avg_90_days
 FROM framed
 """
+
+_TRACKED = ["companyname", "industry", "website", "description", "ceo", "sector"]
+
+#: The rebuild's fact end to end: profile snapshot by window functions,
+#: current versions, kept trading-day bars, adjusted-close means (exact
+#: integer rounding to 2 places) and one row per distinct profile valuation.
+BUILD_FACT_REBUILD_SQL = f"""
+WITH pe AS (SELECT DISTINCT * FROM profile_extracts WHERE symbol IS NOT NULL),
+applied AS (
+    SELECT * FROM pe
+    WHERE (extracted_at, symbol) IN (SELECT extracted_at, symbol FROM pe GROUP BY extracted_at, symbol HAVING count(*) = 1)
+), seq AS (
+    SELECT symbol, extracted_at, lag(extracted_at) OVER w AS prev_run,
+           {", ".join(f"{c}, lag({c}) OVER w AS prev_{c}" for c in _TRACKED)}
+    FROM applied WINDOW w AS (PARTITION BY symbol ORDER BY extracted_at)
+), versions AS (
+    SELECT symbol, extracted_at AS valid_from, lead(extracted_at) OVER (PARTITION BY symbol ORDER BY extracted_at) AS valid_to
+    FROM seq
+    WHERE prev_run IS NULL OR {" OR ".join(f"prev_{c} IS DISTINCT FROM {c}" for c in _TRACKED)}
+), current_versions AS (
+    SELECT symbol, md5(symbol || '-' || strftime(valid_from, '%Y-%m-%d %H:%M:%S.%g')) AS company_id
+    FROM versions WHERE valid_to IS NULL
+), staged AS (
+    SELECT symbol, date, max(open) AS open, max(high) AS high, max(low) AS low, max(close) AS close,
+           max(adjclose) AS adjclose, max(volume) AS volume
+    FROM stock_history GROUP BY symbol, date
+), kept AS (
+    SELECT s.*, c.company_id FROM staged s JOIN current_versions c USING (symbol)
+    WHERE s.date BETWEEN DATE '1950-01-01' AND DATE '2049-12-31' AND dayofweek(s.date) NOT IN (0, 6)
+      AND s.date NOT IN ({", ".join(f"DATE '{d}'" for d in dates.HOLIDAYS)})
+      AND s.symbol IN (SELECT symbol FROM symbols WHERE symbol IS NOT NULL)
+      AND s.symbol IN (SELECT symbol FROM company_profile WHERE symbol IS NOT NULL)
+), framed AS (
+    SELECT *,
+        {", ".join(
+            f"sum((adjclose * 100000000)::HUGEINT) OVER (w ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW) AS s{n}, "
+            f"count(adjclose) OVER (w ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW) AS n{n}"
+            for n in (7, 30, 90)
+        )}
+    FROM kept WINDOW w AS (PARTITION BY symbol ORDER BY date)
+), valuations AS (
+    SELECT DISTINCT symbol, beta, volavg, mktcap, lastdiv, range, changes, dcfdiff, dcf
+    FROM company_profile WHERE symbol IS NOT NULL
+)
+SELECT md5(f.symbol || '-' || (year(date) * 10000 + month(date) * 100 + day(date))::VARCHAR || '-' || company_id) AS fact_id,
+       f.symbol, company_id, (year(date) * 10000 + month(date) * 100 + day(date))::INTEGER AS date_key, date,
+       open, close, high, low, volume, adjclose, beta, volavg AS avg_volume, mktcap AS market_cap, lastdiv, range,
+       changes AS price_change, dcfdiff, dcf, close - open AS daily_change,
+       CASE WHEN open IS NULL OR close IS NULL OR open = 0 THEN 0.0 ELSE (close - open)::DOUBLE / open::DOUBLE END AS daily_change_pct,
+       {", ".join(
+           f"CASE WHEN n{n} = 0 THEN NULL ELSE (sign(s{n}) * ((2 * abs(s{n}) + n{n} * 1000000) // (2 * n{n} * 1000000)))::DOUBLE / 100 END AS moving_avg_{n}_days"
+           for n in (7, 30, 90)
+       )}
+FROM framed f JOIN valuations v ON f.symbol = v.symbol
+"""

@@ -7,6 +7,8 @@ here; all data is read and written by Spark.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -49,8 +51,8 @@ class FileSystem:
         p, fs = self._path(path)
         if fs.exists(p):
             raise FileExistsError(path)
-        tmp = self._jvm.org.apache.hadoop.fs.Path(p.getParent(), "." + p.getName() + ".tmp")
-        out = fs.create(tmp, True)
+        tmp = self._jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{p.getName()}.{uuid.uuid4().hex}.tmp")
+        out = fs.create(tmp, False)
         out.write(bytearray(text.encode("utf-8")))
         out.close()
         if not fs.rename(tmp, p):
