@@ -86,3 +86,67 @@ def test_replayed_fact_matches_simulation(spark, data_root):
     assert not bad[:5], bad[:5]
     ids = [r["fact_id"] for r in got.values()]
     assert len(set(ids)) == len(ids)
+
+
+TRACKED = [("company_name", "companyname"), ("industry", "industry"), ("website", "website"),
+           ("description", "description"), ("ceo", "ceo"), ("sector", "sector")]
+LIMITS = {"symbol": 16, "company_name": 512, "industry": 64, "website": 64, "description": 2048, "ceo": 64, "sector": 64}
+
+
+def simulate_dimensions(folder):
+    profiles = pq.read_table(os.path.join(folder, "profile_extracts.parquet")).to_pylist()
+    symbols = pq.read_table(os.path.join(folder, "symbol_extracts.parquet")).to_pylist()
+    bars = pq.read_table(os.path.join(folder, "stock_history.parquet")).to_pylist()
+    runs = sorted({p["extracted_at"] for p in profiles})
+    company, symbol_rows, calendar = [], [], {}
+    for t in runs:
+        src = [p for p in profiles if p["extracted_at"] == t and p["symbol"] is not None]
+        for row in company:
+            if row["is_current"] and any(
+                p["symbol"] == row["symbol"] and any(p[s] != row[d] for d, s in TRACKED) for p in src
+            ):
+                row["is_current"], row["end_date"] = False, t
+        current = {r["symbol"] for r in company if r["is_current"]}
+        for tup in {(p["symbol"], *[p[s] for _, s in TRACKED]) for p in src}:
+            new = dict(zip(["symbol"] + [d for d, _ in TRACKED], tup))
+            if new["symbol"] in current or any(v is not None and len(v) > LIMITS[k] for k, v in new.items()):
+                continue
+            company.append({"company_id": new["symbol"], **new, "is_current": True, "effective_date": t, "end_date": None})
+        ssrc = {(s["symbol"], s["name"], s["exchange"]) for s in symbols if s["extracted_at"] == t and s["symbol"] is not None}
+        ssrc = {r for r in ssrc if not ((r[1] and len(r[1]) > 256) or (r[2] and len(r[2]) > 64))}
+        known = {r[0] for r in symbol_rows}
+        per = {}
+        for r in ssrc:
+            per.setdefault(r[0], []).append(r)
+        for sym, rows in per.items():
+            if sym not in known:
+                symbol_rows.extend(list(r) for r in rows)
+            elif len(rows) == 1:
+                for r in symbol_rows:
+                    if r[0] == sym:
+                        r[1], r[2] = rows[0][1], rows[0][2]
+        mark = max(calendar, default=0)
+        for b in bars:
+            if b["ingested_at"] <= t and b["date"] is not None and date_key(b["date"]) > mark:
+                calendar[date_key(b["date"])] = b["date"]
+    return company, symbol_rows, calendar
+
+
+def _canon(values):
+    return sorted(tuple((v is None, str(v)) for v in r) for r in values)
+
+
+def test_replayed_dimensions_match_simulation(spark, data_root):
+    for name in ("sf0.001", "odd"):
+        folder = os.path.join(data_root, name)
+        if not os.path.isdir(folder):
+            continue
+        company, symbol_rows, calendar = simulate_dimensions(folder)
+        columns = ["company_id", "symbol", "company_name", "industry", "website", "description", "ceo", "sector",
+                   "is_current", "effective_date", "end_date"]
+        got_company = [tuple(r[c] for c in columns) for r in inc_jobs.load_dim_company_scd2(spark, folder).collect()]
+        assert _canon(got_company) == _canon(tuple(r[c] for c in columns) for r in company), name
+        got_symbols = [tuple(r) for r in inc_jobs.upsert_dim_symbol(spark, folder).collect()]
+        assert _canon(got_symbols) == _canon(tuple(r) for r in symbol_rows), name
+        got_dates = {r["date_key"]: r["full_date"] for r in inc_jobs.load_dim_date_observed(spark, folder).collect()}
+        assert got_dates == calendar, name
