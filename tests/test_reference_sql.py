@@ -48,6 +48,12 @@ CASES = [
     ("close_metrics_full", reports.close_metrics_full, reports.CLOSE_METRICS_FULL_SQL),
     ("orphan_bar_symbols", reports.orphan_bar_symbols, reports.ORPHAN_BAR_SYMBOLS_SQL),
     ("build_fact_rebuild", rebuild.build_fact_rebuild, rebuild.BUILD_FACT_REBUILD_SQL),
+    ("snapshot_company_profiles", rebuild.snapshot_company_profiles, rebuild.SNAPSHOT_COMPANY_PROFILES_SQL),
+    ("build_dim_company", rebuild.build_dim_company, rebuild.BUILD_DIM_COMPANY_SQL),
+    ("current_company_versions", rebuild.current_company_versions, rebuild.CURRENT_COMPANY_VERSIONS_SQL),
+    ("build_dim_symbol", rebuild.build_dim_symbol, rebuild.BUILD_DIM_SYMBOL_SQL),
+    ("rebuild_quality_report", rebuild.rebuild_quality_report, rebuild.REBUILD_QUALITY_REPORT_SQL),
+    ("rebuild_warehouse", rebuild.rebuild_warehouse, rebuild.REBUILD_QUALITY_REPORT_SQL),
     ("company_surrogate_ids", rebuild.company_surrogate_ids, rebuild.COMPANY_SURROGATE_IDS_SQL),
     ("adjclose_moving_averages", rebuild.adjclose_moving_averages, rebuild.ADJCLOSE_MOVING_AVERAGES_SQL),
     ("observed_date_parts", reports.observed_date_parts, reports.OBSERVED_DATE_PARTS_SQL),

@@ -230,3 +230,95 @@ SELECT md5(f.symbol || '-' || (year(date) * 10000 + month(date) * 100 + day(date
        )}
 FROM framed f JOIN valuations v ON f.symbol = v.symbol
 """
+
+#: The type-2 snapshot: per symbol, applied runs (one distinct row) where a
+#: tracked column differs from the previous applied run open a version.
+SNAPSHOT_COMPANY_PROFILES_SQL = f"""
+WITH pe AS (SELECT DISTINCT * FROM profile_extracts WHERE symbol IS NOT NULL),
+applied AS (
+    SELECT * FROM pe
+    WHERE (extracted_at, symbol) IN (SELECT extracted_at, symbol FROM pe GROUP BY extracted_at, symbol HAVING count(*) = 1)
+), seq AS (
+    SELECT symbol, extracted_at, lag(extracted_at) OVER w AS prev_run,
+           {", ".join(f"{c}, lag({c}) OVER w AS prev_{c}" for c in _TRACKED)}
+    FROM applied WINDOW w AS (PARTITION BY symbol ORDER BY extracted_at)
+)
+SELECT symbol, {", ".join(_TRACKED)}, extracted_at AS valid_from,
+       lead(extracted_at) OVER (PARTITION BY symbol ORDER BY extracted_at) AS valid_to
+FROM seq
+WHERE prev_run IS NULL OR {" OR ".join(f"prev_{c} IS DISTINCT FROM {c}" for c in _TRACKED)}
+"""
+
+#: The company dimension over the snapshot.
+BUILD_DIM_COMPANY_SQL = f"""
+SELECT md5(symbol || '-' || strftime(valid_from, '%Y-%m-%d %H:%M:%S.%g')) AS company_id, symbol,
+       companyname AS company_name, industry, website, description, ceo, sector,
+       valid_to IS NULL AS is_current, valid_from AS effective_date, valid_to AS end_date
+FROM ({SNAPSHOT_COMPANY_PROFILES_SQL})
+"""
+
+#: Open versions of the company dimension.
+CURRENT_COMPANY_VERSIONS_SQL = f"SELECT * FROM ({BUILD_DIM_COMPANY_SQL}) WHERE is_current"
+
+#: The symbol dimension: the list as it is.
+BUILD_DIM_SYMBOL_SQL = "SELECT symbol, name, exchange FROM symbols"
+
+
+def _rule_sql(index: int, table: str, column: str, rule: str, failing: str) -> str:
+    return (
+        f"SELECT {index} AS i, '{table}' AS table_name, '{column}' AS column_name, '{rule}' AS rule, "
+        f"'error' AS severity, ({failing})::BIGINT AS failures"
+    )
+
+
+def _quality_sql() -> str:
+    rules = []
+
+    def unique(t, c):
+        return f"SELECT count(*) FROM (SELECT {c} FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1)"
+
+    def not_null(t, c):
+        return f"SELECT count(*) FROM {t} WHERE {c} IS NULL"
+
+    def rng(t, c):
+        return f"SELECT count(*) FROM {t} WHERE {c} < 0"
+
+    def rel(t, c, pt, pc):
+        return f"SELECT count(*) FROM {t} WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT {pc} FROM {pt} WHERE {pc} IS NOT NULL)"
+
+    spec = [
+        ("company_profile", "symbol", "unique", unique), ("company_profile", "symbol", "not_null", not_null),
+        ("company_profile", "companyname", "not_null", not_null), ("company_profile", "mktcap", "accepted_range", rng),
+        ("company_profile", "volavg", "accepted_range", rng), ("company_profile", "price", "accepted_range", rng),
+        ("stock_history", "symbol", "not_null", not_null),
+        ("stock_history", "symbol", "relationships", lambda t, c: rel(t, c, "symbols", "symbol")),
+        ("stock_history", "date", "not_null", not_null),
+    ]
+    for c in ["open", "high", "low", "close", "volume", "adjclose"]:
+        spec += [("stock_history", c, "not_null", not_null), ("stock_history", c, "accepted_range", rng)]
+    spec += [
+        ("symbols", "symbol", "unique", unique), ("symbols", "symbol", "not_null", not_null),
+        ("symbols", "name", "not_null", not_null), ("symbols", "exchange", "not_null", not_null),
+        ("dim_company", "company_id", "unique", unique), ("dim_company", "company_id", "not_null", not_null),
+        ("dim_company", "symbol", "not_null", not_null),
+        ("dim_company", "symbol", "relationships", lambda t, c: rel(t, c, "dim_symbol", "symbol")),
+        ("dim_company", "effective_date", "not_null", not_null), ("dim_company", "is_current", "not_null", not_null),
+        ("dim_company", "is_current", "accepted_values",
+         lambda t, c: f"SELECT count(*) FROM {t} WHERE {c} IS NOT NULL AND {c} NOT IN (true, false)"),
+        ("dim_symbol", "symbol", "unique", unique), ("dim_symbol", "symbol", "not_null", not_null),
+        ("fact", "fact_id", "unique", unique), ("fact", "fact_id", "not_null", not_null),
+        ("fact", "company_id", "not_null", not_null),
+        ("fact", "company_id", "relationships", lambda t, c: rel(t, c, "dim_company", "company_id")),
+        ("fact", "date", "not_null", not_null),
+    ]
+    for i, (t, c, r, f) in enumerate(spec):
+        rules.append(_rule_sql(i, t, c, r, f(t, c)))
+    return (
+        f"WITH dim_company AS ({BUILD_DIM_COMPANY_SQL}), dim_symbol AS ({BUILD_DIM_SYMBOL_SQL}), fact AS ({BUILD_FACT_REBUILD_SQL}), "
+        f"rules AS ({' UNION ALL '.join(rules)}) "
+        "SELECT table_name, column_name, rule, severity, failures, failures = 0 AS passed FROM rules"
+    )
+
+
+#: The 39 declared rules over the sources and the rebuilt marts.
+REBUILD_QUALITY_REPORT_SQL = _quality_sql()
