@@ -100,3 +100,18 @@ def test_trailing_mean_skips_nulls_but_keeps_their_slot(spark):
     w = Window.orderBy("i")
     out = [r["m"] for r in df.select(metrics.trailing_mean(F.col("x"), w, 2, 8, "decimal(18,8)").alias("m")).orderBy("i").collect()]
     assert out == [D(4), D(4), D(8), D(8)]
+
+
+def test_conform_casts_fills_defaults_and_rejects_long_text(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+    from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+
+    from tickhouse.operators.staging import conform
+
+    target = StructType([StructField("symbol", StringType()), StructField("is_current", BooleanType()), StructField("ceo", StringType())])
+    ok = conform(spark.createDataFrame([("AAA",)], "symbol string"), target, {"is_current": F.lit(True)}).first()
+    assert (ok["symbol"], ok["is_current"], ok["ceo"]) == ("AAA", True, None)
+    too_long = spark.createDataFrame([("S" * 17,)], "symbol string")
+    with pytest.raises(PySparkException):
+        conform(too_long, target).collect()

@@ -64,3 +64,35 @@ def unambiguous_rows(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataF
         flagged.where(F.col("_conflict")).groupBy(*keys).agg(F.count(F.lit(1)).alias("distinct_rows"))
     )
     return single, conflicting
+
+
+def conform(
+    df: DataFrame,
+    schema,
+    defaults: Mapping[str, Column] | None = None,
+    limits: Mapping[str, int] | None = None,
+) -> DataFrame:
+    """Fit rows to a target schema, in the target's column order.
+
+    Present columns are cast to the declared type (ANSI casts fail on values
+    that do not fit); omitted ones take their default expression, else NULL.
+    A text value longer than its limit fails the job with the column named,
+    as a typed target would reject the insert.
+    """
+    from tickhouse.schemas import TEXT_LIMITS
+
+    defaults = dict(defaults or {})
+    limits = TEXT_LIMITS if limits is None else limits
+    out = []
+    for field in schema.fields:
+        if field.name in df.columns:
+            c = F.col(field.name).cast(field.dataType)
+        else:
+            c = defaults.get(field.name, F.lit(None)).cast(field.dataType)
+        if field.name in limits and field.dataType.simpleString() == "string":
+            c = F.when(
+                F.char_length(c) > F.lit(limits[field.name]),
+                F.raise_error(F.lit(f"{field.name} longer than {limits[field.name]} characters")),
+            ).otherwise(c)
+        out.append(c.alias(field.name))
+    return df.select(*out)
