@@ -143,3 +143,14 @@ def test_rows_lookback_writes_full_frames(spark, scratch):
     fact = inc.read_fact(wh).where(F.col("load_time") == F.lit(R2)).select("symbol", "date_key", "moving_avg_30_day", "daily_change")
     assert fact.count() > 0
     assert fact.exceptAll(full.join(fact.select("symbol", "date_key"), ["symbol", "date_key"])).count() == 0
+
+
+def test_repeating_a_finished_run_finds_nothing_to_change(spark, scratch):
+    src = inputs(spark)
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    inc.replay_runs(wh, src, [R1, R2])
+    before = snapshot(inc.read_fact(wh))
+    run = inc.run_inputs(src, R2)
+    counts = inc.load_fact(wh, run["bars_seen"], run["profiles"], R2, repeat=True)
+    assert counts["inserted"] == 0 and counts["updated"] == 0 and counts["unchanged"] > 0
+    assert snapshot(inc.read_fact(wh)) == before

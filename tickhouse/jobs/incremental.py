@@ -121,7 +121,10 @@ def load_fact_restart(spark: SparkSession, source_dir: str) -> DataFrame:
                     pass
             inc.run_incremental(*args)
             if ts == runs[0]:
-                inc.run_incremental(*args)
+                # Repeat the finished first run: it must find nothing to change.
+                counts = inc.load_fact(wh, inputs["bars_seen"], inputs["profiles"], ts, repeat=True)
+                if counts["inserted"] or counts["updated"]:
+                    raise RuntimeError(f"repeating run {ts} changed the fact: {counts}")
         except inc.ProfileConflictError as err:
             wh.mark(inc.run_key(ts), "run", "failed", {"error": str(err)})
     return inc.read_fact(wh)

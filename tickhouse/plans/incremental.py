@@ -311,14 +311,30 @@ def load_fact(
     stop_after_partitions: int | None = None,
     shape: dict | None = None,
     lookback: str = "key",
+    repeat: bool = False,
 ) -> dict:
     """One run's fact merge; returns the run's counts (also kept in the run log).
 
+    ``repeat=True`` executes a finished run again; with unchanged inputs every
+    slice row matches unchanged, so no month is rewritten and no
+    ``load_time`` moves.
+
     ``stop_after_partitions`` stops the run after moving that many month
     folders into place, leaving it to be started again (restart testing).
     """
     key = run_key(run_ts)
-    if warehouse.is_done(key, "fact-state"):
+    if repeat:
+        # Execute a finished run again: same inputs and the mark it started
+        # from, merged against the fact as it is now. Ids continue after the
+        # current largest one; the steps are logged under a repeat key.
+        original = warehouse.payload(key, "fact-start", "prepared")
+        if original is None or not warehouse.is_done(key, "fact-state"):
+            raise ValueError(f"run {key} has not finished; restart it instead")
+        repeats = [n for n in warehouse.runs_logged() if n.startswith(f"{key}-repeat")]
+        started = {"mark": original["mark"], "max_fact_id": fact_state(warehouse)[1]}
+        key = f"{key}-repeat{len(repeats) + 1:03d}"
+        warehouse.mark(key, "fact-start", "prepared", started)
+    elif warehouse.is_done(key, "fact-state"):
         return warehouse.payload(key, "fact-state")
     started = warehouse.payload(key, "fact-start", "prepared")
     if started is None:
