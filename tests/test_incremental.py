@@ -82,6 +82,8 @@ def test_stopped_run_restarts_to_same_state(spark, scratch):
         raise AssertionError("expected the run to stop")
     except RunInterrupted:
         pass
+    # Stopped part way through its month swap: readers see the run's new state, not a mix.
+    assert snapshot(inc.read_fact(stopped)) == snapshot(inc.read_fact(straight))
     inc.replay_runs(stopped, src, [R1, R2])
     assert snapshot(inc.read_fact(stopped)) == snapshot(inc.read_fact(straight))
 

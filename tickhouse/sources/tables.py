@@ -91,14 +91,58 @@ class Warehouse:
     def exists(self, table: str) -> bool:
         return self.schema(table) is not None
 
+    def inflight_swap(self, table: str) -> tuple[str, dict] | None:
+        """(run, prepared payload) of a partition swap that was prepared but not committed.
+
+        Runs are applied one after another, so only the latest run that
+        prepared a swap of ``table`` can be in flight.
+        """
+        step = f"partitions-{table}"
+        for key in reversed(self.runs_logged()):
+            if self.is_done(key, step, "prepared"):
+                return None if self.is_done(key, step) else (key, self.payload(key, step, "prepared"))
+        return None
+
     def read(self, table: str) -> DataFrame:
+        """The table's current rows.
+
+        While a run's partition swap is in flight (prepared, not yet
+        committed: the run stopped or is moving folders), the touched
+        partitions are read from wherever their new copy is, so readers see
+        the run's complete new state and never a mix of two states.
+        """
         schema = self.schema(table)
         if schema is None:
             raise ValueError(f"table {table} does not exist")
-        if not self.fs.has_data_files(self.path(table)):
+        names = [n for n in self.fs.list_names(self.path(table)) if not n.startswith(("_", "."))]
+        if any("=" in n for n in names) or not names:
+            # Only tables swapped partition by partition can be caught mid-swap.
+            inflight = self.inflight_swap(table)
+            if inflight is not None:
+                return self._read_during_swap(table, schema, inflight[1])
+        if not names:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.path(table))
 
+    def _read_during_swap(self, table: str, schema: StructType, prepared: dict, column: str = "month") -> DataFrame:
+        staging = prepared["staging"]
+        touched = {f"{column}={v}" for v in prepared["partitions"]}
+        live = [n for n in self.fs.list_names(self.path(table)) if n.startswith(f"{column}=")]
+        live_paths = [f"{self.path(table)}/{n}" for n in live if n not in touched]
+        live_paths += [f"{self.path(table)}/{n}" for n in touched if not self.fs.exists(f"{staging}/{n}") and n in live]
+        staged_paths = [f"{staging}/{n}" for n in sorted(touched) if self.fs.exists(f"{staging}/{n}")]
+        frames = []
+        if live_paths:
+            frames.append(self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(*live_paths))
+        if staged_paths:
+            frames.append(self.spark.read.schema(schema).option("basePath", staging).parquet(*staged_paths))
+        if not frames:
+            return self.spark.createDataFrame([], schema)
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
     def read_partitions(self, table: str, column: str, lowest: int) -> DataFrame:
         """Rows of the ``column=value`` folders with ``value >= lowest``.
 
@@ -106,6 +150,8 @@ class Warehouse:
         months never lists the whole table.
         """
         schema = self.schema(table)
+        if self.inflight_swap(table) is not None:
+            return self.read(table).where(f"{column} >= {int(lowest)}")
         prefix = f"{column}="
         wanted = [n for n in self.fs.list_names(self.path(table)) if n.startswith(prefix) and int(n[len(prefix):]) >= lowest]
         if not wanted:
