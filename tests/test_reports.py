@@ -138,3 +138,18 @@ def test_quarantine_splits_every_row(spark, folder):
     order = [n for n, _, _ in BAR_RULES]
     for r in quarantined.limit(200).collect():
         assert r["reasons"] and r["reasons"] == sorted(r["reasons"], key=order.index)
+
+
+def test_single_rule_checks_return_failing_rows(spark):
+    from tickhouse.operators import quality as q
+
+    # Made-up rows with one fault of each kind.
+    df = spark.createDataFrame(
+        [("AAA", 1.0, "x"), ("AAA", -2.0, "y"), (None, 3.0, "z"), ("BBB", None, "x")], "symbol string, price double, kind string"
+    )
+    parent = spark.createDataFrame([("AAA",)], "symbol string")
+    assert [r["symbol"] for r in q.check_unique(df, "symbol").collect()] == ["AAA"]
+    assert q.check_not_null(df, "symbol").count() == 1
+    assert [r["symbol"] for r in q.check_relationship(df, "symbol", parent, "symbol").collect()] == ["BBB"]
+    assert sorted(r["kind"] for r in q.check_accepted_values(df, "kind", ("x",)).collect()) == ["y", "z"]
+    assert q.check_accepted_range(df, "price", 0).count() == 1

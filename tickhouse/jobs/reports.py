@@ -289,7 +289,7 @@ def staging_init_clone(spark: SparkSession, source_dir: str) -> DataFrame:
     }
     rows = []
     for name, df in copies.items():
-        wh.ensure_table(name, df.schema)
+        wh.clone_schema(df, name)
         schema = wh.schema(name)
         count = wh.read(name).count()
         rows += [(name, i + 1, f.name, f.dataType.simpleString(), count) for i, f in enumerate(schema.fields)]

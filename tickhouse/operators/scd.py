@@ -41,6 +41,11 @@ def applied_run_rows(rows: DataFrame, key: str, run_col: str) -> tuple[DataFrame
     return unambiguous_rows(rows.where(F.col(key).isNotNull()), [key, run_col])
 
 
+def current_rows(dim: DataFrame) -> DataFrame:
+    """The open versions of a type-2 dimension."""
+    return dim.where(F.col("is_current"))
+
+
 # ----------------------------------------------------------------- type-2 snapshot
 
 

@@ -226,6 +226,25 @@ def fact_slice(
     return joined.withColumn("_seq", F.row_number().over(seq))
 
 
+def assign_ids(rows: DataFrame, start: int, key: str = "symbol", seq: str = "_seq") -> DataFrame:
+    """Add ``_new_id``: ``start`` + the key's offset + the row's number within its key.
+
+    ``seq`` numbers rows within each key (1, 2, ...). Offsets are a running
+    sum over the per-key counts, a table of one row per key (AQE sees its
+    measured size and broadcasts it), so no global ``row_number`` runs in a
+    single task. Ids are unique and all above ``start``; rows that turn out
+    not to be inserts leave gaps, which is harmless.
+    """
+    counts = rows.groupBy(key).agg(F.max(seq).alias("_n"))
+    offsets = counts.select(
+        key,
+        F.coalesce(F.sum("_n").over(Window.orderBy(key).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+    )
+    return rows.join(offsets, key).withColumn(
+        "_new_id", (F.lit(start) + F.col("_offset") + F.col(seq)).cast("bigint")
+    ).drop("_offset")
+
+
 def merge_fact(target: DataFrame, slice_: DataFrame, run_ts: dt.datetime, base_id: int) -> DataFrame:
     """Full outer join of target and slice on (symbol, date_key), with an ``_action`` per row.
 
@@ -235,15 +254,7 @@ def merge_fact(target: DataFrame, slice_: DataFrame, run_ts: dt.datetime, base_i
     row takes the slice values and the run time, keeping its id. unchanged
     and untouched rows keep everything.
     """
-    counts = slice_.groupBy("symbol").agg(F.max("_seq").alias("_n"))
-    offsets = counts.select(
-        "symbol",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("symbol").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-    )
-    # One row per symbol: AQE sees its measured size and broadcasts it at runtime.
-    s = slice_.join(offsets, "symbol").alias("s")
+    s = assign_ids(slice_, base_id).alias("s")
     t = target.alias("t")
     on = (F.col("s.symbol") == F.col("t.symbol")) & (F.col("s.date_key") == F.col("t.date_key"))
     j = s.join(t, on, "full_outer")
@@ -262,10 +273,7 @@ def merge_fact(target: DataFrame, slice_: DataFrame, run_ts: dt.datetime, base_i
     for field in FACT_INCREMENTAL.fields:
         c = field.name
         if c == "fact_id":
-            expr = F.when(
-                F.col("_action") == "insert",
-                (F.lit(base_id) + F.col("s._offset") + F.col("s._seq")).cast("bigint"),
-            ).otherwise(F.col("t.fact_id"))
+            expr = F.when(F.col("_action") == "insert", F.col("s._new_id")).otherwise(F.col("t.fact_id"))
         elif c in ("symbol", "date_key"):
             expr = F.coalesce(F.col(f"s.{c}"), F.col(f"t.{c}"))
         elif c == "load_time":

@@ -24,7 +24,7 @@ from pyspark.sql.window import Window
 from tickhouse.functions import dates, keys, metrics
 from tickhouse.operators.joins import broadcast_if_small
 from tickhouse.operators.quality import evaluate_rules, rebuild_rules
-from tickhouse.operators.scd import advance_snapshot, empty_like_snapshot
+from tickhouse.operators.scd import advance_snapshot, current_rows, empty_like_snapshot
 from tickhouse.operators.staging import dedupe_bars
 from tickhouse.schemas import TRACKED_PROFILE_COLUMNS
 from tickhouse.sources.tables import Warehouse, run_key
@@ -58,7 +58,8 @@ def build_dim_company(snapshot: DataFrame) -> DataFrame:
 
 
 def current_versions(dim_company: DataFrame) -> DataFrame:
-    return dim_company.where(F.col("is_current"))
+    """The company dimension's open versions: at most one per symbol."""
+    return current_rows(dim_company)
 
 
 def build_dim_date(

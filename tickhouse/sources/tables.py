@@ -72,6 +72,13 @@ class Warehouse:
         self._write_schema(table, schema)
         return True
 
+    def clone_schema(self, source: DataFrame, table: str) -> bool:
+        """Create an empty ``table`` with ``source``'s columns, order and types, if absent.
+
+        An existing table is left as it is, rows included.
+        """
+        return self.ensure_table(table, source.schema)
+
     def add_missing_columns(self, table: str, declared: StructType) -> list[str]:
         """Append declared columns the table lacks; never drop or retype one.
 
