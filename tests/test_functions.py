@@ -115,3 +115,23 @@ def test_conform_casts_fills_defaults_and_rejects_long_text(spark):
     too_long = spark.createDataFrame([("S" * 17,)], "symbol string")
     with pytest.raises(PySparkException):
         conform(too_long, target).collect()
+
+
+def test_typed_read_names_missing_and_mistyped_columns(spark, scratch):
+    import os
+
+    import pytest
+
+    from tickhouse.sources.readers import SchemaMismatchError, read_typed
+
+    path = os.path.join(scratch, "bars")
+    spark.createDataFrame([("AAA", 1.5)], "symbol string, close double").write.parquet(path)
+    declared = STOCK_HISTORY
+    with pytest.raises(SchemaMismatchError, match="'date' is missing"):
+        read_typed(spark, path, declared, "stock_history")
+    from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+
+    with pytest.raises(SchemaMismatchError, match="'close' is stored as double"):
+        read_typed(spark, path, StructType([StructField("symbol", StringType()), STOCK_HISTORY["close"]]), "stock_history")
+    ok = read_typed(spark, path, StructType([StructField("close", DoubleType())]), "stock_history")
+    assert ok.columns == ["close"] and ok.count() == 1
