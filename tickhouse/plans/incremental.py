@@ -419,20 +419,16 @@ def read_fact(warehouse: Warehouse, with_month: bool = False) -> DataFrame:
 # ----------------------------------------------------------------- one run and the replay
 
 
-def run_incremental(
-    warehouse: Warehouse,
-    run_ts: dt.datetime,
-    bars_seen: DataFrame,
-    profiles: DataFrame,
-    symbols: DataFrame,
-    conflicts: str = "fail",
-    stop_fact_after_partitions: int | None = None,
-    lookback: str = "key",
-) -> None:
-    """One incremental run: targets, columns, three dimensions, then the fact."""
+def run_dimensions(
+    warehouse: Warehouse, run_ts: dt.datetime, bars_seen: DataFrame, profiles: DataFrame, symbols: DataFrame
+) -> dict:
+    """A run's first steps: targets, fact columns and the three dimension loads.
+
+    Returns the run's profile shape for the fact step. The three loads are
+    independent (small, latency-bound jobs), so they are submitted side by
+    side together with the profile check.
+    """
     key = run_key(run_ts)
-    if warehouse.is_done(key, "run"):
-        return
     ensure_targets(warehouse)
     sync_fact_columns(warehouse)
 
@@ -457,19 +453,46 @@ def run_incremental(
             return
         warehouse.replace("dim_date", load_dim_date(warehouse.read("dim_date"), bars_seen), key)
 
-    # The three dimension loads are independent: their (small, latency-bound)
-    # jobs are submitted side by side, and the fact waits for all of them.
     with ThreadPoolExecutor(max_workers=4) as pool:
         shape = pool.submit(profile_shape, profiles)
         for done in [pool.submit(step) for step in (company, symbol, calendar)]:
             done.result()
-        shape = shape.result()
+        return shape.result()
+
 
+def run_fact(
+    warehouse: Warehouse,
+    run_ts: dt.datetime,
+    bars_seen: DataFrame,
+    profiles: DataFrame,
+    shape: dict | None = None,
+    conflicts: str = "fail",
+    stop_fact_after_partitions: int | None = None,
+    lookback: str = "key",
+) -> None:
+    """A run's last step: the fact merge; then the run is committed."""
     load_fact(
         warehouse, bars_seen, profiles, run_ts, conflicts=conflicts,
         stop_after_partitions=stop_fact_after_partitions, shape=shape, lookback=lookback,
     )
-    warehouse.mark(key, "run")
+    warehouse.mark(run_key(run_ts), "run")
+
+
+def run_incremental(
+    warehouse: Warehouse,
+    run_ts: dt.datetime,
+    bars_seen: DataFrame,
+    profiles: DataFrame,
+    symbols: DataFrame,
+    conflicts: str = "fail",
+    stop_fact_after_partitions: int | None = None,
+    lookback: str = "key",
+) -> None:
+    """One incremental run: targets, columns, three dimensions, then the fact."""
+    if warehouse.is_done(run_key(run_ts), "run"):
+        return
+    shape = run_dimensions(warehouse, run_ts, bars_seen, profiles, symbols)
+    run_fact(warehouse, run_ts, bars_seen, profiles, shape, conflicts, stop_fact_after_partitions, lookback)
 
 
 def profile_shape(profiles: DataFrame) -> dict:
@@ -527,6 +550,10 @@ def replay_runs(
 ) -> list[dt.datetime]:
     """Apply the extract runs in order; runs already committed are skipped.
 
+    Each run loads its dimensions before its fact. The next run's dimension
+    loads do not depend on this run's fact, so they go ahead while the fact
+    merges (the next fact still waits for this one: it starts from its mark).
+
     A run whose profiles give a symbol differing valuation rows fails at its
     fact step, after its dimension steps (which accept such rows). With
     ``on_conflict="skip"`` the failure is recorded in the run log and the
@@ -534,14 +561,34 @@ def replay_runs(
     keeps the earlier runs' rows and the next run starts from their mark.
     """
     runs = extract_runs(src["profile_extracts"]) if runs is None else runs
-    for ts in runs:
-        inputs = run_inputs(src, ts)
+
+    def finish(pending) -> None:
+        ts, future = pending
         try:
-            run_incremental(warehouse, ts, inputs["bars_seen"], inputs["profiles"], inputs["symbols"], **kwargs)
+            future.result()
         except ProfileConflictError as err:
             if on_conflict != "skip":
                 raise
             warehouse.mark(run_key(ts), "run", "failed", {"error": str(err)})
+
+    pending = None
+    with ThreadPoolExecutor(max_workers=1) as facts:
+        try:
+            for ts in runs:
+                if warehouse.is_done(run_key(ts), "run"):
+                    continue
+                inputs = run_inputs(src, ts)
+                shape = run_dimensions(warehouse, ts, inputs["bars_seen"], inputs["profiles"], inputs["symbols"])
+                if pending is not None:
+                    finish(pending)
+                    pending = None
+                pending = (ts, facts.submit(run_fact, warehouse, ts, inputs["bars_seen"], inputs["profiles"], shape, **kwargs))
+            if pending is not None:
+                finish(pending)
+                pending = None
+        finally:
+            if pending is not None:
+                pending[1].exception()
     return runs
 
 
