@@ -24,7 +24,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from pyspark.sql.window import Window
 
 from tickhouse.functions import dates, metrics
@@ -50,6 +50,11 @@ WRITE_LOOKBACK = 89
 
 FACT_STORED = StructType(FACT_INCREMENTAL.fields + [StructField("month", IntegerType(), True)])
 
+#: A run's merge result: fact columns, the row's action, and its month.
+MERGED_SCHEMA = StructType(
+    FACT_INCREMENTAL.fields + [StructField("_action", StringType(), True), StructField("month", IntegerType(), True)]
+)
+
 COMPANY_TRACKED = {
     "company_name": "companyname",
     "industry": "industry",
@@ -365,9 +370,8 @@ def load_fact(
         # Written once to the shared working folder and read back: the merge
         # result feeds the counts, the id log and the month rewrite without
         # being computed again, and the lineage of the run ends here.
-        merged_path = f"{warehouse.root}/_staging/fact-merge/{key}/{uuid.uuid4().hex}"
-        merged.write.mode("errorifexists").partitionBy("month").parquet(merged_path)
-        merged = warehouse.spark.read.parquet(merged_path)
+        merged_path = warehouse.staging_path("fact-merge", key)
+        merged = warehouse.materialize(merged, merged_path, partition_by="month")
         # One small aggregate: rows per (action, month) with the largest key and id.
         per = merged.groupBy("_action", "month").agg(
             F.count(F.lit(1)).alias("n"), F.max("date_key").alias("mx"), F.max("fact_id").alias("top")
@@ -393,7 +397,8 @@ def load_fact(
             _swap_months(warehouse, rewrite, key, stop_after_partitions)
             log.result()
     else:
-        _log_inserts(warehouse, warehouse.spark.read.parquet(counts["merged"]), run_ts, key)
+        merged = warehouse.spark.read.schema(MERGED_SCHEMA).parquet(counts["merged"])
+        _log_inserts(warehouse, merged, run_ts, key)
         _swap_months(warehouse, None, key, stop_after_partitions)
     warehouse.mark(key, "fact-state", payload=counts)
     return counts
@@ -504,10 +509,12 @@ def profile_shape(profiles: DataFrame) -> dict:
     """
     per_symbol = run_valuations(profiles).groupBy("symbol").agg(F.count(F.lit(1)).alias("n"))
     row = per_symbol.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
-        F.slice(F.sort_array(F.collect_list(F.when(F.col("n") > 1, F.col("symbol")))), 1, 5).alias("clash"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"), F.count_if(F.col("n") > 1).alias("clashing")
     ).first()
-    return {"rows": int(row["rows"]), "clash": list(row["clash"])}
+    clash = []
+    if row["clashing"]:
+        clash = [r["symbol"] for r in per_symbol.where("n > 1").orderBy("symbol").limit(5).collect()]
+    return {"rows": int(row["rows"]), "clash": clash}
 
 
 def failed_runs(warehouse: Warehouse) -> list[tuple[str, str]]:

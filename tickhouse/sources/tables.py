@@ -222,6 +222,24 @@ class Warehouse:
         self.mark(run_key, step, payload={"partitions": prepared["partitions"]})
         return prepared["partitions"]
 
+    def staging_path(self, name: str, run_key: str) -> str:
+        """A fresh folder under the shared staging area for a run's intermediate result."""
+        return f"{self.root}/_staging/{name}/{run_key}/{uuid.uuid4().hex}"
+
+    def materialize(self, df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+        """Write ``df`` once to ``path`` (see ``staging_path``) and read it back.
+
+        Used where a result feeds several later steps: it is computed once,
+        and the lineage of iterative runs ends here (unlike an unpersisted
+        ``checkpoint()``, which computes its input twice). Reading back with
+        the written schema keeps an empty result readable.
+        """
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def append(self, table: str, df: DataFrame, run_key: str) -> None:
         """Add a run's rows under ``batch=<run>`` (idempotent per run)."""
         step = f"append-{table}"

@@ -78,7 +78,9 @@ def apply_staged_batch(warehouse: Warehouse, updated: DataFrame, batch_id: int,
     key = f"batch{batch_id:012d}"
     if warehouse.is_done(key, "batch"):
         return
-    updated = updated.withColumn("month", _month(F.col("date"))).checkpoint()
+    updated = warehouse.materialize(
+        updated.withColumn("month", _month(F.col("date"))), warehouse.staging_path("staged-batch", key)
+    )
     _merge_rows(warehouse, "staged_bars", updated, ["symbol", "date"], key)
     if metrics:
         keyed = updated.where(F.col("symbol").isNotNull() & F.col("date").isNotNull())
@@ -94,8 +96,8 @@ def apply_staged_batch(warehouse: Warehouse, updated: DataFrame, batch_id: int,
             close_metrics(window_rows.withColumn("date_key", dates.date_key(F.col("date"))))
             .where(F.col("date") >= F.col("_from"))
             .select(*METRIC_COLUMNS, _month(F.col("date")).alias("month"))
-            .checkpoint()
         )
+        recomputed = warehouse.materialize(recomputed, warehouse.staging_path("metrics-batch", key))
         _merge_rows(warehouse, "close_metrics", recomputed, ["symbol", "date_key"], key)
     warehouse.mark(key, "batch")
 
