@@ -71,8 +71,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+#: Session setting naming where the jobs keep their warehouses; when unset
+#: they use a folder below ``spark.checkpoint.dir``.
+WAREHOUSE_DIR_CONF = "tickhouse.warehouse.dir"
+
+
 def working_folder(spark: SparkSession, *parts: str) -> str:
-    """A folder for job outputs below the checkpoint root."""
+    """A folder for job outputs: below ``tickhouse.warehouse.dir`` if set, else the checkpoint root."""
+    base = spark.conf.get(WAREHOUSE_DIR_CONF, None)
+    if base:
+        return "/".join([base.rstrip("/"), *parts])
     root = checkpoint_root(spark).rstrip("/")
     return "/".join([root, "tickhouse", *parts])
 
