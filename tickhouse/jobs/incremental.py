@@ -16,7 +16,6 @@ from pyspark.sql.window import Window
 from tickhouse.functions import dates
 from tickhouse.jobs.common import sources, warehouse_root
 from tickhouse.operators.joins import broadcast_if_small
-from tickhouse.operators.staging import dedupe_bars
 from tickhouse.plans import incremental as inc
 from tickhouse.sources.tables import Warehouse
 

@@ -17,8 +17,8 @@ from tickhouse.functions import dates, metrics
 from tickhouse.jobs import incremental as inc_jobs
 from tickhouse.jobs import rebuild as rebuild_jobs
 from tickhouse.jobs.common import sources, warehouse_root
-from tickhouse.operators.joins import any_changed, broadcast_if_small
-from tickhouse.operators.quality import bar_rule_flags, rule_reasons
+from tickhouse.operators.joins import any_changed, broadcast_if_small, orphans
+from tickhouse.operators.quality import bar_rule_flags, labelled_counts, rule_reasons
 from tickhouse.operators.scd import change_log
 from tickhouse.operators.staging import dedupe_bars, flag_conflicts
 from tickhouse.plans import incremental as inc
@@ -307,9 +307,6 @@ def _null_or_repeated(df: DataFrame, col: str) -> DataFrame:
 
 def check_target_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
     """The incremental targets' keys, not-null columns and foreign keys, as violation counts."""
-    from tickhouse.operators.joins import orphans
-    from tickhouse.operators.quality import labelled_counts
-
     wh = inc_jobs.replayed(spark, source_dir)[0]
     dim_symbol, dim_date, dim_company = wh.read("dim_symbol"), wh.read("dim_date"), wh.read("dim_company")
     fact = inc.read_fact(wh)
@@ -334,7 +331,7 @@ def check_target_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
 def _interval_problems(dim: DataFrame, name: str) -> DataFrame:
     order = Window.partitionBy("symbol").orderBy(F.col("effective_date"), F.col("end_date").asc_nulls_last())
     prev_end = F.lag("end_date").over(order)
-    has_prev = F.lag("effective_date").over(order).isNotNull() | (F.row_number().over(order) > 1)
+    has_prev = F.row_number().over(order) > 1
     rows = dim.select(
         "symbol", "is_current", "effective_date", "end_date",
         F.when(has_prev, prev_end).alias("_prev_end"), has_prev.alias("_has_prev"),

@@ -19,7 +19,6 @@ the same slice and ends in the state an uninterrupted run would have.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame

@@ -26,7 +26,6 @@ from tickhouse.operators.joins import broadcast_if_small
 from tickhouse.operators.quality import evaluate_rules, rebuild_rules
 from tickhouse.operators.scd import advance_snapshot, current_rows, empty_like_snapshot
 from tickhouse.operators.staging import dedupe_bars
-from tickhouse.schemas import TRACKED_PROFILE_COLUMNS
 from tickhouse.sources.tables import Warehouse, run_key
 
 
