@@ -156,3 +156,16 @@ def test_repeating_a_finished_run_finds_nothing_to_change(spark, scratch):
     counts = inc.load_fact(wh, run["bars_seen"], run["profiles"], R2, repeat=True)
     assert counts["inserted"] == 0 and counts["updated"] == 0 and counts["unchanged"] > 0
     assert snapshot(inc.read_fact(wh)) == before
+
+
+def test_failed_runs_are_recorded_and_skipped(spark, scratch):
+    src = inputs(spark)
+    def prof(beta, ts):
+        return ("AAA", "N", "I", "w", "d", "c", "s", None, D(beta), None, None, None, "1-2", None, None, None, ts)
+
+    src["profile_extracts"] = spark.createDataFrame([prof(1, R1), prof(1, R2), prof(2, R2)], PROFILE_EXTRACTS)
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    inc.replay_runs(wh, src, [R1, R2], on_conflict="skip")
+    failed = inc.failed_runs(wh)
+    assert [k for k, _ in failed] == [inc.run_key(R2)] and "AAA" in failed[0][1]
+    assert {r["load_time"] for r in inc.read_fact(wh).collect()} == {R1}

@@ -267,3 +267,15 @@ def bars_arrived_per_run(spark: SparkSession, source_dir: str) -> DataFrame:
             *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("arrived", "null_key", "late", "new_keys")],
         )
     )
+
+
+def incremental_failed_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs whose fact step failed during the replay, with the recorded reason.
+
+    The targets keep the earlier runs' rows for such a run; its dimension
+    steps still applied. Empty when every run committed.
+    """
+    wh, runs, _ = replayed(spark, source_dir)
+    by_key = {inc.run_key(ts): ts for ts in runs}
+    rows = [(by_key[key], error) for key, error in inc.failed_runs(wh) if key in by_key]
+    return spark.createDataFrame(rows, "run_ts timestamp_ntz, error string")
