@@ -9,6 +9,7 @@ lands once) and then applies the runs that became complete.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,21 +31,47 @@ def _complete_runs(warehouse: Warehouse, final: bool) -> list[dt.datetime]:
     return runs if final else runs[:-1]
 
 
-def refresh_snapshot(warehouse: Warehouse, final: bool = False) -> None:
-    """Rebuild the snapshot from every landed row of the complete runs.
+def refresh_snapshot(warehouse: Warehouse, final: bool = False, batch: DataFrame | None = None) -> None:
+    """Bring the snapshot up to date with the landed rows of every complete run.
 
-    Late rows of a run already applied are therefore applied again in full.
-    The snapshot is per symbol and bounded by the number of runs.
+    Only affected symbols are recomputed: those with rows in runs that just
+    became complete, and those of ``batch`` (the rows that just landed) whose
+    run was already applied, since a late row applies its run again in full.
+    Each affected symbol's versions are rebuilt from all its landed rows of
+    complete runs (a symbol's rows are bounded by the number of runs) and
+    replace its previous versions; every other symbol's versions stay.
     """
     runs = _complete_runs(warehouse, final)
     if not runs:
         return
+    through = runs[-1]
+    state = _applied_through(warehouse)
     landed = warehouse.read_appended("extract_rows").drop("batch")
-    rows = landed.where(F.col("extracted_at") <= F.lit(runs[-1]).cast("timestamp_ntz"))
-    snapshot, _ = snapshot_profiles(rows)
-    key = f"through{run_key(runs[-1])}-{warehouse.read_appended('extract_rows').select('batch').distinct().count():06d}"
-    warehouse.ensure_table("snapshot", snapshot.schema)
-    warehouse.replace("snapshot", snapshot, key)
+    complete = landed.where(F.col("extracted_at") <= F.lit(through).cast("timestamp_ntz"))
+    newly = complete if state is None else complete.where(F.col("extracted_at") > F.lit(state).cast("timestamp_ntz"))
+    affected = newly.select("symbol")
+    if batch is not None and state is not None:
+        late = batch.where(F.col("extracted_at") <= F.lit(state).cast("timestamp_ntz")).select("symbol")
+        affected = affected.unionByName(late)
+    affected = affected.where(F.col("symbol").isNotNull()).distinct()
+    rebuilt, _ = snapshot_profiles(complete.join(affected, "symbol", "left_semi"))
+    key = f"through{run_key(through)}-{uuid.uuid4().hex[:8]}"
+    if warehouse.exists("snapshot"):
+        kept = warehouse.read("snapshot").join(affected, "symbol", "left_anti")
+        rebuilt = kept.unionByName(rebuilt)
+    else:
+        warehouse.ensure_table("snapshot", rebuilt.schema)
+    warehouse.replace("snapshot", rebuilt, key)
+    warehouse.mark(key, "applied-through", payload={"through": through.isoformat()})
+
+
+def _applied_through(warehouse: Warehouse) -> dt.datetime | None:
+    for key in reversed(warehouse.runs_logged()):
+        if key.startswith("through"):
+            payload = warehouse.payload(key, "applied-through")
+            if payload:
+                return dt.datetime.fromisoformat(payload["through"])
+    return None
 
 
 def start_profile_snapshot_stream(spark: SparkSession, landing: str, warehouse_root: str, checkpoint: str, files_per_batch: int = 1):
@@ -52,7 +79,7 @@ def start_profile_snapshot_stream(spark: SparkSession, landing: str, warehouse_r
 
     def apply(df: DataFrame, batch_id: int) -> None:
         _land(warehouse, df, batch_id)
-        refresh_snapshot(warehouse)
+        refresh_snapshot(warehouse, batch=warehouse.read_appended("extract_rows").where(F.col("batch") == f"batch{batch_id:012d}"))
 
     rows = read_landing(spark, landing, PROFILE_EXTRACTS, files_per_batch)
     return (
