@@ -34,14 +34,17 @@ def date_key(d: Column) -> Column:
 
 
 def in_calendar(d: Column, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> Column:
+    """True for dates the generated calendar covers (1950-01-01 up to 2050-01-01)."""
     return (d >= F.lit(start)) & (d < F.lit(end))
 
 
 def is_weekend(d: Column) -> Column:
+    """True on Saturdays and Sundays."""
     return F.dayofweek(d).isin(1, 7)
 
 
 def is_holiday(d: Column, holidays: list[str] | None = None) -> Column:
+    """True on the listed exchange holidays."""
     return d.isin(*_dates(HOLIDAYS if holidays is None else holidays))
 
 

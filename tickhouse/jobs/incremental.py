@@ -40,18 +40,22 @@ def incremental_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_dim_company_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The incremental company dimension after every extract run (close, then open versions)."""
     return replayed(spark, source_dir)[0].read("dim_company")
 
 
 def upsert_dim_symbol(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The type-1 symbol dimension after every extract run."""
     return replayed(spark, source_dir)[0].read("dim_symbol")
 
 
 def load_dim_date_observed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The observed-date calendar after every extract run."""
     return replayed(spark, source_dir)[0].read("dim_date")
 
 
 def load_fact_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The incremental fact after every extract run, without the storage month."""
     return inc.read_fact(replayed(spark, source_dir)[0])
 
 
@@ -61,14 +65,17 @@ def write_fact_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def audit_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts of the four incremental targets after the replay."""
     return inc.audit_row_counts(replayed(spark, source_dir)[0])
 
 
 def audit_fact_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows with a NULL symbol or date key after the replay."""
     return inc.audit_fact_nulls(inc.read_fact(replayed(spark, source_dir)[0]))
 
 
 def audit_fact_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows whose symbol or date key has no dimension row after the replay."""
     wh = replayed(spark, source_dir)[0]
     return inc.audit_fact_orphans(inc.read_fact(wh), wh.read("dim_symbol"), wh.read("dim_date"))
 

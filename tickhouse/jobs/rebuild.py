@@ -84,14 +84,17 @@ def snapshot_company_profiles(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def build_dim_symbol(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The rebuild's symbol dimension, as written by the rebuild."""
     return rebuilt_warehouse(spark, source_dir).read("dim_symbol")
 
 
 def build_dim_company(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The rebuild's company dimension: one row per snapshot version."""
     return rebuilt_warehouse(spark, source_dir).read("dim_company")
 
 
 def current_company_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The open version of each company in the rebuild's company dimension."""
     return rebuild.current_versions(rebuilt_warehouse(spark, source_dir).read("dim_company"))
 
 
@@ -101,6 +104,7 @@ def build_fact_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rebuild_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 39 declared rules over the sources and the marts of the rebuild."""
     return rebuilt_warehouse(spark, source_dir).read("quality_report")
 
 

@@ -269,11 +269,13 @@ def approx_intraday_return_quantiles(spark: SparkSession, source_dir: str, accur
 
 
 def profile_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per symbol and applied run, the tracked profile columns that changed, old and new values."""
     extracts = sources(spark, source_dir, "profile_extracts")["profile_extracts"]
     return change_log(extracts, TRACKED_PROFILE_COLUMNS)
 
 
 def symbol_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per symbol and applied run, changes of name or exchange that the symbol dimension overwrites."""
     extracts = sources(spark, source_dir, "symbol_extracts")["symbol_extracts"]
     return change_log(extracts, ["name", "exchange"])
 

@@ -26,14 +26,17 @@ def _bar_stream(spark: SparkSession, source_dir: str) -> Warehouse:
 
 
 def stream_dedupe_bars(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged bars kept current by the bar stream (equal to the batch staging once all bars arrived)."""
     return _bar_stream(spark, source_dir).read("staged_bars").drop("month")
 
 
 def stream_fact_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Close metrics kept current by the bar stream, recomputing rows late bars affect."""
     return _bar_stream(spark, source_dir).read("close_metrics").drop("month")
 
 
 def stream_quality_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running failure counts of the 15 bar rules, in rule order."""
     root = warehouse_root(spark, source_dir, "stream_rules")
     symbols = sources(spark, source_dir, "symbols")["symbols"]
     query = bars.start_rule_count_stream(spark, source_path(source_dir, "stock_history"), symbols, root, f"{root}/_checkpoint")
@@ -43,6 +46,7 @@ def stream_quality_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_profile_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The type-2 profile snapshot advanced by the extract stream, run by run."""
     root = warehouse_root(spark, source_dir, "stream_profiles")
     sources(spark, source_dir, "profile_extracts")
     query = extracts.start_profile_snapshot_stream(spark, source_path(source_dir, "profile_extracts"), root, f"{root}/_checkpoint")
@@ -53,6 +57,7 @@ def stream_profile_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_symbol_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The symbol dimension maintained by type-1 upserts from the extract stream."""
     root = warehouse_root(spark, source_dir, "stream_symbols")
     sources(spark, source_dir, "symbol_extracts")
     query = extracts.start_symbol_upsert_stream(spark, source_path(source_dir, "symbol_extracts"), root, f"{root}/_checkpoint")

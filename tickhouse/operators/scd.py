@@ -86,6 +86,7 @@ def advance_snapshot(
 
 
 def empty_like_snapshot(run_rows: DataFrame, key: str = "symbol", tracked: list[str] = TRACKED_PROFILE_COLUMNS):
+    """An empty snapshot with the key, tracked columns and validity columns of ``run_rows``."""
     return run_rows.select(
         key, *tracked, F.lit(None).cast("timestamp_ntz").alias("valid_from"),
         F.lit(None).cast("timestamp_ntz").alias("valid_to"),

@@ -29,6 +29,7 @@ def dedupe_bars(history: DataFrame, aggregates: Mapping[str, str] | None = None)
 
 
 def drop_null_keys(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows whose key columns are all non-NULL."""
     cond = None
     for k in keys:
         c = F.col(k).isNotNull()

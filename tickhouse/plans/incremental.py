@@ -108,6 +108,7 @@ def load_dim_company(dim: DataFrame, profiles: DataFrame, run_ts: dt.datetime) -
 
 
 def load_dim_symbol(dim: DataFrame, symbols: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Type-1 upsert of a run's symbol rows into the symbol dimension."""
     return upsert_symbols(dim, symbols)
 
 
@@ -416,6 +417,7 @@ def _swap_months(warehouse: Warehouse, rewrite: DataFrame | None, key: str, stop
 
 
 def read_fact(warehouse: Warehouse, with_month: bool = False) -> DataFrame:
+    """The stored fact, consistent even during a run's month swap; ``month`` only on request."""
     df = warehouse.read("fact")
     return df if with_month else df.drop("month")
 
@@ -602,11 +604,13 @@ def replay_runs(
 
 
 def audit_row_counts(warehouse: Warehouse) -> DataFrame:
+    """``(table_name, row_count)`` for the four targets, empty ones included."""
     frames = [(AUDIT_TABLE_NAMES[t], warehouse.read(t)) for t in ("dim_company", "dim_symbol", "dim_date", "fact")]
     return labelled_counts(frames, "table_name", "row_count")
 
 
 def audit_fact_nulls(fact: DataFrame) -> DataFrame:
+    """Fact rows with a NULL symbol and with a NULL date key, as two labelled counts."""
     return fact.agg(
         F.count_if(F.col("symbol").isNull()).alias("s"), F.count_if(F.col("date_key").isNull()).alias("d")
     ).selectExpr(
@@ -615,6 +619,7 @@ def audit_fact_nulls(fact: DataFrame) -> DataFrame:
 
 
 def audit_fact_orphans(fact: DataFrame, dim_symbol: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Fact rows whose symbol or date key matches no dimension row (NULL counts as orphan)."""
     from tickhouse.operators.joins import orphans
 
     return labelled_counts(

@@ -73,6 +73,7 @@ def build_dim_date(
 
 
 def trading_day_bars(staged: DataFrame, holidays: list[str] | None = None) -> DataFrame:
+    """Staged bars with both keys on trading days of the calendar."""
     return staged.where(
         F.col("symbol").isNotNull() & F.col("date").isNotNull() & dates.is_trading_day(F.col("date"), holidays)
     )

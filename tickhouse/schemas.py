@@ -21,6 +21,7 @@ WHOLE = DecimalType(38, 0)
 
 
 def struct(*fields: tuple[str, DataType]) -> StructType:
+    """A nullable struct type from (name, type) pairs."""
     return StructType([StructField(name, dtype, True) for name, dtype in fields])
 
 

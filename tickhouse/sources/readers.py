@@ -13,6 +13,7 @@ class SchemaMismatchError(ValueError):
 
 
 def source_path(source_dir: str, table: str) -> str:
+    """Path of a source table's Parquet data in a source folder."""
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 
 
@@ -47,6 +48,7 @@ def read_typed(spark: SparkSession, path: str, declared: StructType, table: str
 
 
 def read_typed_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """A source table read with its declared schema (see ``read_typed``)."""
     return read_typed(spark, source_path(source_dir, table), SOURCE_SCHEMAS[table], table)
 
 

@@ -75,6 +75,7 @@ def _applied_through(warehouse: Warehouse) -> dt.datetime | None:
 
 
 def start_profile_snapshot_stream(spark: SparkSession, landing: str, warehouse_root: str, checkpoint: str, files_per_batch: int = 1):
+    """Start the profile-extract stream; each micro-batch lands its rows and advances the snapshot."""
     warehouse = Warehouse(spark, warehouse_root)
 
     def apply(df: DataFrame, batch_id: int) -> None:
@@ -102,6 +103,7 @@ def apply_symbol_runs(warehouse: Warehouse, final: bool = False) -> None:
 
 
 def start_symbol_upsert_stream(spark: SparkSession, landing: str, warehouse_root: str, checkpoint: str, files_per_batch: int = 1):
+    """Start the symbol-extract stream; each micro-batch lands its rows and applies complete runs."""
     warehouse = Warehouse(spark, warehouse_root)
 
     def apply(df: DataFrame, batch_id: int) -> None:
