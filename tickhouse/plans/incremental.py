@@ -21,6 +21,7 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -365,13 +366,20 @@ def load_fact(
     step_done = warehouse.is_done(key, "partitions-fact", "prepared")
     counts = warehouse.payload(key, "fact-counts", "prepared")
     if not step_done:
+        # The slice feeds both the merge and the per-symbol id offsets; kept
+        # (memory, then disk) so the bars are scanned, staged and windowed once.
+        # Lost blocks are recomputed from lineage.
         slice_ = fact_slice(bars, profiles, mark, read_lookback, write_lookback, conflicts, shape, lookback)
+        slice_ = slice_.persist(StorageLevel.MEMORY_AND_DISK)
         merged = merge_fact(target, slice_, run_ts, top).withColumn("month", (F.col("date_key") / 100).cast("int"))
         # Written once to the shared working folder and read back: the merge
         # result feeds the counts, the id log and the month rewrite without
         # being computed again, and the lineage of the run ends here.
         merged_path = warehouse.staging_path("fact-merge", key)
-        merged = warehouse.materialize(merged, merged_path, partition_by="month")
+        try:
+            merged = warehouse.materialize(merged, merged_path, partition_by="month")
+        finally:
+            slice_.unpersist()
         # One small aggregate: rows per (action, month) with the largest key and id.
         per = merged.groupBy("_action", "month").agg(
             F.count(F.lit(1)).alias("n"), F.max("date_key").alias("mx"), F.max("fact_id").alias("top")
