@@ -210,9 +210,9 @@ def trading_day_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     bars = sources(spark, source_dir, "stock_history")["stock_history"].where(
         F.col("symbol").isNotNull() & F.col("date").isNotNull() & dates.in_calendar(F.col("date"))
     )
-    spans = bars.groupBy("symbol").agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
-    days = spans.select("symbol", F.explode(F.sequence("_lo", "_hi")).alias("date")).where(dates.is_trading_day(F.col("date")))
     have = bars.select("symbol", "date").distinct()
+    spans = have.groupBy("symbol").agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
+    days = spans.select("symbol", F.explode(F.sequence("_lo", "_hi")).alias("date")).where(dates.is_trading_day(F.col("date")))
     return days.join(have, ["symbol", "date"], "left_anti")
 
 
