@@ -236,17 +236,27 @@ def lookback_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def bars_arrived_per_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per run: rows that arrived since the previous run, their NULL keys, late rows and new keys."""
+    """Per run: rows that arrived since the previous run, their NULL keys, late rows and new keys.
+
+    One scan: raw rows are pre-aggregated by (symbol, date, arrival run), a
+    table no larger than the keys times the runs that delivered them; every
+    count is derived from it.
+    """
     src = sources(spark, source_dir, "stock_history", "profile_extracts")
     runs = inc.extract_runs(src["profile_extracts"])
     n = len(runs)
-    rows = src["stock_history"].select(
-        "symbol", "date", _run_index(F.col("ingested_at"), runs).alias("run_idx")
-    ).where(F.col("run_idx") < n).withColumn("date_key", dates.date_key(F.col("date")))
+    arrivals = (
+        src["stock_history"]
+        .select("symbol", "date", _run_index(F.col("ingested_at"), runs).alias("run_idx"))
+        .where(F.col("run_idx") < n)
+        .groupBy("symbol", "date", "run_idx")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .withColumn("date_key", dates.date_key(F.col("date")))
+    )
     keyed = F.col("symbol").isNotNull() & F.col("date").isNotNull()
-    per_run = rows.groupBy("run_idx").agg(
-        F.count(F.lit(1)).alias("arrived"),
-        F.count_if(~keyed).alias("null_key"),
+    per_run = arrivals.groupBy("run_idx").agg(
+        F.sum("rows").alias("arrived"),
+        F.sum(F.when(~keyed, F.col("rows")).otherwise(0)).alias("null_key"),
         F.max(F.when(keyed, F.col("date_key"))).alias("_mx"),
     )
     seen_max = per_run.select(
@@ -254,13 +264,13 @@ def bars_arrived_per_run(spark: SparkSession, source_dir: str) -> DataFrame:
         F.max("_mx").over(Window.orderBy("run_idx").rowsBetween(Window.unboundedPreceding, -1)).alias("_prev_max"),
     )
     late = (
-        rows.where(F.col("date").isNotNull())
+        arrivals.where(F.col("date").isNotNull())
         .join(broadcast_if_small(seen_max), "run_idx")
         .groupBy("run_idx")
-        .agg(F.count_if(F.coalesce(F.col("date_key") <= F.col("_prev_max"), F.lit(False))).alias("late"))
+        .agg(F.sum(F.when(F.col("date_key") <= F.col("_prev_max"), F.col("rows")).otherwise(0)).alias("late"))
     )
     new_keys = (
-        rows.where(keyed).groupBy("symbol", "date").agg(F.min("run_idx").alias("run_idx"))
+        arrivals.where(keyed).groupBy("symbol", "date").agg(F.min("run_idx").alias("run_idx"))
         .groupBy("run_idx").agg(F.count(F.lit(1)).alias("new_keys"))
     )
     return (

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -145,13 +146,18 @@ def validate_string_limits(spark: SparkSession, source_dir: str) -> DataFrame:
 def quarantine_invalid_bars(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw bars failing any of the 15 bar rules, with reasons; clean and quarantined bars are written."""
     src = sources(spark, source_dir, "stock_history", "symbols")
-    flagged = rule_reasons(bar_rule_flags(src["stock_history"], src["symbols"]))
+    # Both outputs come from one pass over the bars: kept (memory, then disk)
+    # for the two writes and released after them.
+    flagged = rule_reasons(bar_rule_flags(src["stock_history"], src["symbols"])).persist(StorageLevel.MEMORY_AND_DISK)
     wh = Warehouse(spark, warehouse_root(spark, source_dir, "quarantine"))
     bad = F.size("reasons") > 0
-    for name, rows in (("clean_bars", flagged.where(~bad).drop("reasons")), ("quarantined_bars", flagged.where(bad))):
-        if not wh.exists(name):
-            wh.ensure_table(name, rows.schema)
-        wh.replace(name, rows, "split")
+    try:
+        for name, rows in (("clean_bars", flagged.where(~bad).drop("reasons")), ("quarantined_bars", flagged.where(bad))):
+            if not wh.exists(name):
+                wh.ensure_table(name, rows.schema)
+            wh.replace(name, rows, "split")
+    finally:
+        flagged.unpersist()
     return wh.read("quarantined_bars")
 
 
