@@ -21,7 +21,6 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -204,7 +203,6 @@ def fact_slice(
     after the windows. Profile valuations join on symbol (NULL when absent).
     ``conflicts="fail"`` raises when a symbol has differing valuations;
     ``"insert_all"`` keeps one row per valuation (for loads into an empty fact).
-    ``_seq`` numbers the slice rows within their symbol, for id assignment.
     ``shape`` is ``profile_shape(profiles)`` when the caller already has it.
 
     ``lookback="key"`` subtracts the lookbacks from the ``yyyymmdd`` number
@@ -227,36 +225,27 @@ def fact_slice(
         staged = staged.where(F.col("date") >= F.lit(write_bound_date(mark, write_lookback)))
     else:
         staged = close_metrics(staged_keyed_bars(bars, read_from)).where(F.col("date_key") >= F.lit(write_from))
-    joined = staged.join(valuations, "symbol", "left")
-    seq = Window.partitionBy("symbol").orderBy("date_key", *VALUATION_COLUMNS)
-    return joined.withColumn("_seq", F.row_number().over(seq))
+    return staged.join(valuations, "symbol", "left")
 
 
-def assign_ids(rows: DataFrame, start: int, key: str = "symbol", seq: str = "_seq") -> DataFrame:
-    """Add ``_new_id``: ``start`` + the key's offset + the row's number within its key.
+def assign_ids(rows: DataFrame, start: int) -> DataFrame:
+    """Add ``_new_id``: a 64-bit id above ``start``, unique among ``rows``.
 
-    ``seq`` numbers rows within each key (1, 2, ...). Offsets are a running
-    sum over the per-key counts, a table of one row per key (AQE sees its
-    measured size and broadcasts it), so no global ``row_number`` runs in a
-    single task. Ids are unique and all above ``start``; rows that turn out
-    not to be inserts leave gaps, which is harmless.
+    ``monotonically_increasing_id`` is unique across partitions (partition
+    index in the upper bits), so no aggregation, global ordering or
+    single-task step is needed. Its values depend on the partitioning, which
+    is harmless here: a run's merge result is written once and read back, so
+    every id is fixed when first stored and never recomputed. Ids are not
+    dense; 64 bits leave room for about 10^5 runs of 10^4 partitions each.
     """
-    counts = rows.groupBy(key).agg(F.max(seq).alias("_n"))
-    offsets = counts.select(
-        key,
-        F.coalesce(F.sum("_n").over(Window.orderBy(key).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
-    )
-    return rows.join(offsets, key).withColumn(
-        "_new_id", (F.lit(start) + F.col("_offset") + F.col(seq)).cast("bigint")
-    ).drop("_offset")
+    return rows.withColumn("_new_id", (F.lit(start) + F.lit(1) + F.monotonically_increasing_id()).cast("bigint"))
 
 
 def merge_fact(target: DataFrame, slice_: DataFrame, run_ts: dt.datetime, base_id: int) -> DataFrame:
     """Full outer join of target and slice on (symbol, date_key), with an ``_action`` per row.
 
-    insert: slice row with no target row; it gets ``base_id`` + its symbol's
-    offset + its number within the symbol, so ids never collide and grow
-    from run to run. update: some merged column differs (NULL-safely); the
+    insert: slice row with no target row; it gets an id above ``base_id``
+    (see ``assign_ids``), so ids never collide and grow from run to run. update: some merged column differs (NULL-safely); the
     row takes the slice values and the run time, keeping its id. unchanged
     and untouched rows keep everything.
     """
@@ -366,20 +355,14 @@ def load_fact(
     step_done = warehouse.is_done(key, "partitions-fact", "prepared")
     counts = warehouse.payload(key, "fact-counts", "prepared")
     if not step_done:
-        # The slice feeds both the merge and the per-symbol id offsets; kept
-        # (memory, then disk) so the bars are scanned, staged and windowed once.
-        # Lost blocks are recomputed from lineage.
         slice_ = fact_slice(bars, profiles, mark, read_lookback, write_lookback, conflicts, shape, lookback)
-        slice_ = slice_.persist(StorageLevel.MEMORY_AND_DISK)
         merged = merge_fact(target, slice_, run_ts, top).withColumn("month", (F.col("date_key") / 100).cast("int"))
         # Written once to the shared working folder and read back: the merge
         # result feeds the counts, the id log and the month rewrite without
-        # being computed again, and the lineage of the run ends here.
+        # being computed again, its ids are fixed, and the lineage of the run
+        # ends here.
         merged_path = warehouse.staging_path("fact-merge", key)
-        try:
-            merged = warehouse.materialize(merged, merged_path, partition_by="month")
-        finally:
-            slice_.unpersist()
+        merged = warehouse.materialize(merged, merged_path, partition_by="month")
         # One small aggregate: rows per (action, month) with the largest key and id.
         per = merged.groupBy("_action", "month").agg(
             F.count(F.lit(1)).alias("n"), F.max("date_key").alias("mx"), F.max("fact_id").alias("top")
