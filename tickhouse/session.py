@@ -19,7 +19,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -43,11 +42,7 @@ def build_session(master: str | None = None, app_name: str = "tickhouse", **conf
 
 def apply_job_conf(spark: SparkSession) -> None:
     """Set the SQL settings the jobs depend on in an existing session."""
-    for key in (
-        "spark.sql.session.timeZone",
-        "spark.sql.parquet.inferTimestampNTZ.enabled",
-        "spark.sql.sources.partitionOverwriteMode",
-    ):
+    for key in ("spark.sql.session.timeZone", "spark.sql.parquet.inferTimestampNTZ.enabled"):
         spark.conf.set(key, RECOMMENDED_CONF[key])
 
 
