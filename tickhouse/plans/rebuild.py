@@ -162,15 +162,18 @@ def run_rebuild(
     """Run the whole rebuild into ``warehouse`` and return the quality report.
 
     The profile snapshot is the only state kept between runs; it advances over
-    extract runs it has not applied yet. The four marts are then replaced, in
-    order, each from tables written earlier in the same run. The report is
+    extract runs it has not applied yet, and the company dimension is built
+    from it. The symbol and date dimensions are written alongside; the fact
+    then reads the dimensions written earlier in the same run. The report is
     written next to the marts; with ``fail_on_error`` a failing error rule
     raises after that.
     """
     key = run_key(run_ts)
     extracts = sources["profile_extracts"]
 
-    if not warehouse.is_done(key, "snapshot-through"):
+    def advance_snapshot_step() -> None:
+        if warehouse.is_done(key, "snapshot-through"):
+            return
         through = extracts.agg(F.max("extracted_at")).first()[0]
         applied_through = last_snapshot_run(warehouse)
         if not warehouse.is_done(key, "replace-snapshot"):
@@ -206,10 +209,15 @@ def run_rebuild(
         warehouse.ensure_table(name, df.schema)
         warehouse.replace(name, df, key)
 
-    # The three dimensions are independent and are written side by side; the
-    # fact then reads the symbol and company dimensions written in this run.
+    def company() -> None:
+        advance_snapshot_step()
+        replace("dim_company")
+
+    # Only the company dimension waits for the snapshot; the symbol and date
+    # dimensions are written alongside. The fact then reads the symbol and
+    # company dimensions written in this run.
     with ThreadPoolExecutor(max_workers=3) as pool:
-        for done in [pool.submit(replace, name) for name in ("dim_symbol", "dim_company", "dim_date")]:
+        for done in [pool.submit(company), pool.submit(replace, "dim_symbol"), pool.submit(replace, "dim_date")]:
             done.result()
     replace("fact")
 
