@@ -153,3 +153,21 @@ def test_single_rule_checks_return_failing_rows(spark):
     assert [r["symbol"] for r in q.check_relationship(df, "symbol", parent, "symbol").collect()] == ["BBB"]
     assert sorted(r["kind"] for r in q.check_accepted_values(df, "kind", ("x",)).collect()) == ["y", "z"]
     assert q.check_accepted_range(df, "price", 0).count() == 1
+
+
+def test_key_violation_counts_match_brute_force(spark):
+    from collections import Counter
+
+    from tickhouse.jobs.reports import _null_or_repeated
+    from tickhouse.operators.quality import labelled_counts
+
+    # Made-up keys: one hot key, several NULLs, a pair and singles.
+    keys = [7] * 50 + [None] * 5 + [3, 3, 1, 2, 4]
+    df = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k int, v int").repartition(4)
+    n = Counter(keys)
+    expected = sum(c for k, c in n.items() if k is None or c > 1)
+    empty = df.where("v < 0")
+    got = {r["check_name"]: r["count"] for r in labelled_counts(
+        [("keys", _null_or_repeated(df, "k")), ("empty", _null_or_repeated(empty, "k")), ("rows", df)]
+    ).collect()}
+    assert got == {"keys": expected, "empty": 0, "rows": len(keys)}

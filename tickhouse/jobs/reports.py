@@ -19,7 +19,7 @@ from tickhouse.jobs import incremental as inc_jobs
 from tickhouse.jobs import rebuild as rebuild_jobs
 from tickhouse.jobs.common import sources, warehouse_root
 from tickhouse.operators.joins import any_changed, broadcast_if_small, orphans
-from tickhouse.operators.quality import bar_rule_flags, labelled_counts, rule_reasons
+from tickhouse.operators.quality import ROWS_COLUMN, bar_rule_flags, labelled_counts, rule_reasons
 from tickhouse.operators.scd import change_log
 from tickhouse.operators.staging import dedupe_bars, flag_conflicts
 from tickhouse.plans import incremental as inc
@@ -308,9 +308,16 @@ def staging_init_clone(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _null_or_repeated(df: DataFrame, col: str) -> DataFrame:
-    """Rows whose key is NULL or shared with another row."""
-    per = Window.partitionBy(col)
-    return df.select(col).withColumn("_n", F.count(F.lit(1)).over(per)).where(F.col(col).isNull() | (F.col("_n") > 1))
+    """Keys that are NULL or shared by several rows, with their row counts in ``ROWS_COLUMN``.
+
+    A grouped count (partial per task before the shuffle) rather than a window
+    over the key, so a NULL or hot key never gathers its rows in one task.
+    """
+    return (
+        df.groupBy(col)
+        .agg(F.count(F.lit(1)).alias(ROWS_COLUMN))
+        .where(F.col(col).isNull() | (F.col(ROWS_COLUMN) > 1))
+    )
 
 
 def check_target_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
