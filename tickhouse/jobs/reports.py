@@ -179,31 +179,41 @@ def profile_run_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def duplicate_bar_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """For each repeated bar key: deliveries, versions, max vs latest close, and whether the max mixes rows."""
+    """For each repeated bar key: deliveries, versions, max vs latest close, and whether the max mixes rows.
+
+    Raw rows first fold into distinct versions per key (partial-aggregated, so
+    repeated deliveries of a hot key collapse in each task), then versions
+    fold into one row per key: one scan and no join. Some delivered version
+    equals the per-column maximum exactly when the lexicographically largest
+    version does (NULL fields order first), since a version at least as large
+    as every other in each column is also the largest in dictionary order.
+    """
     bars = sources(spark, source_dir, "stock_history")["stock_history"].where(
         F.col("symbol").isNotNull() & F.col("date").isNotNull()
     )
     measures = ["open", "high", "low", "close", "volume", "adjclose"]
-    groups = bars.groupBy("symbol", "date").agg(
-        F.count(F.lit(1)).alias("deliveries"),
-        F.count_distinct(F.struct(*measures)).alias("versions"),
+    versions = bars.groupBy("symbol", "date", *measures).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min("ingested_at").alias("_first"),
+        F.max("ingested_at").alias("_last"),
+    )
+    groups = versions.groupBy("symbol", "date").agg(
+        F.sum("_n").alias("deliveries"),
+        F.count(F.lit(1)).alias("versions"),
         F.max("close").alias("max_close"),
-        F.max(F.struct("ingested_at", "close")).alias("_latest"),
-        F.min("ingested_at").alias("first_ingested_at"),
-        F.max("ingested_at").alias("last_ingested_at"),
+        F.max(F.struct("_last", "close")).alias("_latest"),
+        F.min("_first").alias("first_ingested_at"),
+        F.max("_last").alias("last_ingested_at"),
+        F.max(F.struct(*measures)).alias("_top"),
         *[F.max(c).alias(f"_m_{c}") for c in measures],
     ).where("deliveries > 1")
-    matches = (
-        bars.join(groups.select("symbol", "date", *[f"_m_{c}" for c in measures]), ["symbol", "date"])
-        .groupBy("symbol", "date")
-        .agg(F.count_if(~any_changed([F.col(c) for c in measures], [F.col(f"_m_{c}") for c in measures])).alias("_same"))
-    )
-    return groups.join(matches, ["symbol", "date"]).select(
+    top_differs = any_changed([F.col(f"_top.{c}") for c in measures], [F.col(f"_m_{c}") for c in measures])
+    return groups.select(
         "symbol", "date",
         F.col("deliveries").cast("bigint"), F.col("versions").cast("bigint"),
         "max_close", F.col("_latest.close").alias("latest_close"),
         "first_ingested_at", "last_ingested_at",
-        (F.col("_same") == 0).alias("mixed"),
+        top_differs.alias("mixed"),
     )
 
 
