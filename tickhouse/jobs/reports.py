@@ -220,16 +220,24 @@ def duplicate_bar_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def trading_day_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trading days inside each symbol's bar span with no stored bar.
 
-    A span expands to at most one row per calendar day (the calendar has
+    The missing days are exactly the trading days strictly between two
+    consecutive bar days of a symbol, so each distinct bar day is paired with
+    the previous one and only the days between them are expanded: one scan,
+    no anti join, and no expansion of whole spans. The window runs over
+    distinct bar days, at most one row per calendar day (the calendar has
     100 years), so no symbol's rows grow with the feed's volume.
     """
     bars = sources(spark, source_dir, "stock_history")["stock_history"].where(
         F.col("symbol").isNotNull() & F.col("date").isNotNull() & dates.in_calendar(F.col("date"))
     )
     have = bars.select("symbol", "date").distinct()
-    spans = have.groupBy("symbol").agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
-    days = spans.select("symbol", F.explode(F.sequence("_lo", "_hi")).alias("date")).where(dates.is_trading_day(F.col("date")))
-    return days.join(have, ["symbol", "date"], "left_anti")
+    previous = F.lag("date").over(Window.partitionBy("symbol").orderBy("date"))
+    between = have.select(
+        "symbol", F.date_add(previous, 1).alias("_from"), F.date_sub(F.col("date"), 1).alias("_to")
+    ).where(F.col("_from") <= F.col("_to"))
+    return between.select("symbol", F.explode(F.sequence("_from", "_to")).alias("date")).where(
+        dates.is_trading_day(F.col("date"))
+    )
 
 
 def stage_profiles_distinct(spark: SparkSession, source_dir: str) -> DataFrame:
