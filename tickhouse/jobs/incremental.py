@@ -239,8 +239,10 @@ def bars_arrived_per_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per run: rows that arrived since the previous run, their NULL keys, late rows and new keys.
 
     One scan: raw rows are pre-aggregated by (symbol, date, arrival run), a
-    table no larger than the keys times the runs that delivered them; every
-    count is derived from it.
+    table no larger than the keys times the runs that delivered them, and
+    written once to the job's working folder; every count reads it from there
+    (the counts filter and prune it differently, so Spark could not share one
+    shuffle between them and would scan the raw rows once per count).
     """
     src = sources(spark, source_dir, "stock_history", "profile_extracts")
     runs = inc.extract_runs(src["profile_extracts"])
@@ -253,6 +255,8 @@ def bars_arrived_per_run(spark: SparkSession, source_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"))
         .withColumn("date_key", dates.date_key(F.col("date")))
     )
+    wh = Warehouse(spark, warehouse_root(spark, source_dir, "arrivals"))
+    arrivals = wh.materialize(arrivals, wh.staging_path("arrivals", "report"))
     keyed = F.col("symbol").isNotNull() & F.col("date").isNotNull()
     per_run = arrivals.groupBy("run_idx").agg(
         F.sum("rows").alias("arrived"),
