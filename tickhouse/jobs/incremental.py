@@ -200,6 +200,10 @@ def lookback_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
     firsts = keyed.groupBy("symbol", "date").agg(F.min("run_idx").alias("first_idx")).withColumn(
         "date_key", dates.date_key(F.col("date"))
     )
+    # One row per bar key, read by the marks and both counts: written once so
+    # the raw rows are scanned once.
+    wh = Warehouse(spark, warehouse_root(spark, source_dir, "arrivals"))
+    firsts = wh.materialize(firsts, wh.staging_path("first-sightings", "report"))
     per_run_max = firsts.groupBy("first_idx").agg(F.max("date_key").alias("mx"))
     marks = (
         _runs_frame(spark, runs)
