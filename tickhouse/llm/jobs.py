@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickhouse.llm import exact_copies, url_rules, web_archive
+from tickhouse.llm import exact_copies, packing, token_counts, token_files, url_rules, web_archive
 from tickhouse.llm.shared import new_folder
 
 #: Hosts and paths that the page filter allows or blocks.
@@ -22,6 +24,11 @@ def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def archive_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Archive every web page as a WARC record and list the records as read back."""
     pages = _table(spark, source_dir, "pages")
@@ -39,3 +46,20 @@ def filter_page_urls(spark: SparkSession, source_dir: str) -> DataFrame:
     """Judge the URL of every web page by the allow and block rules in :data:`PAGE_RULES`."""
     rules = spark.createDataFrame(PAGE_RULES, "host string, path string, verdict string")
     return url_rules.judge_urls(_table(spark, source_dir, "pages"), rules)
+
+
+def count_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every context limit, how many documents fit it and how many tokens truncation would keep."""
+    return token_counts.context_limits(token_counts.length_histogram(_table(spark, source_dir, "documents"), _tokenizer("byte_bpe_50k.json")))
+
+
+def pack_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pack all documents into training sequences of 2048 tokens."""
+    return packing.pack_documents(_table(spark, source_dir, "documents"), _tokenizer("byte_bpe_50k.json"), capacity=2048, end_id=0)
+
+
+def write_token_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the token ids of all documents as Arrow stream files and list the documents as read back."""
+    folder = new_folder(spark, "token-files")
+    token_files.write_token_files(_table(spark, source_dir, "documents"), folder, _tokenizer("word_bpe_49k.json"), end_id=2)
+    return token_files.read_documents(spark, folder)
