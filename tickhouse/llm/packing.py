@@ -19,7 +19,7 @@ from tickhouse.llm.shared import stored
 from tickhouse.llm.word_encoder import ID_BYTES, encoded
 
 #: Pieces numbered together, spread over all lengths.
-PIECES_PER_GROUP = 100_000
+PIECES_PER_GROUP = 10_000
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
