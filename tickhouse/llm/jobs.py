@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickhouse.llm import exact_copies, packing, token_counts, token_files, url_rules, web_archive
+from tickhouse.llm import exact_copies, language, packing, piece_matching, simhash, token_counts, token_files, url_rules, vector_search, web_archive
 from tickhouse.llm.shared import new_folder
 
 #: Hosts and paths that the page filter allows or blocks.
@@ -63,3 +63,30 @@ def write_token_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     folder = new_folder(spark, "token-files")
     token_files.write_token_files(_table(spark, source_dir, "documents"), folder, _tokenizer("word_bpe_49k.json"), end_id=2)
     return token_files.read_documents(spark, folder)
+
+
+def encode_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Encode all documents with a SentencePiece model, decode them again and compare.
+
+    Per document: the number of ids, their CRC-32 as little-endian 32-bit numbers, and whether decoding gave the text back.
+    """
+    model = _tokenizer("piece_bpe_32k.model")
+    return piece_matching.encode_and_check(_table(spark, source_dir, "documents"), model)
+
+
+def search_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five embeddings that score highest with every fiftieth one."""
+    return vector_search.search(_table(spark, source_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def identify_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predict the language of every document with a model learned from three quarters of the labelled ones."""
+    docs = _table(spark, source_dir, "documents").withColumn("held_out", F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 4 == 2)
+    model = language.learn(docs.where(~F.col("held_out")))
+    found = docs.select("doc_id", "held_out", language.predict(docs, model, F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def find_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group documents whose SimHash fingerprints over four-word shingles differ in at most four bits."""
+    return simhash.near_duplicates(_table(spark, source_dir, "documents"), shingle_words=4, max_bits=4)

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import zlib
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,8 +32,6 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, i
     ``end_id`` follows each document, so null and empty texts have one id. A document over
     ``capacity`` ids is cut so that only its first piece may be shorter.
     """
-    import pandas as pd
-
     def pieces(batches):
         for ids, texts in encoded(tokenizer, batches, "id", "text"):
             rows = []
@@ -95,8 +95,6 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     The pieces of a sequence lie side by side from offset 0. Equal rows each get a place of their
     own. An empty table gives an empty result. ``pieces`` should be stored: it is read three times.
     """
-    import numpy as np
-
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # one per length
     runs = np.array(sorted(plan_runs(counts, capacity)), dtype="int64").reshape(-1, 4)
     longest_run = max(counts.values(), default=0) + 1

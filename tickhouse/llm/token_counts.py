@@ -7,6 +7,7 @@ the longest document and not the corpus.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,8 +19,6 @@ LENGTHS_PER_GROUP = 4096
 
 def length_histogram(docs: DataFrame, tokenizer: str, text_col: str = "text") -> DataFrame:
     """``n_tokens`` and ``documents``: how many texts encode to each length. A null text has length 0."""
-    import pandas as pd
-
     def lengths(batches):
         for _, texts in encoded(tokenizer, batches, "text", "text"):
             yield pd.DataFrame({"n_tokens": [len(t) // ID_BYTES for t in texts]})

@@ -18,6 +18,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -131,8 +132,6 @@ def documents_in(file: pa.Buffer | bytes) -> Iterator[tuple[int, np.ndarray]]:
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document in the files: ``doc_id``, ``start`` (ids before it in the whole corpus), ``n_tokens``, ``ids_crc32``."""
-    import pandas as pd
-
     def documents(batches):
         for files in batches:
             for path, content in zip(files["path"], files["content"]):
