@@ -20,15 +20,15 @@ from tokenizers import Tokenizer
 #: Bytes per id in the encoded texts: unsigned, little-endian.
 ID_BYTES = 4
 
-#: Words remembered per Python worker, about 130 MB. Beyond it, only the latest batch's words stay.
+#: Words remembered per Python worker, about 130 MB. Beyond it, only those of the next texts stay.
 MAX_WORDS = 600_000
 
 _WIDE_SPACE = re.compile(r"\s | \s")
 _SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 
-#: Letters that every normal form leaves alone, and a word made of them, perhaps with a stop or comma.
+#: Letters that every normal form leaves alone, and a word made of them that ASCII marks other than ' may follow.
 _PLAIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-_PLAIN_WORD = re.compile(f"([{_PLAIN_LETTERS}]+)([.,]?)")
+_PLAIN_WORD = re.compile(f"( ?)([{_PLAIN_LETTERS}]+)([!-&(-/:-@[-`{{-~]*)")
 
 
 class WordEncoder:
@@ -45,35 +45,48 @@ class WordEncoder:
         letters = re.findall(f"[{_PLAIN_LETTERS}]", "".join(map(chr, range(256))))
         self.written = {ord(c): self._model_words(c)[0] for c in letters}
         self.word_start = self._model_words(" a")[0].removesuffix("a")
-        self.marks = {c: self._ids(self.tokenizer.encode(c, add_special_tokens=False).ids) for c in ("", ".", ",")}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as bytes; a null text counts as empty."""
         words = [_cut(text or "") for text in texts]
-        used = set(chain.from_iterable(words))
-        new = used - self.known.keys()
-        if len(self.known) + len(new) > MAX_WORDS:
-            self.known = {w: self.known[w] for w in used - new}
-        other = []
-        for word in new:
-            if plain := _PLAIN_WORD.fullmatch(word):
-                tokens = self.tokenizer.model.tokenize(self.word_start + plain[1].translate(self.written))
-                self.known[word] = self._ids([t.id for t in tokens]) + self.marks[plain[2]]
-            else:
-                other.append(word)
-        found = self.tokenizer.encode_batch_fast([w[1:] if w[:1] == " " else f" {w}" for w in other], add_special_tokens=False)
-        self.known.update((w, self._ids(e.ids)) for w, e in zip(other, found))
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+        if len(self.known) > MAX_WORDS:
+            self.known = {w: self.known[w] for w in set(chain.from_iterable(words)) & self.known.keys()}
+        encoded = []
+        for text in words:
+            ids = list(map(self.known.get, text))
+            for i, word in enumerate(text):
+                if ids[i] is None:
+                    ids[i] = self._encode_again(word)
+            encoded.append(b"".join(ids))
+        return encoded
+
+    def _encode_word(self, word: str) -> bytes:
+        """The ids of a word as :func:`_cut` gives it."""
+        if plain := _PLAIN_WORD.fullmatch(word):
+            first, letters, marks = plain.groups()
+            ids = marks and self.known.get(first + letters)
+            if not ids:
+                tokens = self.tokenizer.model.tokenize(("" if first else self.word_start) + letters.translate(self.written))
+                ids = array("I", [t.id for t in tokens]).tobytes()
+            return ids + self._encode_again(f" {marks}") if marks else ids
+        before, line_end, after = word.partition("\n")
+        if line_end and before[-1:].strip() and after[:1].strip():
+            return self._encode_again(before) + self._encode_again(" \n") + self._encode_again(f" {after}")
+        text = word[1:] if word[:1] == " " else f" {word}"
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _encode_again(self, word: str) -> bytes:
+        """Encode a word or a part of one, and remember it."""
+        ids = self.known.get(word)
+        if ids is None:
+            ids = self.known[word] = self._encode_word(word)
+        return ids
 
     def _model_words(self, text: str) -> list[str]:
         """The words of a text as the tokenizer's model gets them, normalised and byte by byte."""
         normalizer = self.tokenizer.normalizer
         return [w for w, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)]
 
-    @staticmethod
-    def _ids(ids: list[int]) -> bytes:
-        return array("I", ids).tobytes()
-
 
 def _cut(text: str) -> list[str]:
     """The words after each safe cut. The first one, which no space precedes, is marked by a space before it."""
