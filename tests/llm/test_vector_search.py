@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tickhouse.llm import vector_search
@@ -12,7 +13,17 @@ def test_equals_sql_on_the_corpus(spark, data_root, run_sql, rows_of):
     assert rows_of(search(vectors, F.col("vec_id") % 50 == 0, k=5)) == run_sql(BEST_ROWS_SQL, embeddings=vectors)
 
 
-def test_ties_and_unusable_vectors(spark, run_sql, rows_of, monkeypatch):
+@pytest.fixture()
+def spread_out(spark):
+    """Keep shuffle partitions apart, as they are on large inputs."""
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    yield
+    spark.conf.set(key, before)
+
+
+def test_ties_and_unusable_vectors(spark, run_sql, rows_of, monkeypatch, spread_out):
     monkeypatch.setattr(vector_search, "BLOCK_ROWS", 7)
     monkeypatch.setattr(vector_search, "QUERY_ROWS", 3)
     monkeypatch.setattr(vector_search, "TASK_BLOCKS", 2)

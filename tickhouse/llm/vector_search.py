@@ -94,7 +94,7 @@ def search(vectors: DataFrame, is_query: Column, k: int, scale: int = 256, id_co
 
     number = Window.orderBy("block")  # one row per block or chunk, without its vectors
     numbered = lambda t: t.join(t.select("block", (F.row_number().over(number) - 1).alias("n")), "block").drop("block")
-    held = numbered(blocks).withColumn("group", F.floor(F.col("n") / TASK_BLOCKS)).withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
+    held = numbered(blocks).withColumn("group", F.floor(F.col("n") / TASK_BLOCKS).cast("int")).withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
     asking = numbered(asked).withColumnRenamed("n", "chunk").withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
 
     def compare(asking: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
