@@ -2,6 +2,7 @@
 
 import datetime as dt
 from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -135,3 +136,14 @@ def test_typed_read_names_missing_and_mistyped_columns(spark, scratch):
         read_typed(spark, path, StructType([StructField("symbol", StringType()), STOCK_HISTORY["close"]]), "stock_history")
     ok = read_typed(spark, path, StructType([StructField("close", DoubleType())]), "stock_history")
     assert ok.columns == ["close"] and ok.count() == 1
+
+
+def test_percent_change_is_rounded_once(spark):
+    closes = [("100.00000019", "155.26315819"), ("3", "2"), ("0.00000003", "0.00000002"), ("-2", "1"), ("8", "8.00000001"), ("0", "1")]
+    rows = [(i, t, Decimal(c)) for i, pair in enumerate(closes) for t, c in enumerate(pair)]
+    bars = spark.createDataFrame(rows, "pair int, t int, close decimal(18,8)")
+    change = metrics.close_change_pct(F.col("close"), Window.partitionBy("pair").orderBy("t"))
+    found = [r.pct for r in bars.select("pair", "t", change.alias("pct")).where("t = 1").orderBy("pair").collect()]
+    exact = [(Fraction(b) - Fraction(a)) * 100 / Fraction(a) if Fraction(a) else Fraction(0) for a, b in closes]
+    half_up = [Decimal((abs(x) * 10**8 + Fraction(1, 2)).__floor__()).scaleb(-8) * (-1 if x < 0 else 1) for x in exact]
+    assert found == half_up and found[0] == Decimal("55.26315789")

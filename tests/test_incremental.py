@@ -6,6 +6,7 @@ import io
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tickhouse.plans import incremental as inc
@@ -153,6 +154,8 @@ def test_repeating_a_finished_run_finds_nothing_to_change(spark, scratch):
     inc.replay_runs(wh, src, [R1, R2])
     before = snapshot(inc.read_fact(wh))
     run = inc.run_inputs(src, R2)
+    with pytest.raises(ValueError, match="not the latest"):
+        inc.load_fact(wh, run["bars_seen"], run["profiles"], R1, repeat=True)
     counts = inc.load_fact(wh, run["bars_seen"], run["profiles"], R2, repeat=True)
     assert counts["inserted"] == 0 and counts["updated"] == 0 and counts["unchanged"] > 0
     assert snapshot(inc.read_fact(wh)) == before

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
@@ -34,11 +36,15 @@ def close_change_pct(close: Column, window: WindowSpec, scale: int = 8, dtype: s
     """100 * (close - previous) / previous.
 
     0 when the previous close is 0 or NULL (including the first row);
-    otherwise NULL when close is NULL. Multiplying before dividing keeps 16
-    decimal places through the division, so rounding to 8 is exact.
+    otherwise NULL when close is NULL. Decimal division would round to 15 places
+    first, so the quotient is taken in whole units of the last place: half a unit
+    is added and the rest cut off.
     """
     prev = F.lag(close).over(window)
-    pct = round_to(F.try_divide((close - prev) * F.lit(100), prev), scale, dtype)
+    twice_units = F.abs(close - prev) * F.lit(Decimal(200 * 10**scale)) + F.abs(prev)
+    units = F.call_function("div", twice_units, F.nullif(F.abs(prev) * 2, F.lit(0)))
+    signed = F.when((close < prev) != (prev < 0), -units).otherwise(units)
+    pct = (signed.cast("decimal(20,0)") * F.lit(Decimal(1).scaleb(-scale))).cast(dtype)
     return F.when(prev.isNull() | (prev == 0), F.lit(0).cast(dtype)).otherwise(pct)
 
 

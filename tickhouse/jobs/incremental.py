@@ -1,8 +1,8 @@
 """Entry points of the incremental load: each takes a session and a folder of source tables.
 
-The load replays the monthly extract runs in order into a working folder below
-``spark.checkpoint.dir``; runs already committed there are skipped, so jobs
-that read the same final targets share one replay per session.
+The load replays the monthly extract runs in order into a working folder that outlives the
+session. Runs already committed there are skipped: jobs that read the same final targets share one
+replay, and when new files land only the new runs are made.
 """
 
 from __future__ import annotations
@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tickhouse.functions import dates
-from tickhouse.jobs.common import sources, warehouse_root
-from tickhouse.operators.joins import broadcast_if_small
+from tickhouse.jobs.common import lasting_root, sources, warehouse_root
 from tickhouse.plans import incremental as inc
 from tickhouse.sources.tables import Warehouse
 
@@ -28,7 +27,7 @@ FIRST_RUN_TS = dt.datetime(2027, 1, 9)
 def replayed(spark: SparkSession, source_dir: str) -> tuple[Warehouse, list[dt.datetime], dict[str, DataFrame]]:
     """Replay every extract run into the shared working folder (committed runs are skipped)."""
     src = sources(spark, source_dir, *INCREMENTAL_SOURCES)
-    wh = Warehouse(spark, warehouse_root(spark, source_dir, "incremental"))
+    wh = Warehouse(spark, lasting_root(spark, source_dir, "incremental", INCREMENTAL_SOURCES))
     runs = inc.replay_runs(wh, src, on_conflict="skip")
     return wh, runs, src
 
@@ -116,6 +115,7 @@ def load_fact_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, warehouse_root(spark, source_dir, "restart"))
     runs = inc.extract_runs(src["profile_extracts"])
     stop_at = runs[len(runs) // 2] if runs else None
+    repeated = any("-repeat" in key for key in wh.runs_logged())
     for ts in runs:
         inputs = inc.run_inputs(src, ts)
         args = (wh, ts, inputs["bars_seen"], inputs["profiles"], inputs["symbols"])
@@ -125,9 +125,12 @@ def load_fact_restart(spark: SparkSession, source_dir: str) -> DataFrame:
                     inc.run_incremental(*args, stop_fact_after_partitions=1)
                 except inc.RunInterrupted:
                     pass
+            if wh.is_done(inc.run_key(ts), "run"):
+                continue
             inc.run_incremental(*args)
-            if ts == runs[0]:
-                # Repeat the finished first run: it must find nothing to change.
+            if not repeated:
+                # Repeat the first run that succeeds, right after it: it must find nothing to change.
+                repeated = True
                 counts = inc.load_fact(wh, inputs["bars_seen"], inputs["profiles"], ts, repeat=True)
                 if counts["inserted"] or counts["updated"]:
                     raise RuntimeError(f"repeating run {ts} changed the fact: {counts}")
@@ -139,28 +142,13 @@ def load_fact_restart(spark: SparkSession, source_dir: str) -> DataFrame:
 def classify_fact_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per run: slice rows inserted, updated and unchanged, and target rows outside the slice."""
     wh, runs, _ = replayed(spark, source_dir)
-    rows = []
+    rows, before = [], 0  # target rows before the run; nothing is ever deleted
     for ts in runs:
-        p = wh.payload(inc.run_key(ts), "fact-state")
-        if p is None:  # a failed run merged nothing
-            p = {"inserted": 0, "updated": 0, "unchanged": 0, "untouched": 0}
-        rows.append((ts, p["inserted"], p["updated"], p["unchanged"], p["untouched"]))
-    counts = spark.createDataFrame(
-        rows, "run_ts timestamp_ntz, inserted bigint, updated bigint, unchanged bigint, untouched_read bigint"
-    )
-    # Rows below the read months never enter the merge; count them from the
-    # fact as it stood before each run: every row inserted before it.
-    inserts = wh.read_appended("fact_inserts").select("run_ts")
-    before = (
-        inserts.groupBy("run_ts").count()
-        .withColumn("_total", F.sum("count").over(Window.orderBy("run_ts").rowsBetween(Window.unboundedPreceding, -1)))
-        .select(F.col("run_ts").alias("_r"), F.coalesce("_total", F.lit(0)).alias("_before"))
-    )
-    out = counts.join(before, counts["run_ts"] == before["_r"], "left").select(
-        "run_ts", "inserted", "updated", "unchanged",
-        (F.coalesce(F.col("_before"), F.lit(0)) - F.col("updated") - F.col("unchanged")).cast("bigint").alias("untouched"),
-    )
-    return out
+        done = wh.payload(inc.run_key(ts), "fact-state") or {"inserted": 0, "updated": 0, "unchanged": 0}  # a failed run merged nothing
+        inserted, updated, unchanged = (done[k] for k in ("inserted", "updated", "unchanged"))
+        rows.append((ts, inserted, updated, unchanged, before - updated - unchanged))
+        before += inserted
+    return spark.createDataFrame(rows, "run_ts timestamp_ntz, inserted bigint, updated bigint, unchanged bigint, untouched bigint")
 
 
 def assign_fact_ids(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -273,7 +261,7 @@ def bars_arrived_per_run(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     late = (
         arrivals.where(F.col("date").isNotNull())
-        .join(broadcast_if_small(seen_max), "run_idx")
+        .join(seen_max, "run_idx")
         .groupBy("run_idx")
         .agg(F.sum(F.when(F.col("date_key") <= F.col("_prev_max"), F.col("rows")).otherwise(0)).alias("late"))
     )

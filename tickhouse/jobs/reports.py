@@ -18,7 +18,7 @@ from tickhouse.functions import dates, metrics
 from tickhouse.jobs import incremental as inc_jobs
 from tickhouse.jobs import rebuild as rebuild_jobs
 from tickhouse.jobs.common import sources, warehouse_root
-from tickhouse.operators.joins import any_changed, broadcast_if_small, orphans
+from tickhouse.operators.joins import any_changed, orphans
 from tickhouse.operators.quality import ROWS_COLUMN, bar_rule_flags, labelled_counts, rule_reasons
 from tickhouse.operators.scd import change_log
 from tickhouse.operators.staging import dedupe_bars, flag_conflicts
@@ -250,10 +250,8 @@ def bars_with_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every staged bar with current profile valuations (NULL when unprofiled)."""
     src = sources(spark, source_dir, "stock_history", "company_profile")
     staged = dedupe_bars(src["stock_history"]).where(F.col("symbol").isNotNull() & F.col("date").isNotNull())
-    profiles = broadcast_if_small(
-        src["company_profile"].where(F.col("symbol").isNotNull()).distinct().select(
-            "symbol", F.col("symbol").alias("company_id"), *inc.VALUATION_COLUMNS
-        )
+    profiles = src["company_profile"].where(F.col("symbol").isNotNull()).distinct().select(
+        "symbol", F.col("symbol").alias("company_id"), *inc.VALUATION_COLUMNS
     )
     return staged.select("symbol", "date", "close").join(profiles, "symbol", "left").select(
         "symbol", "date", "close", "company_id", *inc.VALUATION_COLUMNS

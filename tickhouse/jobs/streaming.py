@@ -1,8 +1,8 @@
 """Entry points of the streaming jobs: each streams a source table's landed files
 to completion (``availableNow``) and returns the table the stream maintains.
 
-Checkpoints and outputs live in a working folder below ``spark.checkpoint.dir``;
-calling a job again resumes from its checkpoint, so nothing is counted twice.
+Checkpoints and outputs live in a working folder that outlives the session; calling a job again
+resumes from its checkpoint and reads only files that landed since.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickhouse.jobs.common import sources, warehouse_root
+from tickhouse.jobs.common import lasting_root, sources
 from tickhouse.operators.quality import BAR_RULES
 from tickhouse.sources.readers import source_path
 from tickhouse.sources.tables import Warehouse
@@ -18,7 +18,7 @@ from tickhouse.streaming import bars, extracts
 
 
 def _bar_stream(spark: SparkSession, source_dir: str) -> Warehouse:
-    root = warehouse_root(spark, source_dir, "stream_bars")
+    root = lasting_root(spark, source_dir, "stream_bars", ("stock_history",))
     sources(spark, source_dir, "stock_history")
     query = bars.start_bar_stream(spark, source_path(source_dir, "stock_history"), root, f"{root}/_checkpoint")
     query.awaitTermination()
@@ -37,7 +37,7 @@ def stream_fact_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_quality_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running failure counts of the 15 bar rules, in rule order."""
-    root = warehouse_root(spark, source_dir, "stream_rules")
+    root = lasting_root(spark, source_dir, "stream_rules", ("stock_history",))
     symbols = sources(spark, source_dir, "symbols")["symbols"]
     query = bars.start_rule_count_stream(spark, source_path(source_dir, "stock_history"), symbols, root, f"{root}/_checkpoint")
     query.awaitTermination()
@@ -47,7 +47,7 @@ def stream_quality_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_profile_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """The type-2 profile snapshot advanced by the extract stream, run by run."""
-    root = warehouse_root(spark, source_dir, "stream_profiles")
+    root = lasting_root(spark, source_dir, "stream_profiles", ("profile_extracts",))
     sources(spark, source_dir, "profile_extracts")
     query = extracts.start_profile_snapshot_stream(spark, source_path(source_dir, "profile_extracts"), root, f"{root}/_checkpoint")
     query.awaitTermination()
@@ -58,7 +58,7 @@ def stream_profile_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_symbol_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """The symbol dimension maintained by type-1 upserts from the extract stream."""
-    root = warehouse_root(spark, source_dir, "stream_symbols")
+    root = lasting_root(spark, source_dir, "stream_symbols", ("symbol_extracts",))
     sources(spark, source_dir, "symbol_extracts")
     query = extracts.start_symbol_upsert_stream(spark, source_path(source_dir, "symbol_extracts"), root, f"{root}/_checkpoint")
     query.awaitTermination()

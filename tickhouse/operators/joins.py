@@ -1,28 +1,10 @@
-"""Joins against dimensions, with a checked broadcast."""
+"""Change tests and joins against dimensions."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Dimensions up to this many rows are broadcast to the bars; above it the
-#: join shuffles both sides (and AQE may still pick a broadcast at runtime).
-#: Dimensions hold one or a few rows per symbol, so this bound is far above
-#: any real symbol universe while keeping the broadcast in the low MB.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``dim`` only after checking it has at most ``max_rows`` rows.
-
-    Counting a dimension is one cheap job (it is small by construction, and
-    Parquet counts come from footers); the check keeps an unexpectedly large
-    side from being shipped to every executor.
-    """
-    limited = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if limited <= max_rows else dim
-
-
 def any_changed(old: list[Column], new: list[Column]) -> Column:
     """OR of ``IS DISTINCT FROM`` over column pairs: NULL to value is a change, NULL to NULL is not."""
     cond = F.lit(False)

@@ -27,7 +27,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from pyspark.sql.window import Window
 
 from tickhouse.functions import dates, metrics
-from tickhouse.operators.joins import DEFAULT_BROADCAST_ROWS, any_changed
+from tickhouse.operators.joins import any_changed
 from tickhouse.operators.quality import labelled_counts
 from tickhouse.operators.scd import close_changed_versions, open_new_versions, too_long, upsert_symbols
 from tickhouse.operators.staging import dedupe_bars
@@ -218,8 +218,6 @@ def fact_slice(
     shape = profile_shape(profiles) if shape is None else shape
     if conflicts == "fail" and shape["clash"]:
         raise ProfileConflictError("differing profile rows for " + ", ".join(repr(c) for c in shape["clash"]))
-    if shape["rows"] <= DEFAULT_BROADCAST_ROWS:
-        valuations = F.broadcast(valuations)
     if lookback == "rows" and mark > 0:
         staged = close_metrics(warmed_up_bars(bars, write_bound_date(mark, write_lookback), write_lookback))
         staged = staged.where(F.col("date") >= F.lit(write_bound_date(mark, write_lookback)))
@@ -318,7 +316,7 @@ def load_fact(
 ) -> dict:
     """One run's fact merge; returns the run's counts (also kept in the run log).
 
-    ``repeat=True`` executes a finished run again; with unchanged inputs every
+    ``repeat=True`` executes the latest finished run again; with unchanged inputs every
     slice row matches unchanged, so no month is rewritten and no
     ``load_time`` moves.
 
@@ -333,6 +331,9 @@ def load_fact(
         original = warehouse.payload(key, "fact-start", "prepared")
         if original is None or not warehouse.is_done(key, "fact-state"):
             raise ValueError(f"run {key} has not finished; restart it instead")
+        later = [n for n in warehouse.runs_logged() if n > key and "-repeat" not in n and warehouse.is_done(n, "fact-state")]
+        if later:
+            raise ValueError(f"run {key} is not the latest; repeating it would undo what {later[-1]} wrote")
         repeats = [n for n in warehouse.runs_logged() if n.startswith(f"{key}-repeat")]
         started = {"mark": original["mark"], "max_fact_id": fact_state(warehouse)[1]}
         key = f"{key}-repeat{len(repeats) + 1:03d}"
@@ -493,20 +494,9 @@ def run_incremental(
 
 
 def profile_shape(profiles: DataFrame) -> dict:
-    """Valuation rows of a run's profiles and the symbols that have several.
-
-    One small aggregate answers both questions the fact step asks: does a
-    symbol have differing valuations (the run fails), and how many rows the
-    broadcast side would hold.
-    """
+    """The symbols whose profiles differ in their valuations within a run, which makes the run fail."""
     per_symbol = run_valuations(profiles).groupBy("symbol").agg(F.count(F.lit(1)).alias("n"))
-    row = per_symbol.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"), F.count_if(F.col("n") > 1).alias("clashing")
-    ).first()
-    clash = []
-    if row["clashing"]:
-        clash = [r["symbol"] for r in per_symbol.where("n > 1").orderBy("symbol").limit(5).collect()]
-    return {"rows": int(row["rows"]), "clash": clash}
+    return {"clash": [r["symbol"] for r in per_symbol.where("n > 1").orderBy("symbol").collect()]}
 
 
 def failed_runs(warehouse: Warehouse) -> list[tuple[str, str]]:

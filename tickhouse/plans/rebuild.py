@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tickhouse.functions import dates, keys, metrics
-from tickhouse.operators.joins import broadcast_if_small
 from tickhouse.operators.quality import evaluate_rules, rebuild_rules
 from tickhouse.operators.scd import advance_snapshot, current_rows, empty_like_snapshot
 from tickhouse.operators.staging import dedupe_bars
@@ -116,9 +115,9 @@ def build_fact(
     company version and a profile. Windows run over the kept bars; each bar
     then appears once per distinct profile valuation of its symbol.
     """
-    listed = broadcast_if_small(dim_symbol.select("symbol").where(F.col("symbol").isNotNull()).distinct())
-    current = broadcast_if_small(current_versions(dim_company).select("symbol", "company_id"))
-    valuations = broadcast_if_small(
+    listed = dim_symbol.select("symbol").where(F.col("symbol").isNotNull()).distinct()
+    current = current_versions(dim_company).select("symbol", "company_id")
+    valuations = (
         profiles.where(F.col("symbol").isNotNull())
         .select("symbol", *[F.col(src).alias(dst) for dst, src in PROFILE_FACT_COLUMNS.items()])
         .distinct()

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import hashlib
-import os
+import json
 import tempfile
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -72,36 +73,32 @@ WAREHOUSE_DIR_CONF = "tickhouse.warehouse.dir"
 
 
 def working_folder(spark: SparkSession, *parts: str) -> str:
-    """A folder for job outputs: below ``tickhouse.warehouse.dir`` if set, else the checkpoint root."""
+    """A folder for job outputs: below ``tickhouse.warehouse.dir`` if set, else ``spark.checkpoint.dir``.
+
+    Spark keeps its own checkpoints in a new folder for every session; job outputs lie beside
+    those, where the next session finds them.
+    """
     base = spark.conf.get(WAREHOUSE_DIR_CONF, None)
     if base:
         return "/".join([base.rstrip("/"), *parts])
-    root = checkpoint_root(spark).rstrip("/")
+    root = (spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_root(spark)).rstrip("/")
     return "/".join([root, "tickhouse", *parts])
 
 
-def source_fingerprint(spark: SparkSession, source_dir: str, tables: list[str]) -> str:
-    """Short hash of a source folder's files (path, size, modification time).
-
-    Outputs derived from the same inputs can be reused within a session:
-    the key changes as soon as any source file is rewritten.
-    """
-    jvm = spark.sparkContext._jvm
+def source_files(spark: SparkSession, source_dir: str, tables: Iterable[str]) -> dict[str, list[int]]:
+    """Length and modification time of every data file of the named source tables."""
     hconf = spark.sparkContext._jsc.hadoopConfiguration()
-    digest = hashlib.sha256(source_dir.encode())
+    found = {}
     for table in sorted(tables):
-        path = jvm.org.apache.hadoop.fs.Path(f"{source_dir.rstrip('/')}/{table}.parquet")
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{source_dir.rstrip('/')}/{table}.parquet")
         fs = path.getFileSystem(hconf)
-        if not fs.exists(path):
-            digest.update(f"{table}:absent".encode())
-            continue
-        for status in fs.listStatus(path):
-            digest.update(
-                f"{status.getPath().getName()}:{status.getLen()}:{status.getModificationTime()}".encode()
-            )
-    return digest.hexdigest()[:16]
-
-
-def fresh_local_dir(prefix: str = "tickhouse-") -> str:
-    """A new folder under the system temp directory, for tests and local runs."""
-    return tempfile.mkdtemp(prefix=prefix, dir=os.environ.get("TMPDIR"))
+        for status in fs.listStatus(path) if fs.exists(path) else ():
+            name = status.getPath().getName()
+            if not name.startswith(("_", ".")):  # markers of finished writes are no data
+                found[f"{table}/{name}"] = [status.getLen(), status.getModificationTime()]
+    return found
+
+
+def short_hash(value: object) -> str:
+    """Sixteen hex digits that name a folder."""
+    return hashlib.sha256(json.dumps(value, sort_keys=True).encode()).hexdigest()[:16]

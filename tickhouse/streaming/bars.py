@@ -31,9 +31,11 @@ METRIC_COLUMNS = [
 ]
 #: Earlier rows a recomputed row can depend on (the 90-row frame and the previous close).
 WARM_UP_ROWS = 89
+#: Landed files that one micro-batch takes at most; the rest follow in the next ones.
+FILES_PER_BATCH = 1000
 
 
-def read_landing(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
+def read_landing(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream a landing folder, or a single landed file, of Parquet files."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -107,7 +109,7 @@ def start_bar_stream(
     landing: str,
     warehouse_root: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
     metrics: bool = True,
 ):
     """Start the staging stream; returns the running query (``availableNow`` trigger)."""
@@ -125,7 +127,7 @@ def start_bar_stream(
     )
 
 
-def start_rule_count_stream(spark: SparkSession, landing: str, symbols: DataFrame, warehouse_root: str, checkpoint: str, files_per_batch: int = 1):
+def start_rule_count_stream(spark: SparkSession, landing: str, symbols: DataFrame, warehouse_root: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH):
     """Running failure counts of the 15 bar rules; ``symbols`` is a fixed lookup."""
     warehouse = Warehouse(spark, warehouse_root)
     raw = read_landing(spark, landing, STOCK_HISTORY, files_per_batch)

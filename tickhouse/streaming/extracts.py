@@ -18,7 +18,7 @@ from tickhouse.operators.scd import upsert_symbols
 from tickhouse.plans.rebuild import snapshot_profiles
 from tickhouse.schemas import DIM_SYMBOL, PROFILE_EXTRACTS, SYMBOL_EXTRACTS
 from tickhouse.sources.tables import Warehouse, run_key
-from tickhouse.streaming.bars import read_landing
+from tickhouse.streaming.bars import FILES_PER_BATCH, read_landing
 
 
 def _land(warehouse: Warehouse, df: DataFrame, batch_id: int) -> None:
@@ -74,7 +74,7 @@ def _applied_through(warehouse: Warehouse) -> dt.datetime | None:
     return None
 
 
-def start_profile_snapshot_stream(spark: SparkSession, landing: str, warehouse_root: str, checkpoint: str, files_per_batch: int = 1):
+def start_profile_snapshot_stream(spark: SparkSession, landing: str, warehouse_root: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH):
     """Start the profile-extract stream; each micro-batch lands its rows and advances the snapshot."""
     warehouse = Warehouse(spark, warehouse_root)
 
@@ -102,7 +102,7 @@ def apply_symbol_runs(warehouse: Warehouse, final: bool = False) -> None:
         warehouse.replace("dim_symbol", dim, key)
 
 
-def start_symbol_upsert_stream(spark: SparkSession, landing: str, warehouse_root: str, checkpoint: str, files_per_batch: int = 1):
+def start_symbol_upsert_stream(spark: SparkSession, landing: str, warehouse_root: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH):
     """Start the symbol-extract stream; each micro-batch lands its rows and applies complete runs."""
     warehouse = Warehouse(spark, warehouse_root)
 
