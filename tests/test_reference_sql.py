@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from tickhouse.jobs import rebuild, reports
+from tickhouse.jobs import market, rebuild, reports
 
 TABLES = ["stock_history", "symbols", "company_profile", "symbol_extracts", "profile_extracts"]
 
@@ -63,6 +63,10 @@ CASES = [
     ("stage_profiles_distinct", reports.stage_profiles_distinct, reports.STAGE_PROFILES_DISTINCT_SQL),
     ("bars_with_profile", reports.bars_with_profile, reports.BARS_WITH_PROFILE_SQL),
     ("validate_string_limits", reports.validate_string_limits, reports.VALIDATE_STRING_LIMITS_SQL),
+    ("weekly_monthly_bars", market.weekly_monthly_bars, market.WEEKLY_MONTHLY_BARS_SQL),
+    ("daily_top_movers", market.daily_top_movers, market.DAILY_TOP_MOVERS_SQL),
+    ("sector_monthly_returns", market.sector_monthly_returns, market.SECTOR_MONTHLY_RETURNS_SQL),
+    ("bars_with_company_version", market.bars_with_company_version, market.BARS_WITH_COMPANY_VERSION_SQL),
 ]
 
 

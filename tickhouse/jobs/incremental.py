@@ -139,6 +139,24 @@ def load_fact_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     return inc.read_fact(wh)
 
 
+def load_fact_full_frames(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The incremental fact with averages over full frames: every run warms each symbol up with its earlier bars."""
+    tables = ("stock_history", "profile_extracts")
+    src = sources(spark, source_dir, *tables)
+    wh = Warehouse(spark, lasting_root(spark, source_dir, "full-frames", tables))
+    inc.ensure_targets(wh)
+    for ts in inc.extract_runs(src["profile_extracts"]):
+        if wh.is_done(inc.run_key(ts), "run"):
+            continue
+        seen = F.lit(ts).cast("timestamp_ntz")
+        bars = src["stock_history"].where(F.col("ingested_at") <= seen)
+        try:
+            inc.run_fact(wh, ts, bars, src["profile_extracts"].where(F.col("extracted_at") == seen), lookback="rows")
+        except inc.ProfileConflictError as err:
+            wh.mark(inc.run_key(ts), "run", "failed", {"error": str(err)})
+    return inc.read_fact(wh)
+
+
 def classify_fact_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per run: slice rows inserted, updated and unchanged, and target rows outside the slice."""
     wh, runs, _ = replayed(spark, source_dir)

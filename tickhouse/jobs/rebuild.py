@@ -14,6 +14,7 @@ from tickhouse.functions import dates, keys, metrics
 from tickhouse.jobs.common import sources, warehouse_root
 from tickhouse.operators.staging import dedupe_bars
 from tickhouse.plans import rebuild
+from tickhouse.sources.readers import staging_view
 from tickhouse.sources.tables import Warehouse
 
 REBUILD_SOURCES = ("stock_history", "symbols", "company_profile", "profile_extracts")
@@ -28,6 +29,14 @@ def rebuilt_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     return wh
 
 
+def company_history(spark: SparkSession, source_dir: str) -> Warehouse:
+    """The rebuild's profile snapshot and company dimension; nothing but the profile extracts is read."""
+    extracts = sources(spark, source_dir, "profile_extracts")["profile_extracts"]
+    wh = Warehouse(spark, warehouse_root(spark, source_dir, "rebuild"))
+    rebuild.load_company_history(wh, extracts, extracts.agg(F.max("extracted_at")).first()[0])
+    return wh
+
+
 def read_stock_history_typed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw bars with their declared schema, every stored row unchanged."""
     return sources(spark, source_dir, "stock_history")["stock_history"]
@@ -40,9 +49,20 @@ def read_profile_extracts_typed(spark: SparkSession, source_dir: str) -> DataFra
 
 def stage_bars_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
     """One bar per (symbol, date), each measure its maximum; exposed as ``stg_stock_history``."""
-    staged = dedupe_bars(sources(spark, source_dir, "stock_history")["stock_history"])
-    staged.createOrReplaceTempView("stg_stock_history")
-    return staged
+    return staging_view(dedupe_bars(sources(spark, source_dir, "stock_history")["stock_history"]), "stg_stock_history")
+
+
+def stage_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expose the symbol list, the profiles and the staged bars as views by name; one row per view with its size."""
+    src = sources(spark, source_dir, "symbols", "company_profile")
+    staging_view(src["symbols"], "stg_symbols")
+    staging_view(src["company_profile"], "stg_company_profile")
+    stage_bars_dedupe(spark, source_dir)
+    sizes = [
+        spark.table(view).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(view).alias("view_name"), "row_count")
+        for view in ("stg_symbols", "stg_company_profile", "stg_stock_history")
+    ]
+    return sizes[0].union(sizes[1]).union(sizes[2])
 
 
 def intraday_returns(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -80,22 +100,22 @@ def company_surrogate_ids(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def snapshot_company_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """The persisted type-2 profile snapshot after every extract run."""
-    return rebuilt_warehouse(spark, source_dir).read("snapshot")
+    return company_history(spark, source_dir).read("snapshot")
 
 
 def build_dim_symbol(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The rebuild's symbol dimension, as written by the rebuild."""
-    return rebuilt_warehouse(spark, source_dir).read("dim_symbol")
+    """The rebuild's symbol dimension: the current symbol list as it is."""
+    return rebuild.build_dim_symbol(sources(spark, source_dir, "symbols")["symbols"])
 
 
 def build_dim_company(spark: SparkSession, source_dir: str) -> DataFrame:
     """The rebuild's company dimension: one row per snapshot version."""
-    return rebuilt_warehouse(spark, source_dir).read("dim_company")
+    return company_history(spark, source_dir).read("dim_company")
 
 
 def current_company_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """The open version of each company in the rebuild's company dimension."""
-    return rebuild.current_versions(rebuilt_warehouse(spark, source_dir).read("dim_company"))
+    return rebuild.current_versions(company_history(spark, source_dir).read("dim_company"))
 
 
 def build_fact_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ how often the vendor re-sends it.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -150,6 +151,41 @@ class QualityGateError(RuntimeError):
     """An ``error`` rule failed after the marts were replaced."""
 
 
+def load_company_history(warehouse: Warehouse, extracts: DataFrame, run_ts: dt.datetime) -> None:
+    """Advance the stored profile snapshot over extract runs it has not applied yet and replace the company dimension."""
+    key = run_key(run_ts)
+    _advance_stored_snapshot(warehouse, extracts, key)
+    _replace_once(warehouse, "dim_company", lambda: build_dim_company(warehouse.read("snapshot")), key)
+
+
+def _advance_stored_snapshot(warehouse: Warehouse, extracts: DataFrame, key: str) -> None:
+    if warehouse.is_done(key, "snapshot-through"):
+        return
+    through = extracts.agg(F.max("extracted_at")).first()[0]
+    applied_through = last_snapshot_run(warehouse)
+    if not warehouse.is_done(key, "replace-snapshot"):
+        snapshot = warehouse.read("snapshot") if warehouse.exists("snapshot") else None
+        new_rows = extracts
+        if applied_through is not None:
+            new_rows = extracts.where(F.col("extracted_at") > F.lit(applied_through))
+        next_snapshot, conflicts = snapshot_profiles(new_rows, snapshot)
+        warehouse.append("snapshot_conflicts", conflicts, key)
+        warehouse.ensure_table("snapshot", next_snapshot.schema)
+        warehouse.replace("snapshot", next_snapshot, key)
+    if applied_through is not None and (through is None or through < applied_through):
+        through = applied_through
+    warehouse.mark(key, "snapshot-through", payload={"through": through.isoformat() if through else None})
+
+
+def _replace_once(warehouse: Warehouse, name: str, build: Callable[[], DataFrame], key: str) -> None:
+    """Make ``build()`` the content of a mart, unless this run has done so already."""
+    if warehouse.is_done(key, f"replace-{name}"):
+        return
+    df = build()
+    warehouse.ensure_table(name, df.schema)
+    warehouse.replace(name, df, key)
+
+
 def run_rebuild(
     spark: SparkSession,
     sources: dict[str, DataFrame],
@@ -168,29 +204,8 @@ def run_rebuild(
     raises after that.
     """
     key = run_key(run_ts)
-    extracts = sources["profile_extracts"]
-
-    def advance_snapshot_step() -> None:
-        if warehouse.is_done(key, "snapshot-through"):
-            return
-        through = extracts.agg(F.max("extracted_at")).first()[0]
-        applied_through = last_snapshot_run(warehouse)
-        if not warehouse.is_done(key, "replace-snapshot"):
-            snapshot = warehouse.read("snapshot") if warehouse.exists("snapshot") else None
-            new_rows = extracts
-            if applied_through is not None:
-                new_rows = extracts.where(F.col("extracted_at") > F.lit(applied_through))
-            next_snapshot, conflicts = snapshot_profiles(new_rows, snapshot)
-            warehouse.append("snapshot_conflicts", conflicts, key)
-            warehouse.ensure_table("snapshot", next_snapshot.schema)
-            warehouse.replace("snapshot", next_snapshot, key)
-        if applied_through is not None and (through is None or through < applied_through):
-            through = applied_through
-        warehouse.mark(key, "snapshot-through", payload={"through": through.isoformat() if through else None})
-
     marts = {
         "dim_symbol": lambda: build_dim_symbol(sources["symbols"]),
-        "dim_company": lambda: build_dim_company(warehouse.read("snapshot")),
         "dim_date": lambda: build_dim_date(spark, holidays=holidays),
         "fact": lambda: build_fact(
             dedupe_bars(sources["stock_history"]),
@@ -202,21 +217,13 @@ def run_rebuild(
     }
 
     def replace(name: str) -> None:
-        if warehouse.is_done(key, f"replace-{name}"):
-            return
-        df = marts[name]()
-        warehouse.ensure_table(name, df.schema)
-        warehouse.replace(name, df, key)
-
-    def company() -> None:
-        advance_snapshot_step()
-        replace("dim_company")
+        _replace_once(warehouse, name, marts[name], key)
 
     # Only the company dimension waits for the snapshot; the symbol and date
     # dimensions are written alongside. The fact then reads the symbol and
     # company dimensions written in this run.
     with ThreadPoolExecutor(max_workers=3) as pool:
-        for done in [pool.submit(company), pool.submit(replace, "dim_symbol"), pool.submit(replace, "dim_date")]:
+        for done in [pool.submit(load_company_history, warehouse, sources["profile_extracts"], run_ts), pool.submit(replace, "dim_symbol"), pool.submit(replace, "dim_date")]:
             done.result()
     replace("fact")
 
