@@ -118,10 +118,12 @@ def simulate_dimensions(folder):
         per = {}
         for r in ssrc:
             per.setdefault(r[0], []).append(r)
+        if any(sym in known and len(rows) > 1 for sym, rows in per.items()):
+            per = {}  # an ambiguous merge changes nothing
         for sym, rows in per.items():
             if sym not in known:
                 symbol_rows.extend(list(r) for r in rows)
-            elif len(rows) == 1:
+            else:
                 for r in symbol_rows:
                     if r[0] == sym:
                         r[1], r[2] = rows[0][1], rows[0][2]

@@ -92,7 +92,6 @@ def test_symbol_upsert_rules(spark):
     dim = spark.createDataFrame([("AAA", "A", "NYSE"), ("BBB", "B", "NYSE")], DIM_SYMBOL)
     src = spark.createDataFrame(
         [("AAA", None, "NASDAQ", T1), ("AAA", None, "NASDAQ", T1),
-         ("BBB", "B1", "NYSE", T1), ("BBB", "B2", "NYSE", T1),
          ("CCC", "C1", "X", T1), ("CCC", "C2", "X", T1),
          ("DDD", "D" * 300, "X", T1), (None, "n", "x", T1)],
         SYMBOL_EXTRACTS,
@@ -103,6 +102,14 @@ def test_symbol_upsert_rules(spark):
     assert rejects.count() == 1
 
 
+def test_ambiguous_symbol_upsert_changes_nothing(spark):
+    dim = spark.createDataFrame([("AAA", "A", "NYSE"), ("BBB", "B", "NYSE")], DIM_SYMBOL)
+    src = spark.createDataFrame(
+        [("AAA", "A1", "NYSE", T1), ("BBB", "B1", "NYSE", T1), ("BBB", "B2", "NYSE", T1), ("CCC", "C", "X", T1)], SYMBOL_EXTRACTS
+    )
+    assert sorted(map(tuple, upsert_symbols(dim, src)[0].collect())) == sorted(map(tuple, dim.collect()))
+
+
 def test_change_log_skips_conflicting_runs(spark):
     src = spark.createDataFrame(
         [("AAA", "A", "NYSE", T1), ("AAA", "A", "NYSE ", T2), ("AAA", "A", "X", T3), ("AAA", "A2", "X", T3)],

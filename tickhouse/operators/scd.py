@@ -182,10 +182,11 @@ def upsert_symbols(dim: DataFrame, source: DataFrame, limits=TEXT_LIMITS) -> tup
     """Type-1 upsert on symbol: new symbols inserted, known ones overwritten.
 
     Exact copies count once. Rows with a name or exchange over its limit are
-    rejected first. A known symbol with one distinct source row has name and
-    exchange overwritten on all of its rows (NULLs included); with several
-    differing rows it is left alone. A new symbol's distinct rows are all
-    inserted. Symbols missing from the source keep their rows.
+    rejected first. A known symbol has name and exchange overwritten on all of
+    its rows (NULLs included); if any known symbol has several differing rows,
+    the merge is ambiguous and the whole dimension stays as it is. A new
+    symbol's distinct rows are all inserted. Symbols missing from the source
+    keep their rows.
     Returns ``(dimension, rejects)``.
     """
     src = source.where(F.col("symbol").isNotNull()).select("symbol", "name", "exchange").distinct()
@@ -197,6 +198,8 @@ def upsert_symbols(dim: DataFrame, source: DataFrame, limits=TEXT_LIMITS) -> tup
     )
     known = dim.select("symbol").where(F.col("symbol").isNotNull()).distinct()
     inserts = src.join(known, "symbol", "left_anti")
+    if not per_symbol.where(F.col("_n") > 1).join(known, "symbol", "left_semi").isEmpty():
+        return dim, rejects
     single = per_symbol.where(F.col("_n") == 1).select("symbol", "_name", "_exchange")
     return _overwrite(dim, single).unionByName(inserts), rejects
 
