@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickhouse.llm import exact_copies, language, packing, piece_matching, simhash, token_counts, token_files, url_rules, vector_search, web_archive
-from tickhouse.llm.shared import new_folder
+from tickhouse.llm.shared import new_folder, stored
 
 #: Hosts and paths that the page filter allows or blocks.
 PAGE_RULES = [
@@ -50,7 +50,8 @@ def filter_page_urls(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def count_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every context limit, how many documents fit it and how many tokens truncation would keep."""
-    return token_counts.context_limits(token_counts.length_histogram(_table(spark, source_dir, "documents"), _tokenizer("byte_bpe_50k.json")))
+    histogram = token_counts.length_histogram(_table(spark, source_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
+    return token_counts.context_limits(stored(histogram, "length-histogram"))  # read twice, encoded once
 
 
 def pack_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
