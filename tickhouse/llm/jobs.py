@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickhouse.llm import exact_copies, language, packing, piece_matching, simhash, token_counts, token_files, url_rules, vector_search, web_archive
+from tickhouse.llm import exact_copies, language, packing, piece_matching, quality, simhash, token_counts, token_files, url_rules, vector_codes, vector_search, web_archive
 from tickhouse.llm.shared import new_folder, stored
 
 #: Hosts and paths that the page filter allows or blocks.
@@ -19,6 +20,9 @@ PAGE_RULES = [
     ("com", "/de/", "block"),
 ]
 
+#: Probability from which a document counts as good.
+GOOD_SCORE = 0.3
+
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
@@ -91,3 +95,20 @@ def identify_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group documents whose SimHash fingerprints over four-word shingles differ in at most four bits."""
     return simhash.near_duplicates(_table(spark, source_dir, "documents"), shingle_words=4, max_bits=4)
+
+
+def score_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score the quality of every document with a model learned from four fifths of them, and from labels of good ones only."""
+    docs = _table(spark, source_dir, "documents").withColumn("held_out", F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 5 == 0)
+    unlabelled = docs.where(~F.col("held_out"))
+    trusted = unlabelled.join(_table(spark, source_dir, "labels").where("quality = 1"), "doc_id", "left_semi")
+    model = quality.learn(trusted, unlabelled)
+    return docs.select("doc_id", "held_out", quality.score(model, F.col("text")).alias("score")).withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
+
+
+def compress_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compress every embedding to eight codes of four bits, with its error, that of all embeddings with its label, and a checksum of the codebooks."""
+    codes, codebooks = vector_codes.compress(_table(spark, source_dir, "embeddings"), parts=8, entries=16, rounds=6, scale=4096)
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    code = F.array_join(F.transform("code", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return vector_codes.with_group_total(codes, "label", "error", "label_error").select("vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
