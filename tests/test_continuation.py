@@ -34,7 +34,7 @@ def test_only_the_new_run_is_made_and_equals_a_full_load(spark, lasting):
     land(src, growing, start, R1)
     wh, runs, _ = incremental.replayed(spark, growing)
     assert runs == [R1]
-    first_log = wh.payload(inc.run_key(R1), "fact-state")
+    first_log = wh.version("fact", inc.run_key(R1))
     staged = rows(streaming.stream_dedupe_bars(spark, growing))
 
     land(src, growing, R1, R2)
@@ -42,7 +42,7 @@ def test_only_the_new_run_is_made_and_equals_a_full_load(spark, lasting):
     later.conf.set("tickhouse.warehouse.dir", f"{lasting}/state")
     again, runs, _ = incremental.replayed(later, growing)
     assert again.root == wh.root and runs == [R1, R2]
-    assert again.payload(inc.run_key(R1), "fact-state") == first_log
+    assert again.version("fact", inc.run_key(R1)) == first_log
 
     land(src, whole, start, R2)
     assert rows(incremental.load_fact_incremental(later, growing), "fact_id") == rows(incremental.load_fact_incremental(spark, whole), "fact_id")

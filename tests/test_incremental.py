@@ -77,26 +77,31 @@ def test_stopped_run_restarts_to_same_state(spark, scratch):
     inc.replay_runs(straight, src, [R1, R2])
     stopped = Warehouse(spark, os.path.join(scratch, "stopped"))
     inc.replay_runs(stopped, src, [R1])
+    earlier = snapshot(inc.read_fact(stopped))
+    reader = inc.read_fact(stopped)
     run = inc.run_inputs(src, R2)
     try:
-        inc.run_incremental(stopped, R2, run["bars_seen"], run["profiles"], run["symbols"], stop_fact_after_partitions=1)
+        inc.run_incremental(stopped, R2, run["bars_seen"], run["profiles"], run["symbols"], stop_before_switch=True)
         raise AssertionError("expected the run to stop")
     except RunInterrupted:
         pass
-    # Stopped part way through its month swap: readers see the run's new state, not a mix.
-    assert snapshot(inc.read_fact(stopped)) == snapshot(inc.read_fact(straight))
+    # Stopped before its rows took effect: readers see the earlier state.
+    assert snapshot(inc.read_fact(stopped)) == earlier
     inc.replay_runs(stopped, src, [R1, R2])
-    assert snapshot(inc.read_fact(stopped)) == snapshot(inc.read_fact(straight))
+    assert snapshot(inc.read_fact(stopped)) == snapshot(inc.read_fact(straight)) != earlier
+    assert snapshot(reader) == earlier  # a reader that started before the run finishes on what it found
 
 
 def test_only_touched_months_are_rewritten(spark, scratch):
     src = inputs(spark)
     wh = Warehouse(spark, os.path.join(scratch, "wh"))
     inc.replay_runs(wh, src, [R1])
-    fact_dir = os.path.join(scratch, "wh", "fact")
-    may = sorted(os.listdir(os.path.join(fact_dir, "month=202405")))
+    before = wh.version("fact")["folders"]
+    files = {name: sorted(os.listdir(folder)) for name, folder in before.items()}
     inc.replay_runs(wh, src, [R1, R2])
-    assert sorted(os.listdir(os.path.join(fact_dir, "month=202405"))) == may
+    after = wh.version("fact")["folders"]
+    assert {m for m in after if after[m] != before.get(m)} == {"202406", "202407"}
+    assert {name: sorted(os.listdir(folder)) for name, folder in before.items()} == files
     months = {r["month"] for r in inc.read_fact(wh, with_month=True).select("month").distinct().collect()}
     assert months == {202405, 202406, 202407}
 

@@ -8,6 +8,7 @@ replay, and when new files land only the new runs are made.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql.window import Window
 from tickhouse.functions import dates
 from tickhouse.jobs.common import lasting_root, sources, warehouse_root
 from tickhouse.plans import incremental as inc
+from tickhouse.session import working_folder
 from tickhouse.sources.tables import Warehouse
 
 INCREMENTAL_SOURCES = ("stock_history", "profile_extracts", "symbol_extracts")
@@ -24,10 +26,15 @@ INCREMENTAL_SOURCES = ("stock_history", "profile_extracts", "symbol_extracts")
 FIRST_RUN_TS = dt.datetime(2027, 1, 9)
 
 
+def _targets(spark: SparkSession, source_dir: str) -> Warehouse:
+    """The lasting folder of the four targets."""
+    return Warehouse(spark, lasting_root(spark, source_dir, "incremental", INCREMENTAL_SOURCES))
+
+
 def replayed(spark: SparkSession, source_dir: str) -> tuple[Warehouse, list[dt.datetime], dict[str, DataFrame]]:
     """Replay every extract run into the shared working folder (committed runs are skipped)."""
     src = sources(spark, source_dir, *INCREMENTAL_SOURCES)
-    wh = Warehouse(spark, lasting_root(spark, source_dir, "incremental", INCREMENTAL_SOURCES))
+    wh = _targets(spark, source_dir)
     runs = inc.replay_runs(wh, src, on_conflict="skip")
     return wh, runs, src
 
@@ -38,19 +45,38 @@ def incremental_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return inc.audits(wh)
 
 
+def _rows_of_run(rows: DataFrame, ts: dt.datetime) -> DataFrame:
+    return rows.where(F.col("extracted_at") == F.lit(ts).cast("timestamp_ntz"))
+
+
 def load_dim_company_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     """The incremental company dimension after every extract run (close, then open versions)."""
-    return replayed(spark, source_dir)[0].read("dim_company")
+    profiles = sources(spark, source_dir, "profile_extracts")["profile_extracts"]
+    wh = _targets(spark, source_dir)
+    inc.ensure_targets(wh)
+    for ts in inc.extract_runs(profiles):
+        inc.update_company(wh, ts, _rows_of_run(profiles, ts))
+    return wh.read("dim_company")
 
 
 def upsert_dim_symbol(spark: SparkSession, source_dir: str) -> DataFrame:
     """The type-1 symbol dimension after every extract run."""
-    return replayed(spark, source_dir)[0].read("dim_symbol")
+    symbols = sources(spark, source_dir, "symbol_extracts")["symbol_extracts"]
+    wh = _targets(spark, source_dir)
+    inc.ensure_targets(wh)
+    for ts in inc.extract_runs(symbols):
+        inc.update_symbols(wh, ts, _rows_of_run(symbols, ts))
+    return wh.read("dim_symbol")
 
 
 def load_dim_date_observed(spark: SparkSession, source_dir: str) -> DataFrame:
     """The observed-date calendar after every extract run."""
-    return replayed(spark, source_dir)[0].read("dim_date")
+    src = sources(spark, source_dir, "stock_history", "profile_extracts")
+    wh = _targets(spark, source_dir)
+    inc.ensure_targets(wh)
+    for ts in inc.extract_runs(src["profile_extracts"]):
+        inc.update_calendar(wh, ts, src["stock_history"].where(F.col("ingested_at") <= F.lit(ts).cast("timestamp_ntz")))
+    return wh.read("dim_date")
 
 
 def load_fact_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -109,20 +135,21 @@ def incremental_first_run(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_fact_restart(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Replay with one run stopped part way through its fact swap and started again,
+    """Replay with one run stopped after writing its fact rows and started again,
     and another run repeated after it finished; returns the final fact."""
     src = sources(spark, source_dir, *INCREMENTAL_SOURCES)
     wh = Warehouse(spark, warehouse_root(spark, source_dir, "restart"))
     runs = inc.extract_runs(src["profile_extracts"])
     stop_at = runs[len(runs) // 2] if runs else None
-    repeated = any("-repeat" in key for key in wh.runs_logged())
+    inc.ensure_targets(wh)
+    repeated = any("-repeat" in key for key in wh.runs_of("fact"))
     for ts in runs:
         inputs = inc.run_inputs(src, ts)
         args = (wh, ts, inputs["bars_seen"], inputs["profiles"], inputs["symbols"])
         try:
             if ts == stop_at and not wh.is_done(inc.run_key(ts), "run"):
                 try:
-                    inc.run_incremental(*args, stop_fact_after_partitions=1)
+                    inc.run_incremental(*args, stop_before_switch=True)
                 except inc.RunInterrupted:
                     pass
             if wh.is_done(inc.run_key(ts), "run"):
@@ -146,7 +173,7 @@ def load_fact_full_frames(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, lasting_root(spark, source_dir, "full-frames", tables))
     inc.ensure_targets(wh)
     for ts in inc.extract_runs(src["profile_extracts"]):
-        if wh.is_done(inc.run_key(ts), "run"):
+        if wh.is_done(inc.run_key(ts), "run") or wh.is_done(inc.run_key(ts), "run", "failed"):
             continue
         seen = F.lit(ts).cast("timestamp_ntz")
         bars = src["stock_history"].where(F.col("ingested_at") <= seen)
@@ -162,8 +189,8 @@ def classify_fact_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     wh, runs, _ = replayed(spark, source_dir)
     rows, before = [], 0  # target rows before the run; nothing is ever deleted
     for ts in runs:
-        done = wh.payload(inc.run_key(ts), "fact-state") or {"inserted": 0, "updated": 0, "unchanged": 0}  # a failed run merged nothing
-        inserted, updated, unchanged = (done[k] for k in ("inserted", "updated", "unchanged"))
+        version = wh.version("fact", inc.run_key(ts))
+        inserted, updated, unchanged = (version["notes"][k] if version else 0 for k in ("inserted", "updated", "unchanged"))  # a failed run merged nothing
         rows.append((ts, inserted, updated, unchanged, before - updated - unchanged))
         before += inserted
     return spark.createDataFrame(rows, "run_ts timestamp_ntz, inserted bigint, updated bigint, unchanged bigint, untouched bigint")
@@ -171,8 +198,41 @@ def classify_fact_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def assign_fact_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every inserted fact row with the run that inserted it and its id."""
-    wh = replayed(spark, source_dir)[0]
-    return wh.read_appended("fact_inserts").select("symbol", "date_key", "run_ts", "fact_id")
+    fact = replayed(spark, source_dir)[0].read("fact")
+    return fact.select("symbol", "date_key", F.col("inserted_at").alias("run_ts"), "fact_id")
+
+
+def continue_incremental_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Make the runs not made yet on the stored targets, audit them, and return the log of what every run changed."""
+    wh, runs, _ = replayed(spark, source_dir)
+    inc.audit_runs(wh, runs)
+    return inc.change_log(wh, runs)
+
+
+def repair_incremental_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repair a copy of the incremental fact and of its calendar; returns the inserted and updated rows.
+
+    The copy shares the rows of the months that need no repair with the fact itself.
+    """
+    loaded, runs, src = replayed(spark, source_dir)
+    wh = Warehouse(spark, working_folder(spark, "fact-repair", uuid.uuid4().hex))
+    for table in ("fact", "dim_date"):
+        wh.adopt(table, loaded)
+    last = inc.run_inputs(src, runs[-1] if runs else FIRST_RUN_TS)
+    changes = inc.repair_fact(wh, last["bars_seen"] if runs else last["bars_seen"].limit(0), last["profiles"], runs[-1] if runs else FIRST_RUN_TS)
+    action = F.when(F.col("_action") == "insert", "inserted").otherwise("updated")
+    return changes.select("symbol", "date_key", action.alias("action"), "close", *inc.BAR_FACT_COLUMNS[-5:])
+
+
+def conform_fact_inserts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fit the fact's first rows to its declared columns: fitting rows are stored in the typed fact, over-long ones among its rejects."""
+    src = sources(spark, source_dir, "stock_history", "company_profile")
+    wh = Warehouse(spark, warehouse_root(spark, source_dir, "typed-inserts"))
+    if not wh.exists("fact_rejects"):
+        inc.insert_conformed(wh, src["stock_history"], src["company_profile"], FIRST_RUN_TS)
+    columns = ["symbol", "date_key", "company_id", "range", "rejected_for", "load_time"]
+    fitting = wh.read("fact").withColumn("rejected_for", F.array().cast("array<string>"))
+    return fitting.select(*columns).unionByName(wh.read("fact_rejects").select(*columns))
 
 
 # ----------------------------------------------------------------- run bookkeeping without a replay
@@ -209,7 +269,7 @@ def lookback_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
     # One row per bar key, read by the marks and both counts: written once so
     # the raw rows are scanned once.
     wh = Warehouse(spark, warehouse_root(spark, source_dir, "arrivals"))
-    firsts = wh.materialize(firsts, wh.staging_path("first-sightings", "report"))
+    firsts = wh.materialize(firsts, "first-sightings")
     per_run_max = firsts.groupBy("first_idx").agg(F.max("date_key").alias("mx"))
     marks = (
         _runs_frame(spark, runs)
@@ -266,7 +326,7 @@ def bars_arrived_per_run(spark: SparkSession, source_dir: str) -> DataFrame:
         .withColumn("date_key", dates.date_key(F.col("date")))
     )
     wh = Warehouse(spark, warehouse_root(spark, source_dir, "arrivals"))
-    arrivals = wh.materialize(arrivals, wh.staging_path("arrivals", "report"))
+    arrivals = wh.materialize(arrivals, "arrivals")
     keyed = F.col("symbol").isNotNull() & F.col("date").isNotNull()
     per_run = arrivals.groupBy("run_idx").agg(
         F.sum("rows").alias("arrived"),

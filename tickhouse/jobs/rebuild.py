@@ -7,33 +7,56 @@ so every mart is written before anything downstream reads it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickhouse.functions import dates, keys, metrics
-from tickhouse.jobs.common import sources, warehouse_root
+from tickhouse.jobs.common import lasting_root, sources, warehouse_root
 from tickhouse.operators.staging import dedupe_bars
 from tickhouse.plans import rebuild
-from tickhouse.sources.readers import staging_view
+from tickhouse.schemas import BAR_MEASURES, COMPANY_PROFILE, SYMBOLS
+from tickhouse.sources.readers import source_path, source_view, staging_view
 from tickhouse.sources.tables import Warehouse
 
 REBUILD_SOURCES = ("stock_history", "symbols", "company_profile", "profile_extracts")
 
+#: Run time of a rebuild without any profile extract.
+NO_RUNS = dt.datetime(1970, 1, 1)
 
-def rebuilt_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
-    """Run (or reuse) the rebuild for ``source_dir``; its run time is the latest extract run."""
+
+def _marts(spark: SparkSession, source_dir: str) -> tuple[Warehouse, dict[str, DataFrame], dt.datetime]:
+    """The working folder of the marts with the lasting profile history in it, their sources, and the run time: the latest extract run."""
     src = sources(spark, source_dir, *REBUILD_SOURCES)
     wh = Warehouse(spark, warehouse_root(spark, source_dir, "rebuild"))
-    run_ts = src["profile_extracts"].agg(F.max("extracted_at")).first()[0]
+    if not wh.exists("snapshot"):
+        wh.adopt("snapshot", company_history(spark, source_dir))
+    return wh, src, src["profile_extracts"].agg(F.max("extracted_at")).first()[0] or NO_RUNS
+
+
+def rebuilt_marts(spark: SparkSession, source_dir: str) -> Warehouse:
+    """Replace (or reuse) the four marts of ``source_dir``."""
+    wh, src, run_ts = _marts(spark, source_dir)
+    rebuild.replace_marts(spark, src, wh, run_ts)
+    return wh
+
+
+def rebuilt_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
+    """Run (or reuse) the whole rebuild for ``source_dir``, quality report included."""
+    wh, src, run_ts = _marts(spark, source_dir)
     rebuild.run_rebuild(spark, src, wh, run_ts)
     return wh
 
 
 def company_history(spark: SparkSession, source_dir: str) -> Warehouse:
-    """The rebuild's profile snapshot and company dimension; nothing but the profile extracts is read."""
+    """The rebuild's profile snapshot and company dimension; nothing but the profile extracts is read.
+
+    They lie in a folder of their own that goes on when new extract files land.
+    """
     extracts = sources(spark, source_dir, "profile_extracts")["profile_extracts"]
-    wh = Warehouse(spark, warehouse_root(spark, source_dir, "rebuild"))
-    rebuild.load_company_history(wh, extracts, extracts.agg(F.max("extracted_at")).first()[0])
+    wh = Warehouse(spark, lasting_root(spark, source_dir, "company-history", ("profile_extracts",)))
+    rebuild.load_company_history(wh, extracts)
     return wh
 
 
@@ -53,11 +76,15 @@ def stage_bars_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stage_sources(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Expose the symbol list, the profiles and the staged bars as views by name; one row per view with its size."""
-    src = sources(spark, source_dir, "symbols", "company_profile")
-    staging_view(src["symbols"], "stg_symbols")
-    staging_view(src["company_profile"], "stg_company_profile")
-    stage_bars_dedupe(spark, source_dir)
+    """Expose the symbol list, the profiles and the staged bars as views by name; one row per view with its size.
+
+    The views read their sources anew each time, files that landed later included.
+    """
+    sources(spark, source_dir, "symbols", "company_profile", "stock_history")  # a missing or mistyped column fails here
+    source_view(spark, source_path(source_dir, "symbols"), "stg_symbols", ", ".join(SYMBOLS.names))
+    source_view(spark, source_path(source_dir, "company_profile"), "stg_company_profile", ", ".join(f"`{c}`" for c in COMPANY_PROFILE.names))
+    highest = ", ".join(f"max({c}) AS {c}" for c in BAR_MEASURES)
+    source_view(spark, source_path(source_dir, "stock_history"), "stg_stock_history", f"symbol, date, {highest}", "GROUP BY symbol, date")
     sizes = [
         spark.table(view).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(view).alias("view_name"), "row_count")
         for view in ("stg_symbols", "stg_company_profile", "stg_stock_history")
@@ -104,8 +131,10 @@ def snapshot_company_profiles(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def build_dim_symbol(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The rebuild's symbol dimension: the current symbol list as it is."""
-    return rebuild.build_dim_symbol(sources(spark, source_dir, "symbols")["symbols"])
+    """The rebuild's symbol dimension, replaced with the current symbol list as it is."""
+    wh = Warehouse(spark, warehouse_root(spark, source_dir, "rebuild"))
+    rebuild.replace_symbols(wh, sources(spark, source_dir, "symbols")["symbols"], "symbols")
+    return wh.read("dim_symbol")
 
 
 def build_dim_company(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -120,7 +149,7 @@ def current_company_versions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_fact_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
     """The flagship: the rebuild's daily fact, as written to the warehouse."""
-    return rebuilt_warehouse(spark, source_dir).read("fact")
+    return rebuilt_marts(spark, source_dir).read("fact")
 
 
 def rebuild_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:

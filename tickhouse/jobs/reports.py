@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -146,18 +145,13 @@ def validate_string_limits(spark: SparkSession, source_dir: str) -> DataFrame:
 def quarantine_invalid_bars(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw bars failing any of the 15 bar rules, with reasons; clean and quarantined bars are written."""
     src = sources(spark, source_dir, "stock_history", "symbols")
-    # Both outputs come from one pass over the bars: kept (memory, then disk)
-    # for the two writes and released after them.
-    flagged = rule_reasons(bar_rule_flags(src["stock_history"], src["symbols"])).persist(StorageLevel.MEMORY_AND_DISK)
+    flagged = rule_reasons(bar_rule_flags(src["stock_history"], src["symbols"])).withColumn("quarantined", F.size("reasons") > 0)
     wh = Warehouse(spark, warehouse_root(spark, source_dir, "quarantine"))
-    bad = F.size("reasons") > 0
-    try:
-        for name, rows in (("clean_bars", flagged.where(~bad).drop("reasons")), ("quarantined_bars", flagged.where(bad))):
-            if not wh.exists(name):
-                wh.ensure_table(name, rows.schema)
-            wh.replace(name, rows, "split")
-    finally:
-        flagged.unpersist()
+    if not wh.exists("quarantined_bars"):
+        # One write, cut by the flag: each table takes its part.
+        folders = wh.write("bars", flagged, by="quarantined")
+        for name, part, schema in (("clean_bars", "false", src["stock_history"].schema), ("quarantined_bars", "true", flagged.drop("quarantined").schema)):
+            wh.switch(name, {part: folders[part]} if part in folders else {}, "split", schema=schema)
     return wh.read("quarantined_bars")
 
 

@@ -8,10 +8,8 @@ resumes from its checkpoint and reads only files that landed since.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickhouse.jobs.common import lasting_root, sources
-from tickhouse.operators.quality import BAR_RULES
 from tickhouse.sources.readers import source_path
 from tickhouse.sources.tables import Warehouse
 from tickhouse.streaming import bars, extracts
@@ -38,11 +36,9 @@ def stream_fact_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_quality_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running failure counts of the 15 bar rules, in rule order."""
     root = lasting_root(spark, source_dir, "stream_rules", ("stock_history",))
-    symbols = sources(spark, source_dir, "symbols")["symbols"]
-    query = bars.start_rule_count_stream(spark, source_path(source_dir, "stock_history"), symbols, root, f"{root}/_checkpoint")
-    query.awaitTermination()
-    order = F.array_position(F.array(*[F.lit(n) for n, _, _ in BAR_RULES]), F.col("rule"))
-    return Warehouse(spark, root).read("rule_counts").orderBy(order)
+    symbols = sources(spark, source_dir, "symbols", "stock_history")["symbols"]
+    bars.start_rule_count_stream(spark, source_path(source_dir, "stock_history"), root, f"{root}/_checkpoint").awaitTermination()
+    return bars.rule_counts(Warehouse(spark, root), symbols)
 
 
 def stream_profile_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:

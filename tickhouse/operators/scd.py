@@ -18,6 +18,9 @@ from tickhouse.operators.joins import any_changed
 from tickhouse.operators.staging import unambiguous_rows
 from tickhouse.schemas import TEXT_LIMITS, TRACKED_PROFILE_COLUMNS
 
+#: Column in which loads note what they did to a row: ``insert``, ``update`` or NULL. Dimensions without it go unnoted.
+CHANGE = "_change"
+
 # ----------------------------------------------------------------- helpers
 
 
@@ -146,7 +149,7 @@ def close_changed_versions(
     )
     to_close = cur.join(src, differs, "left_semi")
     keep = cur.join(src, differs, "left_anti")
-    closed = to_close.withColumn("is_current", F.lit(False)).withColumn("end_date", run_ts)
+    closed = to_close.withColumns({"is_current": F.lit(False), "end_date": run_ts, CHANGE: F.lit("update")}).select(*dim.columns)
     return history.unionByName(closed).unionByName(keep)
 
 
@@ -171,6 +174,7 @@ def open_new_versions(
         F.lit(True).alias("is_current"),
         run_ts.alias("effective_date"),
         F.lit(None).cast("timestamp_ntz").alias("end_date"),
+        F.lit("insert").alias(CHANGE),
     )
     return dim.unionByName(inserts.select(*dim.columns)), rejects
 
@@ -197,7 +201,7 @@ def upsert_symbols(dim: DataFrame, source: DataFrame, limits=TEXT_LIMITS) -> tup
         F.count(F.lit(1)).alias("_n"), F.first("name").alias("_name"), F.first("exchange").alias("_exchange")
     )
     known = dim.select("symbol").where(F.col("symbol").isNotNull()).distinct()
-    inserts = src.join(known, "symbol", "left_anti")
+    inserts = src.join(known, "symbol", "left_anti").withColumn(CHANGE, F.lit("insert")).select(*dim.columns)
     if not per_symbol.where(F.col("_n") > 1).join(known, "symbol", "left_semi").isEmpty():
         return dim, rejects
     single = per_symbol.where(F.col("_n") == 1).select("symbol", "_name", "_exchange")
@@ -208,8 +212,10 @@ def _overwrite(dim: DataFrame, single: DataFrame) -> DataFrame:
     matched = single.withColumn("_hit", F.lit(True))
     joined = dim.join(matched, "symbol", "left")
     hit = F.coalesce(F.col("_hit"), F.lit(False))
+    differs = any_changed([F.col("name"), F.col("exchange")], [F.col("_name"), F.col("_exchange")])
     return joined.select(
         "symbol",
         F.when(hit, F.col("_name")).otherwise(F.col("name")).alias("name"),
         F.when(hit, F.col("_exchange")).otherwise(F.col("exchange")).alias("exchange"),
-    )
+        F.when(hit & differs, F.lit("update")).alias(CHANGE),
+    ).select(*dim.columns)

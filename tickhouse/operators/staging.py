@@ -28,20 +28,6 @@ def dedupe_bars(history: DataFrame, aggregates: Mapping[str, str] | None = None)
     )
 
 
-def drop_null_keys(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows whose key columns are all non-NULL."""
-    cond = None
-    for k in keys:
-        c = F.col(k).isNotNull()
-        cond = c if cond is None else cond & c
-    return df.where(cond)
-
-
-def project(df: DataFrame, mapping: Mapping[str, str | Column]) -> DataFrame:
-    """Select columns by output name: a source column name or an expression."""
-    return df.select(*[(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in mapping.items()])
-
-
 def flag_conflicts(rows: DataFrame, keys: list[str], flag: str = "conflict") -> DataFrame:
     """Distinct rows, flagged when their key has more than one distinct row.
 
@@ -67,6 +53,12 @@ def unambiguous_rows(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataF
     return single, conflicting
 
 
+def broken_limits(limits: Mapping[str, int]) -> Column:
+    """Names of the text columns longer than their limit, in the order of ``limits``; NULLs fit."""
+    over = [F.when(F.char_length(F.col(c)) > limit, F.lit(c)) for c, limit in limits.items()]
+    return F.filter(F.array(*over), lambda name: name.isNotNull())
+
+
 def conform(
     df: DataFrame,
     schema,

@@ -6,14 +6,13 @@ columns, close and open company versions, upsert symbols, append observed
 dates above the calendar's mark, then merge a trailing slice of recomputed
 close metrics into the fact.
 
-The fact lives in ``month=YYYYMM`` folders. A run reads only the months at or
-after its write bound (partition pruning), and swaps in only the months that
-hold an inserted or updated row; every other month keeps its files.
-
-Restarts: every step records ``prepared`` and ``committed`` in the run log
-(``tickhouse.sources.tables``). The fact step also records the high-water mark
-it started from, so a stopped run started again with the same run time reads
-the same slice and ends in the state an uninterrupted run would have.
+The fact is cut into months. A run reads only the months at or after its write
+bound, writes the merged rows of those months once, and lets the months that hold an
+inserted or updated row refer to them; every other month keeps its files.
+
+Restarts: each target records the runs applied to it in the same small file that
+makes their rows visible (``tickhouse.sources.tables``). A stopped run started again
+with the same run time skips the targets it has changed and finds the others as they were.
 """
 
 from __future__ import annotations
@@ -23,16 +22,16 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 from pyspark.sql.window import Window
 
 from tickhouse.functions import dates, metrics
-from tickhouse.operators.joins import any_changed
 from tickhouse.operators.quality import labelled_counts
-from tickhouse.operators.scd import close_changed_versions, open_new_versions, too_long, upsert_symbols
-from tickhouse.operators.staging import dedupe_bars
+from tickhouse.operators.scd import CHANGE, close_changed_versions, open_new_versions, too_long, upsert_symbols
+from tickhouse.operators.staging import broken_limits, conform, dedupe_bars
 from tickhouse.schemas import (
     AUDIT_TABLE_NAMES,
+    BAR_MEASURES,
     DIM_COMPANY,
     DIM_DATE,
     DIM_SYMBOL,
@@ -47,12 +46,8 @@ __all__ = ["RunInterrupted", "run_key"]
 READ_LOOKBACK = 178
 WRITE_LOOKBACK = 89
 
-FACT_STORED = StructType(FACT_INCREMENTAL.fields + [StructField("month", IntegerType(), True)])
-
-#: A run's merge result: fact columns, the row's action, and its month.
-MERGED_SCHEMA = StructType(
-    FACT_INCREMENTAL.fields + [StructField("_action", StringType(), True), StructField("month", IntegerType(), True)]
-)
+#: The stored fact also keeps each row's month and the run that inserted it.
+FACT_STORED = StructType(FACT_INCREMENTAL.fields + [StructField("month", IntegerType(), True), StructField("inserted_at", TimestampNTZType(), True)])
 
 COMPANY_TRACKED = {
     "company_name": "companyname",
@@ -72,6 +67,8 @@ COMPANY_INSERTED = {
     "sector": "sector",
 }
 
+AUDITS = StructType([StructField("check_name", StringType()), StructField("count", LongType())])
+
 VALUATION_COLUMNS = ["beta", "mktcap", "lastdiv", "range", "dcf", "dcfdiff"]
 
 
@@ -124,7 +121,7 @@ def observed_dates(bars: DataFrame, above_key: int = 0) -> DataFrame:
 def load_dim_date(dim: DataFrame, bars: DataFrame) -> DataFrame:
     """Append observed dates above the dimension's highest key, all as trading days."""
     mark = dim.agg(F.coalesce(F.max("date_key"), F.lit(0))).first()[0]
-    return dim.unionByName(observed_dates(bars, mark))
+    return dim.unionByName(observed_dates(bars, mark).withColumn(CHANGE, F.lit("insert")).select(*dim.columns))
 
 
 # ----------------------------------------------------------------- fact
@@ -176,14 +173,15 @@ def warmed_up_bars(bars: DataFrame, write_from: dt.date, rows: int) -> DataFrame
     return recent.unionByName(warm)
 
 
-def run_valuations(profiles: DataFrame) -> DataFrame:
-    """Distinct valuation rows per profiled symbol; ``company_id`` is the profile's symbol."""
-    return (
-        profiles.where(F.col("symbol").isNotNull())
-        .select("symbol", *VALUATION_COLUMNS)
-        .distinct()
-        .withColumn("company_id", F.col("symbol"))
-    )
+def run_valuations(profiles: DataFrame, whole_rows: bool = False) -> DataFrame:
+    """Distinct valuation rows per profiled symbol; ``company_id`` is the profile's symbol.
+
+    With ``whole_rows``, profiles that differ in any column count as different, and each gives a row.
+    """
+    columns = ["symbol", *VALUATION_COLUMNS]
+    listed = profiles.where(F.col("symbol").isNotNull())
+    found = listed.distinct().select(*columns) if whole_rows else listed.select(*columns).distinct()
+    return found.withColumn("company_id", F.col("symbol"))
 
 
 def fact_slice(
@@ -202,7 +200,7 @@ def fact_slice(
     and only rows with ``date_key >= max(mark - write_lookback, 0)`` are kept,
     after the windows. Profile valuations join on symbol (NULL when absent).
     ``conflicts="fail"`` raises when a symbol has differing valuations;
-    ``"insert_all"`` keeps one row per valuation (for loads into an empty fact).
+    ``"insert_all"`` keeps one row per distinct profile row (for loads into an empty fact).
     ``shape`` is ``profile_shape(profiles)`` when the caller already has it.
 
     ``lookback="key"`` subtracts the lookbacks from the ``yyyymmdd`` number
@@ -214,8 +212,9 @@ def fact_slice(
     """
     read_from = dates.lookback_bound(mark, read_lookback)
     write_from = dates.lookback_bound(mark, write_lookback)
-    valuations = run_valuations(profiles)
-    shape = profile_shape(profiles) if shape is None else shape
+    valuations = run_valuations(profiles, whole_rows=conflicts == "insert_all")
+    if conflicts == "fail" and shape is None:
+        shape = profile_shape(profiles)
     if conflicts == "fail" and shape["clash"]:
         raise ProfileConflictError("differing profile rows for " + ", ".join(repr(c) for c in shape["clash"]))
     if lookback == "rows" and mark > 0:
@@ -239,66 +238,57 @@ def assign_ids(rows: DataFrame, start: int) -> DataFrame:
     return rows.withColumn("_new_id", (F.lit(start) + F.lit(1) + F.monotonically_increasing_id()).cast("bigint"))
 
 
-def merge_fact(target: DataFrame, slice_: DataFrame, run_ts: dt.datetime, base_id: int) -> DataFrame:
+def merge_fact(target: DataFrame, slice_: DataFrame, run_ts: dt.datetime, base_id: int, columns: list[str] = FACT_MERGED_COLUMNS) -> DataFrame:
     """Full outer join of target and slice on (symbol, date_key), with an ``_action`` per row.
 
     insert: slice row with no target row; it gets an id above ``base_id``
-    (see ``assign_ids``), so ids never collide and grow from run to run. update: some merged column differs (NULL-safely); the
-    row takes the slice values and the run time, keeping its id. unchanged
-    and untouched rows keep everything.
+    (see ``assign_ids``), so ids never collide and grow from run to run. update: one of ``columns`` differs (NULL-safely); the
+    row takes these from the slice, and the run time, keeping its id. unchanged
+    and untouched rows keep everything. ``month`` and the inserting run's time come with each row.
     """
-    s = assign_ids(slice_, base_id).alias("s")
-    t = target.alias("t")
-    on = (F.col("s.symbol") == F.col("t.symbol")) & (F.col("s.date_key") == F.col("t.date_key"))
-    j = s.join(t, on, "full_outer")
-    in_s = F.col("s.symbol").isNotNull()
-    in_t = F.col("t.fact_id").isNotNull() | F.col("t.symbol").isNotNull()
-    changed = any_changed([F.col(f"t.{c}") for c in FACT_MERGED_COLUMNS], [F.col(f"s.{c}") for c in FACT_MERGED_COLUMNS])
-    action = (
-        F.when(in_s & ~in_t, F.lit("insert"))
-        .when(in_s & changed, F.lit("update"))
-        .when(in_s, F.lit("unchanged"))
-        .otherwise(F.lit("untouched"))
-    )
-    j = j.withColumn("_action", action)
-    write = F.col("_action").isin("insert", "update")
-    out = []
-    for field in FACT_INCREMENTAL.fields:
-        c = field.name
-        if c == "fact_id":
-            expr = F.when(F.col("_action") == "insert", F.col("s._new_id")).otherwise(F.col("t.fact_id"))
-        elif c in ("symbol", "date_key"):
-            expr = F.coalesce(F.col(f"s.{c}"), F.col(f"t.{c}"))
-        elif c == "load_time":
-            expr = F.when(write, F.lit(run_ts).cast("timestamp_ntz")).otherwise(F.col("t.load_time"))
-        else:
-            expr = F.when(write, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}"))
-        out.append(expr.cast(field.dataType).alias(c))
-    return j.select(*out, F.col("_action"))
-
-
-def _latest_payload(warehouse: Warehouse, step: str, before: str | None = None) -> dict | None:
-    for key in reversed(warehouse.runs_logged()):
-        if before is not None and key >= before:
-            continue
-        payload = warehouse.payload(key, step)
-        if payload is not None:
-            return payload
-    return None
+    differs = " OR ".join(f"NOT (s.{c} <=> t.{c})" for c in columns)
+    action = f"""CASE WHEN s.symbol IS NULL THEN 'untouched' WHEN t.symbol IS NULL THEN 'insert' WHEN {differs} THEN 'update' ELSE 'unchanged' END"""
+    same = F.expr("s.symbol = t.symbol AND s.date_key = t.date_key")
+    joined = assign_ids(slice_, base_id).alias("s").join(target.alias("t"), same, "full_outer").withColumn("_action", F.expr(action))
+    run_time = f"TIMESTAMP_NTZ '{run_ts}'"
+    values = {
+        "fact_id": "if(_action = 'insert', s._new_id, t.fact_id)",
+        "symbol": "coalesce(s.symbol, t.symbol)",
+        "date_key": "coalesce(s.date_key, t.date_key)",
+        "load_time": f"if(_action IN ('insert', 'update'), {run_time}, t.load_time)",
+        **{c: f"if(_action IN ('insert', 'update'), s.{c}, t.{c})" for c in columns},
+    }
+    out = [f"CAST({values.get(f.name, f"if(_action = 'insert', s.{f.name}, t.{f.name})")} AS {f.dataType.simpleString()}) AS {f.name}" for f in FACT_INCREMENTAL]
+    month = f"CAST({values['date_key']} DIV 100 AS int) AS month"
+    return joined.selectExpr(*out, month, f"if(_action = 'insert', {run_time}, t.inserted_at) AS inserted_at", "_action")
 
 
-def fact_state(warehouse: Warehouse, before_key: str | None = None) -> tuple[int, int]:
-    """(mark, largest fact_id) after the last committed fact step before ``before_key``.
+#: Text limits of the fact's own columns.
+FACT_LIMITS = {"symbol": 16, "company_id": 64, "range": 64}
 
-    Read from the run log; a fact without a log is scanned once.
+
+def insert_conformed(warehouse: Warehouse, bars: DataFrame, profiles: DataFrame, run_ts: dt.datetime) -> None:
+    """Store every bar's fact row once per distinct valuation of its symbol: in ``fact`` if it fits the declared columns, else in ``fact_rejects``.
+
+    A row with over-long text is set aside whole, with the names of the columns over their limit. Fitting rows get the run time as load time.
+    All rows are written once; each table takes its part.
     """
-    payload = _latest_payload(warehouse, "fact-state", before_key)
-    if payload is not None:
-        return int(payload["mark"]), int(payload["max_fact_id"])
-    row = warehouse.read("fact").agg(
-        F.coalesce(F.max("date_key"), F.lit(0)).alias("mark"), F.coalesce(F.max("fact_id"), F.lit(0)).alias("top")
-    ).first()
-    return int(row["mark"]), int(row["top"])
+    rows = close_metrics(staged_keyed_bars(bars)).join(run_valuations(profiles), "symbol", "left").withColumn("rejected_for", broken_limits(FACT_LIMITS))
+    fits = F.size("rejected_for") == 0
+    rows = rows.withColumns({"fact_id": F.lit(1) + F.monotonically_increasing_id(), "load_time": F.when(fits, F.lit(run_ts).cast("timestamp_ntz"))})
+    typed = StructType([*FACT_INCREMENTAL.fields, StructField("rejected_for", ArrayType(StringType()))])
+    folders = warehouse.write("fact_rows", conform(rows, typed, limits={}).withColumn("fits", F.size("rejected_for") == 0), by="fits")
+    for table, part, schema in (("fact", "true", FACT_INCREMENTAL), ("fact_rejects", "false", typed)):
+        warehouse.switch(table, {part: folders[part]} if part in folders else {}, run_key(run_ts), schema=schema)
+
+
+def fact_state(warehouse: Warehouse) -> tuple[int, int]:
+    """(mark, largest fact_id) of the stored fact, as its last run noted them; a fact without notes is scanned once."""
+    notes = warehouse.version("fact")["notes"]
+    if "mark" in notes:
+        return notes["mark"], notes["max_fact_id"]
+    row = warehouse.read("fact").agg(F.coalesce(F.max("date_key"), F.lit(0)), F.coalesce(F.max("fact_id"), F.lit(0))).first()
+    return row[0], row[1]
 
 
 def load_fact(
@@ -309,114 +299,143 @@ def load_fact(
     read_lookback: int = READ_LOOKBACK,
     write_lookback: int = WRITE_LOOKBACK,
     conflicts: str = "fail",
-    stop_after_partitions: int | None = None,
+    stop_before_switch: bool = False,
     shape: dict | None = None,
     lookback: str = "key",
     repeat: bool = False,
 ) -> dict:
-    """One run's fact merge; returns the run's counts (also kept in the run log).
+    """One run's fact merge; returns the run's counts (also kept with the fact).
 
-    ``repeat=True`` executes the latest finished run again; with unchanged inputs every
+    ``repeat=True`` executes the latest finished run again, from the mark it started from; with unchanged inputs every
     slice row matches unchanged, so no month is rewritten and no
     ``load_time`` moves.
 
-    ``stop_after_partitions`` stops the run after moving that many month
-    folders into place, leaving it to be started again (restart testing).
+    ``stop_before_switch`` stops the run after it wrote its rows and before they
+    take effect, leaving it to be started again (restart testing).
     """
     key = run_key(run_ts)
+    done = warehouse.version("fact", key)
+    mark, top = fact_state(warehouse)
     if repeat:
-        # Execute a finished run again: same inputs and the mark it started
-        # from, merged against the fact as it is now. Ids continue after the
-        # current largest one; the steps are logged under a repeat key.
-        original = warehouse.payload(key, "fact-start", "prepared")
-        if original is None or not warehouse.is_done(key, "fact-state"):
+        if done is None:
             raise ValueError(f"run {key} has not finished; restart it instead")
-        later = [n for n in warehouse.runs_logged() if n > key and "-repeat" not in n and warehouse.is_done(n, "fact-state")]
-        if later:
-            raise ValueError(f"run {key} is not the latest; repeating it would undo what {later[-1]} wrote")
-        repeats = [n for n in warehouse.runs_logged() if n.startswith(f"{key}-repeat")]
-        started = {"mark": original["mark"], "max_fact_id": fact_state(warehouse)[1]}
-        key = f"{key}-repeat{len(repeats) + 1:03d}"
-        warehouse.mark(key, "fact-start", "prepared", started)
-    elif warehouse.is_done(key, "fact-state"):
-        return warehouse.payload(key, "fact-state")
-    started = warehouse.payload(key, "fact-start", "prepared")
-    if started is None:
-        mark, top = fact_state(warehouse, key)
-        started = {"mark": mark, "max_fact_id": top}
-        warehouse.mark(key, "fact-start", "prepared", started)
-    mark, top = int(started["mark"]), int(started["max_fact_id"])
-    write_from = dates.lookback_bound(mark, write_lookback)
-
-    lower = dates.first_date_with_key_at_least(write_from)
+        runs = [r for r in warehouse.runs_of("fact") if r[:1].isdigit()]
+        if not runs[-1].startswith(key):
+            raise ValueError(f"run {key} is not the latest; repeating it would undo what {runs[-1]} wrote")
+        mark, key = done["notes"]["started_from"], f"{key}-repeat{len(runs):03d}"
+    elif done is not None:
+        return done["notes"]
+
+    lower = dates.first_date_with_key_at_least(dates.lookback_bound(mark, write_lookback))
     if lookback == "rows" and mark > 0:
         lower = write_bound_date(mark, write_lookback)
     lowest_month = 0 if lower is None else lower.year * 100 + lower.month
-    target = warehouse.read_partitions("fact", "month", lowest_month).select(*FACT_INCREMENTAL.names)
-    step_done = warehouse.is_done(key, "partitions-fact", "prepared")
-    counts = warehouse.payload(key, "fact-counts", "prepared")
-    if not step_done:
-        slice_ = fact_slice(bars, profiles, mark, read_lookback, write_lookback, conflicts, shape, lookback)
-        merged = merge_fact(target, slice_, run_ts, top).withColumn("month", (F.col("date_key") / 100).cast("int"))
-        # Written once to the shared working folder and read back: the merge
-        # result feeds the counts, the id log and the month rewrite without
-        # being computed again, its ids are fixed, and the lineage of the run
-        # ends here.
-        merged_path = warehouse.staging_path("fact-merge", key)
-        merged = warehouse.materialize(merged, merged_path, partition_by="month")
-        # One small aggregate: rows per (action, month) with the largest key and id.
-        per = merged.groupBy("_action", "month").agg(
-            F.count(F.lit(1)).alias("n"), F.max("date_key").alias("mx"), F.max("fact_id").alias("top")
-        ).collect()
-        stats: dict[str, int] = {}
-        for r in per:
-            stats[r["_action"]] = stats.get(r["_action"], 0) + r["n"]
-        months = sorted({r["month"] for r in per if r["_action"] in ("insert", "update")})
-        counts = {
-            "inserted": stats.get("insert", 0),
-            "updated": stats.get("update", 0),
-            "unchanged": stats.get("unchanged", 0),
-            "untouched": stats.get("untouched", 0),
-            "mark": max([mark] + [int(r["mx"]) for r in per if r["mx"] is not None]),
-            "max_fact_id": max([top] + [int(r["top"]) for r in per if r["top"] is not None]),
-        }
-        counts["merged"] = merged_path
-        rewrite = merged.where(F.col("month").isin(months) if months else F.lit(False)).drop("_action")
-        warehouse.mark(key, "fact-counts", "prepared", counts)
-        # The id log and the month swap are independent; submit both, then wait.
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            log = pool.submit(_log_inserts, warehouse, merged, run_ts, key)
-            _swap_months(warehouse, rewrite, key, stop_after_partitions)
-            log.result()
-    else:
-        merged = warehouse.spark.read.schema(MERGED_SCHEMA).parquet(counts["merged"])
-        _log_inserts(warehouse, merged, run_ts, key)
-        _swap_months(warehouse, None, key, stop_after_partitions)
-    warehouse.mark(key, "fact-state", payload=counts)
-    return counts
+    target = warehouse.read("fact", lambda month: int(month) >= lowest_month)
+    slice_ = fact_slice(bars, profiles, mark, read_lookback, write_lookback, conflicts, shape, lookback)
+    return merge_months(warehouse, merge_fact(target, slice_, run_ts, top), key, {"started_from": mark, "mark": mark, "max_fact_id": top}, stop_before_switch)
 
 
-def _log_inserts(warehouse: Warehouse, merged: DataFrame, run_ts: dt.datetime, key: str) -> None:
-    """Keep (symbol, date_key, run, id) of the rows a run inserted (idempotent per run)."""
-    inserted = merged.where(F.col("_action") == "insert").select(
-        "symbol", "date_key", F.lit(run_ts).cast("timestamp_ntz").alias("run_ts"), "fact_id"
-    )
-    warehouse.append("fact_inserts", inserted, key)
+def merge_months(warehouse: Warehouse, merged: DataFrame, key: str, notes: dict, stop_before_switch: bool = False) -> dict:
+    """Write merged rows once and switch the months that hold an inserted or updated one; returns ``notes`` with the run's counts.
+
+    The rows are written before anything reads them, so their ids are fixed and the lineage of the run ends here.
+    """
+    folders = warehouse.write("fact", merged, by="month")
+    written = warehouse.read_folders(list(folders.values()), merged.schema)
+    # One small aggregate: rows per (action, month) with the largest key and id.
+    per = written.groupBy("_action", "month").agg(F.count(F.lit(1)).alias("n"), F.max("date_key").alias("mark"), F.max("fact_id").alias("top")).collect()
+    count = {action: sum(r["n"] for r in per if r["_action"] == action) for action in ("insert", "update", "unchanged", "untouched")}
+    notes = {
+        **notes,
+        "inserted": count["insert"],
+        "updated": count["update"],
+        "unchanged": count["unchanged"],
+        "untouched": count["untouched"],
+        "mark": max([notes["mark"], *(r["mark"] for r in per)]),
+        "max_fact_id": max([notes["max_fact_id"], *(r["top"] for r in per)]),
+    }
+    if stop_before_switch:
+        raise RunInterrupted(f"run {key} stopped before its rows took effect")
+    touched = {str(r["month"]) for r in per if r["_action"] in ("insert", "update")}
+    warehouse.switch("fact", {month: folders[month] for month in touched}, key, keep_others=True, notes=notes)
+    return notes
+
 
+#: What a bar alone decides in its fact row: measures and close metrics.
+BAR_FACT_COLUMNS = [*BAR_MEASURES, "daily_change", "daily_change_pct", *[f"moving_avg_{n}_day" for n in metrics.MOVING_AVERAGE_ROWS]]
 
-def _swap_months(warehouse: Warehouse, rewrite: DataFrame | None, key: str, stop_after: int | None) -> None:
-    warehouse.replace_partitions("fact", rewrite, key, stop_after=stop_after)
+
+def repair_fact(warehouse: Warehouse, bars: DataFrame, profiles: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Give every bar its fact row with full-frame metrics, and every bar date its calendar row; returns the rows that changed.
+
+    Bars that arrived below the write bound of their run are inserted. Rows whose prices were corrected later, or whose averages a
+    run computed on a truncated slice, are updated in their measures and metrics only. A repair
+    stores the differences first and then rewrites just the months that have any, so repairing twice changes nothing.
+    """
+    key = f"{run_key(run_ts)}-repair{len(warehouse.runs_of('fact')):03d}"
+    staged = close_metrics(staged_keyed_bars(bars))
+    single = run_valuations(profiles).withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("symbol"))).where("_n = 1").drop("_n")
+    mark, top = fact_state(warehouse)
+    merged = merge_fact(warehouse.read("fact"), staged.join(single, "symbol", "left"), run_ts, top, BAR_FACT_COLUMNS)
+    changes = warehouse.materialize(merged.where(F.col("_action").isin("insert", "update")), "fact-repair")
+    months = {str(r["month"]): r for r in changes.groupBy("month").agg(F.max("date_key").alias("mark"), F.max("fact_id").alias("top")).collect()}
+    if months:
+        kept = warehouse.read("fact", months.__contains__).join(changes, ["symbol", "date_key"], "left_anti")
+        notes = {"mark": max(mark, *(r["mark"] for r in months.values())), "max_fact_id": max(top, *(r["top"] for r in months.values()))}
+        warehouse.replace_partitions("fact", kept.unionByName(changes.drop("_action")), key, notes=notes)
+    calendar = warehouse.read("dim_date")
+    missing = observed_dates(bars.where(F.col("symbol").isNotNull())).join(calendar, "date_key", "left_anti")
+    if not missing.isEmpty():
+        warehouse.replace("dim_date", calendar.unionByName(missing), key)
+    return changes
 
 
 def read_fact(warehouse: Warehouse, with_month: bool = False) -> DataFrame:
-    """The stored fact, consistent even during a run's month swap; ``month`` only on request."""
-    df = warehouse.read("fact")
+    """The stored fact; ``month`` only on request."""
+    df = warehouse.read("fact").drop("inserted_at")
     return df if with_month else df.drop("month")
 
 
 # ----------------------------------------------------------------- one run and the replay
 
 
+def update_company(warehouse: Warehouse, run_ts: dt.datetime, profiles: DataFrame) -> None:
+    """A run's load of the company dimension; over-long rows go to ``dim_company_rejects``."""
+    key = run_key(run_ts)
+    warehouse.ensure_table("dim_company", DIM_COMPANY)
+    if warehouse.has_run("dim_company", key):
+        return
+    dim, rejects = load_dim_company(_unchanged(warehouse.read("dim_company")), profiles, run_ts)
+    if _has_over_long(profiles, COMPANY_INSERTED):
+        warehouse.append("dim_company_rejects", rejects, key)
+    warehouse.replace("dim_company", dim, key)
+
+
+def update_symbols(warehouse: Warehouse, run_ts: dt.datetime, symbols: DataFrame) -> None:
+    """A run's load of the symbol dimension; over-long rows go to ``dim_symbol_rejects``."""
+    key = run_key(run_ts)
+    warehouse.ensure_table("dim_symbol", DIM_SYMBOL)
+    if warehouse.has_run("dim_symbol", key):
+        return
+    dim, rejects = load_dim_symbol(_unchanged(warehouse.read("dim_symbol")), symbols)
+    if _has_over_long(symbols, {"name": "name", "exchange": "exchange"}):
+        warehouse.append("dim_symbol_rejects", rejects, key)
+    warehouse.replace("dim_symbol", dim, key)
+
+
+def update_calendar(warehouse: Warehouse, run_ts: dt.datetime, bars_seen: DataFrame) -> None:
+    """A run's load of the observed-date calendar."""
+    key = run_key(run_ts)
+    warehouse.ensure_table("dim_date", DIM_DATE)
+    if not warehouse.has_run("dim_date", key):
+        warehouse.replace("dim_date", load_dim_date(_unchanged(warehouse.read("dim_date")), bars_seen), key)
+
+
+def _unchanged(dim: DataFrame) -> DataFrame:
+    """A dimension before a run: the loads note in the added column what they do to a row, and it is stored with the row."""
+    return dim.withColumn(CHANGE, F.lit(None).cast("string"))
+
+
 def run_dimensions(
     warehouse: Warehouse, run_ts: dt.datetime, bars_seen: DataFrame, profiles: DataFrame, symbols: DataFrame
 ) -> dict:
@@ -426,34 +445,16 @@ def run_dimensions(
     independent (small, latency-bound jobs), so they are submitted side by
     side together with the profile check.
     """
-    key = run_key(run_ts)
     ensure_targets(warehouse)
     sync_fact_columns(warehouse)
-
-    def company() -> None:
-        if warehouse.is_done(key, "replace-dim_company"):
-            return
-        dim, rejects = load_dim_company(warehouse.read("dim_company"), profiles, run_ts)
-        if _has_over_long(profiles, COMPANY_INSERTED):
-            warehouse.append("dim_company_rejects", rejects, key)
-        warehouse.replace("dim_company", dim, key)
-
-    def symbol() -> None:
-        if warehouse.is_done(key, "replace-dim_symbol"):
-            return
-        dim, rejects = load_dim_symbol(warehouse.read("dim_symbol"), symbols)
-        if _has_over_long(symbols, {"name": "name", "exchange": "exchange"}):
-            warehouse.append("dim_symbol_rejects", rejects, key)
-        warehouse.replace("dim_symbol", dim, key)
-
-    def calendar() -> None:
-        if warehouse.is_done(key, "replace-dim_date"):
-            return
-        warehouse.replace("dim_date", load_dim_date(warehouse.read("dim_date"), bars_seen), key)
-
     with ThreadPoolExecutor(max_workers=4) as pool:
         shape = pool.submit(profile_shape, profiles)
-        for done in [pool.submit(step) for step in (company, symbol, calendar)]:
+        loads = [
+            pool.submit(update_company, warehouse, run_ts, profiles),
+            pool.submit(update_symbols, warehouse, run_ts, symbols),
+            pool.submit(update_calendar, warehouse, run_ts, bars_seen),
+        ]
+        for done in loads:
             done.result()
         return shape.result()
 
@@ -465,13 +466,13 @@ def run_fact(
     profiles: DataFrame,
     shape: dict | None = None,
     conflicts: str = "fail",
-    stop_fact_after_partitions: int | None = None,
+    stop_before_switch: bool = False,
     lookback: str = "key",
 ) -> None:
     """A run's last step: the fact merge; then the run is committed."""
     load_fact(
         warehouse, bars_seen, profiles, run_ts, conflicts=conflicts,
-        stop_after_partitions=stop_fact_after_partitions, shape=shape, lookback=lookback,
+        stop_before_switch=stop_before_switch, shape=shape, lookback=lookback,
     )
     warehouse.mark(run_key(run_ts), "run")
 
@@ -483,14 +484,14 @@ def run_incremental(
     profiles: DataFrame,
     symbols: DataFrame,
     conflicts: str = "fail",
-    stop_fact_after_partitions: int | None = None,
+    stop_before_switch: bool = False,
     lookback: str = "key",
 ) -> None:
     """One incremental run: targets, columns, three dimensions, then the fact."""
     if warehouse.is_done(run_key(run_ts), "run"):
         return
     shape = run_dimensions(warehouse, run_ts, bars_seen, profiles, symbols)
-    run_fact(warehouse, run_ts, bars_seen, profiles, shape, conflicts, stop_fact_after_partitions, lookback)
+    run_fact(warehouse, run_ts, bars_seen, profiles, shape, conflicts, stop_before_switch, lookback)
 
 
 def profile_shape(profiles: DataFrame) -> dict:
@@ -537,7 +538,7 @@ def replay_runs(
     on_conflict: str = "raise",
     **kwargs,
 ) -> list[dt.datetime]:
-    """Apply the extract runs in order; runs already committed are skipped.
+    """Apply the extract runs in order; runs already committed, or recorded as failed, are skipped.
 
     Each run loads its dimensions before its fact. The next run's dimension
     loads do not depend on this run's fact, so they go ahead while the fact
@@ -564,7 +565,7 @@ def replay_runs(
     with ThreadPoolExecutor(max_workers=1) as facts:
         try:
             for ts in runs:
-                if warehouse.is_done(run_key(ts), "run"):
+                if warehouse.is_done(run_key(ts), "run") or warehouse.is_done(run_key(ts), "run", "failed"):
                     continue
                 inputs = run_inputs(src, ts)
                 shape = run_dimensions(warehouse, ts, inputs["bars_seen"], inputs["profiles"], inputs["symbols"])
@@ -581,12 +582,62 @@ def replay_runs(
     return runs
 
 
+# ----------------------------------------------------------------- log of changes
+
+TARGETS = ("dim_company", "dim_symbol", "dim_date", "fact")
+
+
+def change_log(warehouse: Warehouse, runs: list[dt.datetime]) -> DataFrame:
+    """Per run and target: rows before and after, inserted rows, and earlier rows with a changed value.
+
+    The fact notes its counts. Dimension rows are stored with what their run did to them, so one pass over that column
+    counts the changes of all runs. A load that failed left its target as it was.
+    """
+    counts: dict[tuple[str, str], tuple[int, int]] = {}
+    keys = [run_key(ts) for ts in runs]
+    passes = []
+    for table in TARGETS:
+        versions = {key: warehouse.version(table, key) for key in set(keys) & set(warehouse.runs_of(table))}
+        if table == "fact":
+            counts |= {(table, key): (v["notes"]["inserted"], v["notes"]["updated"]) for key, v in versions.items()}
+            continue
+        folders = {folder.rsplit("/", 1)[1]: key for key, v in versions.items() for folder in v["folders"].values()}
+        if folders:
+            rows = warehouse.spark.read.schema(f"{CHANGE} string").parquet(*[f"{warehouse.path(table)}/data/{name}" for name in folders])
+            folder = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
+            changes = rows.where(F.col(CHANGE).isNotNull()).groupBy(folder.alias("folder")).agg(F.count_if(F.col(CHANGE) == "insert"), F.count_if(F.col(CHANGE) == "update"))
+            passes.append((table, folders, changes))
+    for table, folders, changes in passes:
+        counts |= {(table, folders[folder]): (inserted, updated) for folder, inserted, updated in changes.collect()}
+    log, size = [], dict.fromkeys(TARGETS, 0)
+    for ts, key in zip(runs, keys):
+        for table in TARGETS:
+            inserted, updated = counts.get((table, key), (0, 0))
+            log.append((ts, AUDIT_TABLE_NAMES[table], size[table], inserted, updated, size[table] + inserted))
+            size[table] += inserted
+    return warehouse.spark.createDataFrame(log, "run_ts timestamp_ntz, table_name string, rows_before bigint, inserted bigint, updated bigint, rows_after bigint")
+
+
 # ----------------------------------------------------------------- audits
 
 
-def audit_row_counts(warehouse: Warehouse) -> DataFrame:
+def audit_runs(warehouse: Warehouse, runs: list[dt.datetime]) -> DataFrame:
+    """The audits of the targets as every fact load left them; runs audited before are not audited again."""
+    loaded = warehouse.runs_of("fact")
+
+    def audit(key: str) -> str:
+        return warehouse.write("audits", audits(warehouse, key))[""]
+
+    new = [key for key in map(run_key, runs) if key in loaded and not warehouse.has_run("audits", key)]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        for key, folder in zip(new, pool.map(audit, new)):
+            warehouse.switch("audits", {key: folder}, key, keep_others=True, schema=AUDITS)
+    return warehouse.read("audits")
+
+
+def audit_row_counts(warehouse: Warehouse, after: str | None = None) -> DataFrame:
     """``(table_name, row_count)`` for the four targets, empty ones included."""
-    frames = [(AUDIT_TABLE_NAMES[t], warehouse.read(t)) for t in ("dim_company", "dim_symbol", "dim_date", "fact")]
+    frames = [(AUDIT_TABLE_NAMES[t], warehouse.read(t, after=after)) for t in TARGETS]
     return labelled_counts(frames, "table_name", "row_count")
 
 
@@ -611,10 +662,10 @@ def audit_fact_orphans(fact: DataFrame, dim_symbol: DataFrame, dim_date: DataFra
     )
 
 
-def audits(warehouse: Warehouse) -> DataFrame:
-    """The eight post-load audit rows: four row counts, two NULL counts, two orphan counts."""
-    fact = read_fact(warehouse)
-    counts = audit_row_counts(warehouse).select(F.col("table_name").alias("check_name"), F.col("row_count").alias("count"))
+def audits(warehouse: Warehouse, after: str | None = None) -> DataFrame:
+    """The eight post-load audit rows: four row counts, two NULL counts, two orphan counts; now, or as they were ``after`` a run."""
+    fact = warehouse.read("fact", after=after)
+    counts = audit_row_counts(warehouse, after).select(F.col("table_name").alias("check_name"), F.col("row_count").alias("count"))
     return counts.unionByName(audit_fact_nulls(fact)).unionByName(
-        audit_fact_orphans(fact, warehouse.read("dim_symbol"), warehouse.read("dim_date"))
+        audit_fact_orphans(fact, warehouse.read("dim_symbol", after=after), warehouse.read("dim_date", after=after))
     )

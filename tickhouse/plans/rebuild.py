@@ -151,41 +151,62 @@ class QualityGateError(RuntimeError):
     """An ``error`` rule failed after the marts were replaced."""
 
 
-def load_company_history(warehouse: Warehouse, extracts: DataFrame, run_ts: dt.datetime) -> None:
-    """Advance the stored profile snapshot over extract runs it has not applied yet and replace the company dimension."""
-    key = run_key(run_ts)
-    _advance_stored_snapshot(warehouse, extracts, key)
-    _replace_once(warehouse, "dim_company", lambda: build_dim_company(warehouse.read("snapshot")), key)
-
+def load_company_history(warehouse: Warehouse, extracts: DataFrame) -> None:
+    """Advance the stored profile snapshot over extract runs it has not applied yet and build the company dimension from it.
 
-def _advance_stored_snapshot(warehouse: Warehouse, extracts: DataFrame, key: str) -> None:
-    if warehouse.is_done(key, "snapshot-through"):
-        return
-    through = extracts.agg(F.max("extracted_at")).first()[0]
-    applied_through = last_snapshot_run(warehouse)
-    if not warehouse.is_done(key, "replace-snapshot"):
-        snapshot = warehouse.read("snapshot") if warehouse.exists("snapshot") else None
-        new_rows = extracts
-        if applied_through is not None:
-            new_rows = extracts.where(F.col("extracted_at") > F.lit(applied_through))
-        next_snapshot, conflicts = snapshot_profiles(new_rows, snapshot)
+    The snapshot notes the last run it has applied. Without later runs, both tables stay as they are.
+    """
+    stored = warehouse.version("snapshot")
+    applied = stored and stored["notes"].get("through")
+    new_rows = extracts.where(F.col("extracted_at") > F.lit(dt.datetime.fromisoformat(applied)).cast("timestamp_ntz")) if applied else extracts
+    through = new_rows.agg(F.max("extracted_at")).first()[0]
+    if through or not stored:
+        key = run_key(through) if through else "no-runs"
+        next_snapshot, conflicts = snapshot_profiles(new_rows, warehouse.read("snapshot") if stored else None)
         warehouse.append("snapshot_conflicts", conflicts, key)
         warehouse.ensure_table("snapshot", next_snapshot.schema)
-        warehouse.replace("snapshot", next_snapshot, key)
-    if applied_through is not None and (through is None or through < applied_through):
-        through = applied_through
-    warehouse.mark(key, "snapshot-through", payload={"through": through.isoformat() if through else None})
+        warehouse.switch("snapshot", warehouse.write("snapshot", next_snapshot), key, notes={"through": through and through.isoformat()})
+    _replace_once(warehouse, "dim_company", lambda: build_dim_company(warehouse.read("snapshot")), warehouse.runs_of("snapshot")[-1])
 
 
 def _replace_once(warehouse: Warehouse, name: str, build: Callable[[], DataFrame], key: str) -> None:
     """Make ``build()`` the content of a mart, unless this run has done so already."""
-    if warehouse.is_done(key, f"replace-{name}"):
+    if warehouse.has_run(name, key):
         return
     df = build()
     warehouse.ensure_table(name, df.schema)
     warehouse.replace(name, df, key)
 
 
+def replace_symbols(warehouse: Warehouse, symbols: DataFrame, key: str) -> None:
+    """Replace the symbol dimension with the current symbol list."""
+    _replace_once(warehouse, "dim_symbol", lambda: build_dim_symbol(symbols), key)
+
+
+def replace_marts(
+    spark: SparkSession, sources: dict[str, DataFrame], warehouse: Warehouse, run_ts: dt.datetime, holidays: list[str] | None = None
+) -> None:
+    """Replace the four marts.
+
+    The profile snapshot is the only state kept between runs; it advances over
+    extract runs it has not applied yet, and the company dimension is built
+    from it. The symbol and date dimensions are written alongside; the fact
+    then reads the dimensions written earlier in the same run.
+    """
+    key = run_key(run_ts)
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        loads = [
+            pool.submit(load_company_history, warehouse, sources["profile_extracts"]),
+            pool.submit(replace_symbols, warehouse, sources["symbols"], key),
+            pool.submit(_replace_once, warehouse, "dim_date", lambda: build_dim_date(spark, holidays=holidays), key),
+        ]
+        for done in loads:
+            done.result()
+    staged = dedupe_bars(sources["stock_history"])
+    fact = lambda: build_fact(staged, warehouse.read("dim_symbol"), warehouse.read("dim_company"), sources["company_profile"], holidays)
+    _replace_once(warehouse, "fact", fact, key)
+
+
 def run_rebuild(
     spark: SparkSession,
     sources: dict[str, DataFrame],
@@ -196,59 +217,21 @@ def run_rebuild(
 ) -> DataFrame:
     """Run the whole rebuild into ``warehouse`` and return the quality report.
 
-    The profile snapshot is the only state kept between runs; it advances over
-    extract runs it has not applied yet, and the company dimension is built
-    from it. The symbol and date dimensions are written alongside; the fact
-    then reads the dimensions written earlier in the same run. The report is
-    written next to the marts; with ``fail_on_error`` a failing error rule
-    raises after that.
+    The report is written next to the marts; with ``fail_on_error`` a failing
+    error rule raises after that.
     """
     key = run_key(run_ts)
-    marts = {
-        "dim_symbol": lambda: build_dim_symbol(sources["symbols"]),
-        "dim_date": lambda: build_dim_date(spark, holidays=holidays),
-        "fact": lambda: build_fact(
-            dedupe_bars(sources["stock_history"]),
-            warehouse.read("dim_symbol"),
-            warehouse.read("dim_company"),
-            sources["company_profile"],
-            holidays,
-        ),
-    }
-
-    def replace(name: str) -> None:
-        _replace_once(warehouse, name, marts[name], key)
-
-    # Only the company dimension waits for the snapshot; the symbol and date
-    # dimensions are written alongside. The fact then reads the symbol and
-    # company dimensions written in this run.
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        for done in [pool.submit(load_company_history, warehouse, sources["profile_extracts"], run_ts), pool.submit(replace, "dim_symbol"), pool.submit(replace, "dim_date")]:
-            done.result()
-    replace("fact")
-
+    replace_marts(spark, sources, warehouse, run_ts, holidays)
     tables = {
         "company_profile": sources["company_profile"],
         "stock_history": sources["stock_history"],
         "symbols": sources["symbols"],
         **{name: warehouse.read(name) for name in ("dim_company", "dim_symbol", "fact")},
     }
-    report = quality_report(tables)
-    if not warehouse.exists("quality_report"):
-        warehouse.ensure_table("quality_report", report.schema)
-    warehouse.replace("quality_report", report, key)
+    _replace_once(warehouse, "quality_report", lambda: quality_report(tables), key)
     report = warehouse.read("quality_report")
     failed = report.where(~F.col("passed") & (F.col("severity") == "error")).count()
     warehouse.mark(key, "quality", "failed" if failed else "passed", {"failed_rules": failed})
     if failed and fail_on_error:
         raise QualityGateError(f"{failed} error rules failed")
     return report
-
-
-def last_snapshot_run(warehouse: Warehouse) -> dt.datetime | None:
-    """The latest extract run the stored snapshot has applied, from the run log."""
-    for key in reversed(warehouse.runs_logged()):
-        payload = warehouse.payload(key, "snapshot-through")
-        if payload and payload.get("through"):
-            return dt.datetime.fromisoformat(payload["through"])
-    return None

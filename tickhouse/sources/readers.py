@@ -52,6 +52,14 @@ def read_typed_source(spark: SparkSession, source_dir: str, table: str) -> DataF
     return read_typed(spark, source_path(source_dir, table), SOURCE_SCHEMAS[table], table)
 
 
+def source_view(spark: SparkSession, path: str, name: str, columns: str = "*", rest: str = "") -> None:
+    """Expose a source folder under a temporary view name.
+
+    The view keeps its SQL text, so Spark lists the folder again whenever the view is read.
+    """
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT {columns} FROM parquet.`{path}` {rest}")
+
+
 def staging_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a source unchanged under a temporary view name."""
     df.createOrReplaceTempView(name)

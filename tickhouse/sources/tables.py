@@ -1,29 +1,35 @@
-"""Typed Parquet tables in a warehouse folder, replaced run by run.
+"""Typed Parquet tables in a warehouse folder, changed run by run.
 
 Layout of a warehouse folder::
 
-    <root>/<table>/                   current rows (Parquet; the fact has month=YYYYMM/ folders)
-    <root>/<table>/_schema/vNNNN.json declared schema, versioned by ALTER-style changes
-    <root>/_staging/<table>/<run>/    next state written by a run before it is swapped in
-    <root>/_superseded/<table>/<run>/ state a run replaced (kept, never deleted)
-    <root>/_log/<run>/<step>.<state>  run log: ``prepared`` then ``committed`` per step
+    <root>/<table>/data/<id>/               rows that one write stored; never changed afterwards
+    <root>/<table>/versions/NNNNNNNN.<run>.json   schema and folders of the table after each change
+    <root>/_log/<run>/<step>.<state>        notes of runs
 
-A run first writes its complete result to staging, records ``prepared`` and
-only then moves folders into place, so a stopped run can be started again
-with the same run time: prepared work is moved, committed steps are skipped.
-Folders are moved, never deleted.
+A run writes its rows to a new folder first. Then one small version file names the folders that hold the
+table from now on, which switches all of them at once. Nothing is moved or overwritten: a reader that
+started earlier finishes on the folders it knows, and a run that stopped before its version file left
+the table as it was. Tables can be cut into partitions, such as months; a change that names only some of them
+leaves the others' files alone. Each table has one writer at a time.
+
+Folders that no version file of interest names can be expired by age.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickhouse.sources.storage import FileSystem
 
+#: Name of the only partition of a table that isn't cut.
+WHOLE = ""
+
 
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
@@ -31,10 +37,10 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.fs = FileSystem(spark)
 
-    # ------------------------------------------------------------ paths and log
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    # ------------------------------------------------------------ notes of runs
     def _marker(self, run_key: str, step: str, state: str) -> str:
         return f"{self.root}/_log/{run_key}/{step}.{state}"
 
@@ -53,23 +59,51 @@ class Warehouse:
     def runs_logged(self) -> list[str]:
         return self.fs.list_names(f"{self.root}/_log")
 
+    # ------------------------------------------------------------ versions
+    def _version_names(self, table: str) -> list[str]:
+        return [n for n in self.fs.list_names(f"{self.path(table)}/versions") if n.endswith(".json")]
+
+    def _version(self, table: str, name: str) -> dict:
+        return json.loads(self.fs.read_text(f"{self.path(table)}/versions/{name}"))
+
+    def version(self, table: str, run_key: str | None = None) -> dict | None:
+        """``schema``, ``folders`` by partition and ``notes`` of a table, now or right after a run; None if there is no such version."""
+        names = self._version_names(table)
+        if run_key is not None:
+            names = [n for n in names if n[9:-5] == run_key]
+        return self._version(table, names[-1]) if names else None
+
+    def runs_of(self, table: str) -> list[str]:
+        """The runs that changed the table, in order."""
+        return [n[9:-5] for n in self._version_names(table)]
+
+    def has_run(self, table: str, run_key: str) -> bool:
+        return run_key in self.runs_of(table)
+
+    def switch(self, table: str, folders: dict[str, str], run_key: str, keep_others: bool = False, notes: dict | None = None, schema: StructType | None = None) -> None:
+        """Let ``folders`` hold the table's partitions from now on; with ``keep_others``, those not named stay."""
+        latest = self.version(table) or {"folders": {}, "notes": {}}
+        state = {
+            "schema": schema.jsonValue() if schema else latest["schema"],
+            "folders": {**latest["folders"], **folders} if keep_others else folders,
+            "notes": latest["notes"] if notes is None else notes,
+        }
+        number = len(self._version_names(table)) + 1
+        self.fs.write_text(f"{self.path(table)}/versions/{number:08d}.{run_key}.json", json.dumps(state))
+
     # ------------------------------------------------------------ schemas
     def schema(self, table: str) -> StructType | None:
-        versions = [n for n in self.fs.list_names(f"{self.path(table)}/_schema") if n.endswith(".json")]
-        if not versions:
-            return None
-        return StructType.fromJson(json.loads(self.fs.read_text(f"{self.path(table)}/_schema/{versions[-1]}")))
+        latest = self.version(table)
+        return latest and StructType.fromJson(latest["schema"])
 
-    def _write_schema(self, table: str, schema: StructType) -> None:
-        versions = [n for n in self.fs.list_names(f"{self.path(table)}/_schema") if n.endswith(".json")]
-        self.fs.write_text(f"{self.path(table)}/_schema/v{len(versions) + 1:04d}.json", schema.json())
+    def exists(self, table: str) -> bool:
+        return bool(self._version_names(table))
 
     def ensure_table(self, table: str, schema: StructType) -> bool:
         """Create an empty table with ``schema`` if it has none; keep an existing one as it is."""
-        if self.schema(table) is not None:
+        if self.exists(table):
             return False
-        self.fs.mkdirs(self.path(table))
-        self._write_schema(table, schema)
+        self.switch(table, {}, "create", schema=schema)
         return True
 
     def clone_schema(self, source: DataFrame, table: str) -> bool:
@@ -88,181 +122,72 @@ class Warehouse:
         current = self.schema(table)
         if current is None:
             raise ValueError(f"table {table} does not exist")
-        have = set(current.names)
-        missing = [f for f in declared.fields if f.name not in have]
+        missing = [f for f in declared.fields if f.name not in current.names]
         if missing:
-            self._write_schema(table, StructType(current.fields + missing))
+            self.switch(table, {}, "columns", keep_others=True, schema=StructType(current.fields + missing))
         return [f.name for f in missing]
 
+    def adopt(self, table: str, other: Warehouse) -> None:
+        """Start ``table`` as a copy of another warehouse's, without copying rows: both name the same folders until one changes."""
+        latest = other.version(table)
+        self.switch(table, latest["folders"], "adopt", notes=latest["notes"], schema=StructType.fromJson(latest["schema"]))
+
     # ------------------------------------------------------------ reads
-    def exists(self, table: str) -> bool:
-        return self.schema(table) is not None
+    def read(self, table: str, only: Callable[[str], bool] | None = None, after: str | None = None) -> DataFrame:
+        """The table's rows now, or as they were right ``after`` a run; of a partitioned table those in the partitions that ``only`` accepts by name."""
+        latest = self.version(table, after)
+        if latest is None:
+            raise ValueError(f"table {table} does not exist" + (f" after run {after}" if after else ""))
+        return self.read_folders([f for name, f in latest["folders"].items() if only is None or only(name)], StructType.fromJson(latest["schema"]))
 
-    def inflight_swap(self, table: str) -> tuple[str, dict] | None:
-        """(run, prepared payload) of a partition swap that was prepared but not committed.
+    def read_folders(self, folders: list[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
-        Runs are applied one after another, so only the latest run that
-        prepared a swap of ``table`` can be in flight.
-        """
-        step = f"partitions-{table}"
-        for key in reversed(self.runs_logged()):
-            if self.is_done(key, step, "prepared"):
-                return None if self.is_done(key, step) else (key, self.payload(key, step, "prepared"))
-        return None
-
-    def read(self, table: str) -> DataFrame:
-        """The table's current rows.
-
-        While a run's partition swap is in flight (prepared, not yet
-        committed: the run stopped or is moving folders), the touched
-        partitions are read from wherever their new copy is, so readers see
-        the run's complete new state and never a mix of two states.
-        """
-        schema = self.schema(table)
-        if schema is None:
-            raise ValueError(f"table {table} does not exist")
-        names = [n for n in self.fs.list_names(self.path(table)) if not n.startswith(("_", "."))]
-        if any("=" in n for n in names) or not names:
-            # Only tables swapped partition by partition can be caught mid-swap.
-            inflight = self.inflight_swap(table)
-            if inflight is not None:
-                return self._read_during_swap(table, schema, inflight[1])
-        if not names:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(table))
-
-    def _read_during_swap(self, table: str, schema: StructType, prepared: dict, column: str = "month") -> DataFrame:
-        staging = prepared["staging"]
-        touched = {f"{column}={v}" for v in prepared["partitions"]}
-        live = [n for n in self.fs.list_names(self.path(table)) if n.startswith(f"{column}=")]
-        live_paths = [f"{self.path(table)}/{n}" for n in live if n not in touched]
-        live_paths += [f"{self.path(table)}/{n}" for n in touched if not self.fs.exists(f"{staging}/{n}") and n in live]
-        staged_paths = [f"{staging}/{n}" for n in sorted(touched) if self.fs.exists(f"{staging}/{n}")]
-        frames = []
-        if live_paths:
-            frames.append(self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(*live_paths))
-        if staged_paths:
-            frames.append(self.spark.read.schema(schema).option("basePath", staging).parquet(*staged_paths))
-        if not frames:
-            return self.spark.createDataFrame([], schema)
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
-
-    def read_partitions(self, table: str, column: str, lowest: int) -> DataFrame:
-        """Rows of the ``column=value`` folders with ``value >= lowest``.
-
-        Only those folders are listed, so a run that needs the last few
-        months never lists the whole table.
+    # ------------------------------------------------------------ writes
+    def write(self, table: str, df: DataFrame, by: str | None = None) -> dict[str, str]:
+        """Store rows beside the table and return the folder of each value of ``by``; the table changes with :meth:`switch` only.
+
+        Rows are gathered by partition first, so that a partition gets as many files as its size needs.
         """
-        schema = self.schema(table)
-        if self.inflight_swap(table) is not None:
-            return self.read(table).where(f"{column} >= {int(lowest)}")
-        prefix = f"{column}="
-        wanted = [n for n in self.fs.list_names(self.path(table)) if n.startswith(prefix) and int(n[len(prefix):]) >= lowest]
-        if not wanted:
-            return self.spark.createDataFrame([], schema)
-        paths = [f"{self.path(table)}/{n}" for n in wanted]
-        return self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(*paths)
+        folder = f"{self.path(table)}/data/{uuid.uuid4().hex}"
+        if by is None:
+            df.write.parquet(folder)
+            return {WHOLE: folder}
+        # A copy of the column names the folders; the column itself stays in the files.
+        df.withColumn("_part", F.col(by)).hint("rebalance", "_part").write.partitionBy("_part").parquet(folder)
+        return {n.removeprefix("_part="): f"{folder}/{n}" for n in self.fs.list_names(folder) if n.startswith("_part=")}
 
-    # ------------------------------------------------------------ writes
     def replace(self, table: str, df: DataFrame, run_key: str) -> None:
         """Make ``df`` the table's content for this run (idempotent per run)."""
-        step = f"replace-{table}"
-        if self.is_done(run_key, step):
-            return
-        prepared = self.payload(run_key, step, "prepared")
-        if prepared is None:
-            staging = f"{self.root}/_staging/{table}/{run_key}/{uuid.uuid4().hex}"
-            df.write.mode("errorifexists").parquet(staging)
-            prepared = {"staging": staging}
-            self.mark(run_key, step, "prepared", prepared)
-        staging = prepared["staging"]
-        if self.fs.exists(staging):
-            schema_dir = f"{self.path(table)}/_schema"
-            old = f"{self.root}/_superseded/{table}/{run_key}"
-            if self.fs.exists(self.path(table)):
-                self.fs.rename(self.path(table), old)
-            self.fs.rename(staging, self.path(table))
-            if self.fs.exists(f"{old}/_schema") and not self.fs.exists(schema_dir):
-                self.fs.rename(f"{old}/_schema", schema_dir)
-        self.mark(run_key, step)
-
-    def replace_partitions(
-        self, table: str, df: DataFrame | None, run_key: str, column: str = "month", stop_after: int | None = None
-    ) -> list[int]:
-        """Swap in the partitions ``df`` holds; every other partition stays untouched.
-
-        ``df`` must carry every row of each partition it touches; it is not
-        needed when the run already prepared its partitions. ``stop_after``
-        interrupts the swap after that many partitions (to exercise restarts).
-        """
-        step = f"partitions-{table}"
-        if self.is_done(run_key, step):
-            return self.payload(run_key, step)["partitions"]
-        prepared = self.payload(run_key, step, "prepared")
-        if prepared is None:
-            staging = f"{self.root}/_staging/{table}/{run_key}/{uuid.uuid4().hex}"
-            df.write.mode("errorifexists").partitionBy(column).parquet(staging)
-            names = [n for n in self.fs.list_names(staging) if n.startswith(f"{column}=")]
-            prepared = {"staging": staging, "partitions": sorted(int(n.split("=", 1)[1]) for n in names)}
-            self.mark(run_key, step, "prepared", prepared)
-        staging = prepared["staging"]
-        for done, value in enumerate(prepared["partitions"]):
-            if stop_after is not None and done >= stop_after:
-                raise RunInterrupted(f"{table}: stopped after {done} of {len(prepared['partitions'])} partitions")
-            src = f"{staging}/{column}={value}"
-            dst = f"{self.path(table)}/{column}={value}"
-            if not self.fs.exists(src):
-                continue
-            if self.fs.exists(dst):
-                self.fs.rename(dst, f"{self.root}/_superseded/{table}/{run_key}/{column}={value}")
-            self.fs.rename(src, dst)
-        self.mark(run_key, step, payload={"partitions": prepared["partitions"]})
-        return prepared["partitions"]
-
-    def staging_path(self, name: str, run_key: str) -> str:
-        """A fresh folder under the shared staging area for a run's intermediate result."""
-        return f"{self.root}/_staging/{name}/{run_key}/{uuid.uuid4().hex}"
-
-    def materialize(self, df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-        """Write ``df`` once to ``path`` (see ``staging_path``) and read it back.
+        if not self.has_run(table, run_key):
+            self.switch(table, self.write(table, df), run_key)
+
+    def replace_partitions(self, table: str, df: DataFrame, run_key: str, by: str = "month", notes: dict | None = None) -> None:
+        """Replace the partitions ``df`` holds, of which it must carry every row (idempotent per run)."""
+        if not self.has_run(table, run_key):
+            self.switch(table, self.write(table, df, by), run_key, keep_others=True, notes=notes)
+
+    def append(self, table: str, df: DataFrame, run_key: str) -> None:
+        """Add a run's rows as the partition of that name (idempotent per run)."""
+        self.ensure_table(table, df.schema)
+        if not self.has_run(table, run_key):
+            self.switch(table, {run_key: self.write(table, df)[WHOLE]}, run_key, keep_others=True)
+
+    def materialize(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` once below the warehouse and read it back.
 
         Used where a result feeds several later steps: it is computed once,
         and the lineage of iterative runs ends here (unlike an unpersisted
         ``checkpoint()``, which computes its input twice). Reading back with
         the written schema keeps an empty result readable.
         """
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
-
-    def append(self, table: str, df: DataFrame, run_key: str) -> None:
-        """Add a run's rows under ``batch=<run>`` (idempotent per run)."""
-        step = f"append-{table}"
-        if self.is_done(run_key, step):
-            return
-        if self.schema(table) is None:
-            self.ensure_table(table, df.schema)
-        target = f"{self.path(table)}/batch={run_key}"
-        if not self.fs.exists(target):
-            staging = f"{self.root}/_staging/{table}/{run_key}/{uuid.uuid4().hex}"
-            df.write.mode("errorifexists").parquet(staging)
-            self.fs.rename(staging, target)
-        self.mark(run_key, step)
-
-    def read_appended(self, table: str) -> DataFrame:
-        schema = self.schema(table)
-        if schema is None or not self.fs.has_data_files(self.path(table)):
-            return self.spark.createDataFrame([], schema or StructType([]))
-        return self.spark.read.schema(schema).parquet(self.path(table))
+        folder = f"{self.root}/_staging/{name}/{uuid.uuid4().hex}"
+        df.write.parquet(folder)
+        return self.spark.read.schema(df.schema).parquet(folder)
 
 
 class RunInterrupted(RuntimeError):
-    """A run was stopped on purpose part way through a swap."""
+    """A run was stopped on purpose before its result took effect."""
 
 
 def run_key(ts) -> str:

@@ -19,7 +19,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from pyspark.sql.window import Window
 
 from tickhouse.functions import dates
-from tickhouse.operators.quality import BAR_RULES, bar_rule_flags
+from tickhouse.operators.quality import BAR_RULES, bar_rule_failure, with_listing
 from tickhouse.plans.incremental import close_metrics
 from tickhouse.schemas import BAR_MEASURES, STOCK_HISTORY
 from tickhouse.sources.tables import Warehouse
@@ -56,11 +56,8 @@ def _with_month(schema: StructType) -> StructType:
 
 def _merge_rows(warehouse: Warehouse, table: str, changed: DataFrame, keys: list[str], batch_key: str) -> None:
     """Replace the changed rows (matched NULL-safely on ``keys``) in their month partitions."""
-    months = [r["month"] for r in changed.select("month").distinct().collect()]
-    if not months:
-        warehouse.mark(batch_key, f"partitions-{table}", payload={"partitions": []})
-        return
-    current = warehouse.read(table).where(F.col("month").isin(months))
+    months = {str(r["month"]) for r in changed.select("month").distinct().collect()}
+    current = warehouse.read(table, months.__contains__)
     cond = None
     for k in keys:
         c = current[k].eqNullSafe(changed[k])
@@ -72,38 +69,35 @@ def _merge_rows(warehouse: Warehouse, table: str, changed: DataFrame, keys: list
 def apply_staged_batch(warehouse: Warehouse, updated: DataFrame, batch_id: int, metrics: bool = True) -> None:
     """Merge a batch of updated staged bars, then recompute the close metrics they affect.
 
-    A changed bar affects its own row and the following rows of its symbol
-    whose previous close or 7/30/90-row frames include it: the recompute
-    covers each symbol from its earliest changed date on, warmed up with the
-    89 staged rows before it.
+    A changed bar affects its own row and the 89 following rows of its symbol,
+    whose previous close or 7/30/90-row frames include it. Only these are recomputed.
     """
     key = f"batch{batch_id:012d}"
     if warehouse.is_done(key, "batch"):
         return
-    updated = warehouse.materialize(
-        updated.withColumn("month", _month(F.col("date"))), warehouse.staging_path("staged-batch", key)
-    )
+    updated = warehouse.materialize(updated.withColumn("month", _month(F.col("date"))), "staged-batch")
     _merge_rows(warehouse, "staged_bars", updated, ["symbol", "date"], key)
     if metrics:
-        keyed = updated.where(F.col("symbol").isNotNull() & F.col("date").isNotNull())
-        starts = keyed.groupBy("symbol").agg(F.min("date").alias("_from"))
-        staged = warehouse.read("staged_bars").where(F.col("symbol").isNotNull() & F.col("date").isNotNull())
-        affected = staged.join(starts, "symbol")
-        before = Window.partitionBy("symbol").orderBy(F.col("date").desc())
-        warm = affected.where(F.col("date") < F.col("_from")).withColumn("_rn", F.row_number().over(before)).where(
-            F.col("_rn") <= WARM_UP_ROWS
-        ).drop("_rn")
-        window_rows = affected.where(F.col("date") >= F.col("_from")).unionByName(warm)
-        recomputed = (
-            close_metrics(window_rows.withColumn("date_key", dates.date_key(F.col("date"))))
-            .where(F.col("date") >= F.col("_from"))
-            .select(*METRIC_COLUMNS, _month(F.col("date")).alias("month"))
-        )
-        recomputed = warehouse.materialize(recomputed, warehouse.staging_path("metrics-batch", key))
+        changed = updated.where(F.col("symbol").isNotNull() & F.col("date").isNotNull()).select("symbol", "date", F.lit(True).alias("_changed"))
+        symbols = changed.select("symbol").distinct()
+        staged = warehouse.read("staged_bars").join(symbols, "symbol", "left_semi").join(changed, ["symbol", "date"], "left")
+        recomputed = affected_metrics(staged).select(*METRIC_COLUMNS, _month(F.col("date")).alias("month"))
+        recomputed = warehouse.materialize(recomputed, "metrics-batch")
         _merge_rows(warehouse, "close_metrics", recomputed, ["symbol", "date_key"], key)
     warehouse.mark(key, "batch")
 
 
+def affected_metrics(staged: DataFrame) -> DataFrame:
+    """Close metrics of the rows that a bar marked in ``_changed`` has a part in.
+
+    The mark spreads to the rows after it whose frames hold the bar, and from those back to the rows their frames need.
+    """
+    by_day = Window.partitionBy("symbol").orderBy("date")
+    near = lambda before, after: F.coalesce(F.max("_changed").over(by_day.rowsBetween(-before, after)), F.lit(False))
+    spread = staged.withColumns({"_affected": near(WARM_UP_ROWS, 0), "_needed": near(WARM_UP_ROWS, WARM_UP_ROWS)}).where("_needed")
+    return close_metrics(spread.withColumn("date_key", dates.date_key(F.col("date")))).where("_affected")
+
+
 def start_bar_stream(
     spark: SparkSession,
     landing: str,
@@ -127,25 +121,20 @@ def start_bar_stream(
     )
 
 
-def start_rule_count_stream(spark: SparkSession, landing: str, symbols: DataFrame, warehouse_root: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH):
-    """Running failure counts of the 15 bar rules; ``symbols`` is a fixed lookup."""
+def start_rule_count_stream(spark: SparkSession, landing: str, warehouse_root: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH):
+    """Keep, per bar symbol, the number of bars and of failures of each rule that a bar alone decides."""
     warehouse = Warehouse(spark, warehouse_root)
     raw = read_landing(spark, landing, STOCK_HISTORY, files_per_batch)
-    flagged = bar_rule_flags(raw, symbols)
-    names = [n for n, _, _ in BAR_RULES]
-    totals = flagged.agg(*[F.count_if(F.col(n)).alias(n) for n in names])
+    counts = raw.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("bars"), *[F.count_if(bar_rule_failure(col, rule)).alias(name) for name, col, rule in BAR_RULES if rule != "relationships"]
+    )
 
     def write(df: DataFrame, batch_id: int) -> None:
-        key = f"batch{batch_id:012d}"
-        stack = ", ".join(f"'{n}', {n}" for n in names)
-        rows = df.selectExpr(f"stack({len(names)}, {stack}) as (rule, failures)").select(
-            "rule", F.col("failures").cast("bigint"), (F.col("failures") == 0).alias("passed")
-        )
-        warehouse.ensure_table("rule_counts", rows.schema)
-        warehouse.replace("rule_counts", rows, key)
+        warehouse.ensure_table("rule_counts", df.schema)
+        warehouse.replace("rule_counts", df, f"batch{batch_id:012d}")
 
     return (
-        totals.writeStream.outputMode("complete")
+        counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write)
         .trigger(availableNow=True)
@@ -153,6 +142,18 @@ def start_rule_count_stream(spark: SparkSession, landing: str, symbols: DataFram
     )
 
 
+def rule_counts(warehouse: Warehouse, symbols: DataFrame) -> DataFrame:
+    """Failures of the 15 bar rules so far, in rule order.
+
+    Whether a symbol is listed is looked up now, so bars that came before their symbol's listing count once it is there.
+    """
+    counts = with_listing(warehouse.read("rule_counts"), symbols)
+    total = lambda name, rule: F.sum(F.when(bar_rule_failure("symbol", rule), F.col("bars")) if rule == "relationships" else F.col(name))
+    totals = counts.agg(*[F.coalesce(total(name, rule), F.lit(0)).alias(name) for name, _, rule in BAR_RULES])
+    stack = ", ".join(f"'{name}', {name}" for name, _, _ in BAR_RULES)
+    return totals.selectExpr(f"stack({len(BAR_RULES)}, {stack}) as (rule, failures)").withColumn("passed", F.col("failures") == 0)
+
+
 STOCK_HISTORY_STAGED = StructType([STOCK_HISTORY[c] for c in STAGED_COLUMNS])
 METRICS_SCHEMA = StructType(
     [

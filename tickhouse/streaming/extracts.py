@@ -17,16 +17,20 @@ from pyspark.sql import functions as F
 from tickhouse.operators.scd import upsert_symbols
 from tickhouse.plans.rebuild import snapshot_profiles
 from tickhouse.schemas import DIM_SYMBOL, PROFILE_EXTRACTS, SYMBOL_EXTRACTS
-from tickhouse.sources.tables import Warehouse, run_key
+from tickhouse.sources.tables import WHOLE, Warehouse, run_key
 from tickhouse.streaming.bars import FILES_PER_BATCH, read_landing
 
 
 def _land(warehouse: Warehouse, df: DataFrame, batch_id: int) -> None:
-    warehouse.append("extract_rows", df, f"batch{batch_id:012d}")
+    warehouse.append("extract_rows", df, _batch_key(batch_id))
+
+
+def _batch_key(batch_id: int) -> str:
+    return f"batch{batch_id:012d}"
 
 
 def _complete_runs(warehouse: Warehouse, final: bool) -> list[dt.datetime]:
-    landed = warehouse.read_appended("extract_rows")
+    landed = warehouse.read("extract_rows")
     runs = [r[0] for r in landed.select("extracted_at").distinct().orderBy("extracted_at").collect()]
     return runs if final else runs[:-1]
 
@@ -46,7 +50,7 @@ def refresh_snapshot(warehouse: Warehouse, final: bool = False, batch: DataFrame
         return
     through = runs[-1]
     state = _applied_through(warehouse)
-    landed = warehouse.read_appended("extract_rows").drop("batch")
+    landed = warehouse.read("extract_rows")
     complete = landed.where(F.col("extracted_at") <= F.lit(through).cast("timestamp_ntz"))
     newly = complete if state is None else complete.where(F.col("extracted_at") > F.lit(state).cast("timestamp_ntz"))
     affected = newly.select("symbol")
@@ -61,17 +65,12 @@ def refresh_snapshot(warehouse: Warehouse, final: bool = False, batch: DataFrame
         rebuilt = kept.unionByName(rebuilt)
     else:
         warehouse.ensure_table("snapshot", rebuilt.schema)
-    warehouse.replace("snapshot", rebuilt, key)
-    warehouse.mark(key, "applied-through", payload={"through": through.isoformat()})
+    warehouse.switch("snapshot", warehouse.write("snapshot", rebuilt), key, notes={"through": through.isoformat()})
 
 
 def _applied_through(warehouse: Warehouse) -> dt.datetime | None:
-    for key in reversed(warehouse.runs_logged()):
-        if key.startswith("through"):
-            payload = warehouse.payload(key, "applied-through")
-            if payload:
-                return dt.datetime.fromisoformat(payload["through"])
-    return None
+    stored = warehouse.version("snapshot")
+    return dt.datetime.fromisoformat(stored["notes"]["through"]) if stored and stored["notes"] else None
 
 
 def start_profile_snapshot_stream(spark: SparkSession, landing: str, warehouse_root: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH):
@@ -80,7 +79,7 @@ def start_profile_snapshot_stream(spark: SparkSession, landing: str, warehouse_r
 
     def apply(df: DataFrame, batch_id: int) -> None:
         _land(warehouse, df, batch_id)
-        refresh_snapshot(warehouse, batch=warehouse.read_appended("extract_rows").where(F.col("batch") == f"batch{batch_id:012d}"))
+        refresh_snapshot(warehouse, batch=warehouse.read("extract_rows", _batch_key(batch_id).__eq__))
 
     rows = read_landing(spark, landing, PROFILE_EXTRACTS, files_per_batch)
     return (
@@ -89,17 +88,27 @@ def start_profile_snapshot_stream(spark: SparkSession, landing: str, warehouse_r
 
 
 def apply_symbol_runs(warehouse: Warehouse, final: bool = False) -> None:
-    """Apply complete runs not applied yet, in order, as type-1 upserts."""
+    """Apply complete runs not applied yet, in order, as type-1 upserts.
+
+    Each run notes how many rows it had. If more have landed since, the dimension goes back to its state before
+    that run, and the run and all later ones are applied again.
+    """
     warehouse.ensure_table("dim_symbol", DIM_SYMBOL)
-    landed = warehouse.read_appended("extract_rows").drop("batch")
+    landed = warehouse.read("extract_rows")
+    sizes = {run_key(r["extracted_at"]): r["count"] for r in landed.groupBy("extracted_at").count().collect()}
+    before, again = "create", False
     for ts in _complete_runs(warehouse, final):
         key = run_key(ts)
-        if warehouse.is_done(key, "replace-dim_symbol"):
-            continue
-        source = landed.where(F.col("extracted_at") == F.lit(ts).cast("timestamp_ntz"))
-        dim, rejects = upsert_symbols(warehouse.read("dim_symbol"), source)
-        warehouse.append("dim_symbol_rejects", rejects, key)
-        warehouse.replace("dim_symbol", dim, key)
+        applied = warehouse.version("dim_symbol", key)
+        again = again or applied is None or applied["notes"]["rows"] != sizes[key]
+        if again:
+            state = warehouse.version("dim_symbol", before)
+            dim = warehouse.read_folders(list(state["folders"].values()), DIM_SYMBOL)
+            dim, rejects = upsert_symbols(dim, landed.where(F.col("extracted_at") == F.lit(ts).cast("timestamp_ntz")))
+            warehouse.ensure_table("dim_symbol_rejects", rejects.schema)
+            warehouse.switch("dim_symbol_rejects", {key: warehouse.write("dim_symbol_rejects", rejects)[WHOLE]}, key, keep_others=True)
+            warehouse.switch("dim_symbol", warehouse.write("dim_symbol", dim), key, notes={"rows": sizes[key]})
+        before = key
 
 
 def start_symbol_upsert_stream(spark: SparkSession, landing: str, warehouse_root: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH):
