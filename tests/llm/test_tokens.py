@@ -26,9 +26,7 @@ def tokenizer_path(name):
 
 @functools.cache
 def plain_tokenizer(name):
-    t = Tokenizer.from_file(tokenizer_path(name))
-    t.encode_special_tokens = True
-    return t
+    return Tokenizer.from_file(tokenizer_path(name))
 
 
 def plain_ids(name, texts):

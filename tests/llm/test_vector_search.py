@@ -37,6 +37,8 @@ def test_ties_and_unusable_vectors(spark, run_sql, rows_of, monkeypatch, spread_
 def test_few_rows_short_vectors_and_repeated_ids(spark, rows_of):
     vectors = spark.createDataFrame([(0, [1.0, 1.0]), (0, [1.0, 1.0]), (1, [1.0]), (1, [1.0]), (2, [])], SCHEMA)
     assert rows_of(search(vectors, F.col("vec_id") == 0, k=5, scale=1)) == [(0, 1, 1, 1), (0, 2, 1, 1), (0, 3, 2, 0)]
+    often = spark.createDataFrame([(0, [9.0])] * 8 + [(i, [float(i)]) for i in range(1, 6)], SCHEMA)
+    assert rows_of(search(often, F.col("vec_id") == 0, k=5, scale=1)) == [(0, 6 - i, i, 9 * i) for i in range(5, 0, -1)]
     assert search(vectors.limit(0), F.lit(True), k=5).count() == 0
     assert search(vectors, F.lit(False), k=5).count() == 0
 

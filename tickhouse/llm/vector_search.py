@@ -20,7 +20,7 @@ from tickhouse.llm.shared import stored
 
 #: Vectors in a block, queries searched together, and blocks that a task holds at once.
 BLOCK_ROWS = 512
-QUERY_ROWS = 256
+QUERY_ROWS = 4096
 TASK_BLOCKS = 16
 
 
@@ -64,9 +64,10 @@ def best_rows(queries: np.ndarray, query_ids: np.ndarray, blocks: list[tuple[np.
             ids, matrix = blocks[b]
             rows = np.flatnonzero(open_ & (turn == b))
             scores = queries[rows] @ matrix.T
-            candidate = (scores >= floor[rows, None]) & (ids != query_ids[rows, None])
-            if len(ids) > k + 1:  # one of them may be the query itself
-                candidate &= scores >= np.partition(scores, -k - 1, axis=1)[:, -k - 1, None]
+            scores[ids == query_ids[rows, None]] = -np.inf  # a query doesn't find its own id, however often that occurs
+            candidate = (scores >= floor[rows, None]) & (scores > -np.inf)
+            if len(ids) > k:
+                candidate &= scores >= np.partition(scores, -k, axis=1)[:, -k, None]
             q, v = np.nonzero(candidate)
             found.append((rows[q], ids[v], scores[q, v]))
         q, v, s = (np.concatenate(x) for x in zip(*found))
@@ -92,10 +93,10 @@ def search(vectors: DataFrame, is_query: Column, k: int, scale: int = 256, id_co
     asked = stored(in_blocks(usable.where("asks").select("id", "vector").dropDuplicates(["id"]), QUERY_ROWS), "queries")
     groups, chunks = -(-blocks.count() // TASK_BLOCKS) or 1, asked.count() or 1
 
-    number = Window.orderBy("block")  # one row per block or chunk, without its vectors
-    numbered = lambda t: t.join(t.select("block", (F.row_number().over(number) - 1).alias("n")), "block").drop("block")
-    held = numbered(blocks).withColumn("group", F.floor(F.col("n") / TASK_BLOCKS).cast("int")).withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
-    asking = numbered(asked).withColumnRenamed("n", "chunk").withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    dealt = lambda n: F.pmod(F.xxhash64("block"), F.lit(n)).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    held = blocks.withColumn("group", dealt(groups)).withColumn("chunk", each(chunks))
+    asking = asked.withColumn("chunk", dealt(chunks)).withColumn("group", each(groups))
 
     def compare(asking: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         if not len(asking) or not len(held):
@@ -108,9 +109,12 @@ def search(vectors: DataFrame, is_query: Column, k: int, scale: int = 256, id_co
             matrix[:, : row.width] = np.frombuffer(row.matrix, "int64").reshape(len(ids), row.width)
             return ids, matrix
 
-        ids, queries = unpack(next(asking.itertuples()))
-        q, v, s = best_rows(queries, ids, [unpack(r) for r in held.itertuples()], k)
-        return pd.DataFrame({"query_id": ids[q], "vec_id": v, "score": s.astype("int64")})
+        blocks, found = [unpack(r) for r in held.itertuples()], []
+        for row in asking.itertuples():
+            ids, queries = unpack(row)
+            q, v, s = best_rows(queries, ids, blocks, k)
+            found.append(pd.DataFrame({"query_id": ids[q], "vec_id": v, "score": s.astype("int64")}))
+        return pd.concat(found)
 
     found = asking.groupBy("chunk", "group").cogroup(held.groupBy("chunk", "group")).applyInPandas(compare, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

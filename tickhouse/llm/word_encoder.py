@@ -32,15 +32,14 @@ _PLAIN_WORD = re.compile(f"( ?)([{_PLAIN_LETTERS}]+)([!-&(-/:-@[-`{{-~]*)")
 
 
 class WordEncoder:
-    """Encodes texts as a ``tokenizers`` file does, without special tokens.
+    """Encodes texts as a ``tokenizers`` file does by default, without adding special tokens.
 
-    The strings of special tokens in a text are ordinary text.
+    The string of a special token in a text becomes that token's id.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker per core
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
         letters = re.findall(f"[{_PLAIN_LETTERS}]", "".join(map(chr, range(256))))
         self.written = {ord(c): self._model_words(c)[0] for c in letters}
