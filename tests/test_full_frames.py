@@ -17,7 +17,7 @@ def test_written_rows_have_full_frames(spark, data_root, scratch):
     wh = Warehouse(spark, scratch)
     inc.ensure_targets(wh)
     runs = inc.extract_runs(profiles)
-    for ts in (runs[5], runs[12], runs[13]):
+    for ts in (runs[5], runs[12], runs[13], runs[14], runs[22]):
         bars = src["stock_history"].where(F.col("ingested_at") <= F.lit(ts).cast("timestamp_ntz"))
         mark = inc.fact_state(wh)[0]
         inc.run_fact(wh, ts, bars, profiles.where("false"), lookback="rows")

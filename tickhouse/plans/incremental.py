@@ -159,18 +159,26 @@ def write_bound_date(mark: int, days: int) -> dt.date:
     return dt.date(mark // 10000, mark // 100 % 100, mark % 100) - dt.timedelta(days=days)
 
 
-def warmed_up_bars(bars: DataFrame, write_from: dt.date, rows: int) -> DataFrame:
+def recent_bars(warehouse: Warehouse, bars: DataFrame, run_ts: dt.datetime, write_from: dt.date, rows: int) -> DataFrame:
     """Staged bars from ``write_from`` on, plus each symbol's ``rows`` staged bars before it.
 
-    The warm-up needs the latest ``rows`` older bars of each symbol, wherever
-    they fall, so older history is scanned (date, symbol and close columns
-    only) and numbered per symbol; only the last ``rows`` survive.
+    They are kept as a table that every run carries forward with the bars delivered since, late and corrected ones of any date included: maxima
+    of maxima are the maxima of all deliveries, and a bar older than the kept ones of its symbol has no part in the run. So only the
+    first call reads all bars.
     """
-    recent = staged_keyed_bars(bars.where(F.col("date") >= F.lit(write_from)))
-    older = staged_keyed_bars(bars.where(F.col("date") < F.lit(write_from)))
-    latest_first = Window.partitionBy("symbol").orderBy(F.col("date").desc())
-    warm = older.withColumn("_back", F.row_number().over(latest_first)).where(F.col("_back") <= rows).drop("_back")
-    return recent.unionByName(warm)
+    key = run_key(run_ts)
+    if not warehouse.has_run("recent_bars", key):
+        stored = warehouse.version("recent_bars")
+        if stored:
+            bars = bars.where(F.col("ingested_at") > F.lit(dt.datetime.fromisoformat(stored["notes"]["through"])).cast("timestamp_ntz"))
+        staged = dedupe_bars(bars.where(F.col("symbol").isNotNull() & F.col("date").isNotNull()))
+        if stored:
+            staged = dedupe_bars(staged.unionByName(warehouse.read("recent_bars")))
+        earlier = F.col("date") < F.lit(write_from)
+        latest_first = Window.partitionBy("symbol", earlier).orderBy(F.col("date").desc())
+        kept = staged.withColumn("_back", F.row_number().over(latest_first)).where(~earlier | (F.col("_back") <= rows)).drop("_back")
+        warehouse.switch("recent_bars", warehouse.write("recent_bars", kept), key, notes={"through": run_ts.isoformat()}, schema=kept.schema)
+    return warehouse.read("recent_bars").withColumn("date_key", dates.date_key(F.col("date")))
 
 
 def run_valuations(profiles: DataFrame, whole_rows: bool = False) -> DataFrame:
@@ -184,6 +192,14 @@ def run_valuations(profiles: DataFrame, whole_rows: bool = False) -> DataFrame:
     return found.withColumn("company_id", F.col("symbol"))
 
 
+def _without_conflicts(profiles: DataFrame, shape: dict | None) -> dict:
+    """The profiles' shape, if no symbol has differing valuations; else the run fails."""
+    shape = profile_shape(profiles) if shape is None else shape
+    if shape["clash"]:
+        raise ProfileConflictError("differing profile rows for " + ", ".join(repr(c) for c in shape["clash"]))
+    return shape
+
+
 def fact_slice(
     bars: DataFrame,
     profiles: DataFrame,
@@ -192,7 +208,7 @@ def fact_slice(
     write_lookback: int = WRITE_LOOKBACK,
     conflicts: str = "fail",
     shape: dict | None = None,
-    lookback: str = "key",
+    recent: DataFrame | None = None,
 ) -> DataFrame:
     """The rows one run recomputes and merges.
 
@@ -203,23 +219,19 @@ def fact_slice(
     ``"insert_all"`` keeps one row per distinct profile row (for loads into an empty fact).
     ``shape`` is ``profile_shape(profiles)`` when the caller already has it.
 
-    ``lookback="key"`` subtracts the lookbacks from the ``yyyymmdd`` number
-    (so a January mark reaches back into the previous year's day 99, and a
-    daily run never fills the 90-row frame). ``lookback="rows"`` writes from
-    the mark's date minus ``write_lookback`` days and warms each symbol up
-    with its previous ``write_lookback`` staged rows, so every written row
-    has its full frames.
+    The lookbacks are subtracted from the ``yyyymmdd`` number (so a January
+    mark reaches back into the previous year's day 99, and a daily run never
+    fills the 90-row frame). With ``recent`` (see :func:`recent_bars`) the slice
+    is written from the mark's date minus ``write_lookback`` days instead, and
+    every written row has its full frames.
     """
     read_from = dates.lookback_bound(mark, read_lookback)
     write_from = dates.lookback_bound(mark, write_lookback)
     valuations = run_valuations(profiles, whole_rows=conflicts == "insert_all")
-    if conflicts == "fail" and shape is None:
-        shape = profile_shape(profiles)
-    if conflicts == "fail" and shape["clash"]:
-        raise ProfileConflictError("differing profile rows for " + ", ".join(repr(c) for c in shape["clash"]))
-    if lookback == "rows" and mark > 0:
-        staged = close_metrics(warmed_up_bars(bars, write_bound_date(mark, write_lookback), write_lookback))
-        staged = staged.where(F.col("date") >= F.lit(write_bound_date(mark, write_lookback)))
+    if conflicts == "fail":
+        _without_conflicts(profiles, shape)
+    if recent is not None:
+        staged = close_metrics(recent).where(F.col("date") >= F.lit(write_bound_date(mark, write_lookback)))
     else:
         staged = close_metrics(staged_keyed_bars(bars, read_from)).where(F.col("date_key") >= F.lit(write_from))
     return staged.join(valuations, "symbol", "left")
@@ -326,12 +338,15 @@ def load_fact(
     elif done is not None:
         return done["notes"]
 
-    lower = dates.first_date_with_key_at_least(dates.lookback_bound(mark, write_lookback))
+    lower, recent = dates.first_date_with_key_at_least(dates.lookback_bound(mark, write_lookback)), None
     if lookback == "rows" and mark > 0:
         lower = write_bound_date(mark, write_lookback)
     lowest_month = 0 if lower is None else lower.year * 100 + lower.month
     target = warehouse.read("fact", lambda month: int(month) >= lowest_month)
-    slice_ = fact_slice(bars, profiles, mark, read_lookback, write_lookback, conflicts, shape, lookback)
+    if lookback == "rows" and mark > 0:
+        shape = _without_conflicts(profiles, shape) if conflicts == "fail" else shape
+        recent = recent_bars(warehouse, bars, run_ts, lower, write_lookback)
+    slice_ = fact_slice(bars, profiles, mark, read_lookback, write_lookback, conflicts, shape, recent)
     return merge_months(warehouse, merge_fact(target, slice_, run_ts, top), key, {"started_from": mark, "mark": mark, "max_fact_id": top}, stop_before_switch)
 
 
