@@ -1,6 +1,11 @@
 """The pipeline's stages on small made-up documents and on the whole corpus."""
 
+import os
+
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 
@@ -31,6 +36,22 @@ def test_empty_documents_table(spark, make_docs):
     assert docs.count() == 0
 
 
+def test_repeated_rows_and_missing_languages(spark, make_docs):
+    text = " ".join(WORDS)
+    docs = make_docs([(3, text), (3, text), (3, text), (5, text), (6, "12 34"), (7, text + " again", None)]).withColumn("score", F.lit(1))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert sorted((r.doc_id, r.lang) for r in kept.collect()) == [(3, "en")] * 3 + [(5, "en"), (7, "en")]
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_exact_copies(spark, kept, "").collect()) == [3, 7]
+
+
+def test_packed_ids_are_the_texts(spark, docs):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    found = {}
+    for r in corpus_pipeline.pack_sequences(spark, docs, "").orderBy("doc_id", "piece").collect():
+        found.setdefault(r.doc_id, []).extend(np.frombuffer(r.ids, "<u4").tolist())
+    assert found == {r.doc_id: [*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 0] for r in docs.collect()}
+
+
 def test_run_packs_every_document_that_stays(spark, data_root):
     packed = corpus_pipeline.run(spark, f"{data_root}/sf0.01")
     kept, all_docs = packed.select("doc_id").distinct().count(), spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").count()

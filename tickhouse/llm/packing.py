@@ -26,8 +26,8 @@ PIECES_PER_GROUP = 10_000
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The pieces of every encoded document, each with a checksum of its ids.
+def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, id_col: str = "doc_id", text_col: str = "text", with_ids: bool = False) -> DataFrame:
+    """The pieces of every encoded document, each with a checksum of its ids, and ``with_ids`` the ids themselves as little-endian 32-bit numbers.
 
     ``end_id`` follows each document, so null and empty texts have one id. A document over
     ``capacity`` ids is cut so that only its first piece may be shorter.
@@ -39,10 +39,14 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, i
                 text += end_id.to_bytes(ID_BYTES, "little")
                 n = len(text) // ID_BYTES
                 cuts = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
-                rows += [(doc, i, a, b - a, zlib.crc32(text[a * ID_BYTES : b * ID_BYTES])) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+                for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                    own = text[a * ID_BYTES : b * ID_BYTES]
+                    rows.append((doc, i, a, b - a, zlib.crc32(own), own)[: len(columns)])
+            yield pd.DataFrame(rows, columns=columns)
 
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(pieces, PIECE_SCHEMA)
+    schema = PIECE_SCHEMA + ", ids binary" * with_ids
+    columns = [c.split()[0] for c in schema.split(", ")]
+    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(pieces, schema)
 
 
 def plan_runs(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int]]:
@@ -119,6 +123,6 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     return numbered.mapInPandas(positions, schema)
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
-    """Encode, cut and pack all documents; one row per piece. Columns besides id and text are ignored."""
-    return pack(stored(cut_documents(docs, tokenizer, capacity, end_id), "pieces"), capacity)
+def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0, with_ids: bool = False) -> DataFrame:
+    """Encode, cut and pack all documents; one row per piece, ``with_ids`` with its token ids. Columns besides id and text are ignored."""
+    return pack(stored(cut_documents(docs, tokenizer, capacity, end_id, with_ids=with_ids), "pieces"), capacity)
