@@ -8,34 +8,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickhouse.llm import exact_copies, language, packing, simhash
-from tickhouse.llm.shared import new_folder
+from tickhouse.llm.shared import new_folder, stored
 
 #: A document stays if its most likely language has at least this probability.
 MIN_LANGUAGE_SCORE = 0.5
 
+#: Name of the prediction beside the columns of documents.
+PREDICTED = "_predicted_language"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: null and letterless texts, and undecided predictions."""
+    """Drop documents whose language cannot be told: null and letterless texts, and undecided predictions.
+
+    Documents without a ``lang`` get the predicted one. Repeated rows are judged alike and stay.
+    """
     model = language.learn(docs)
-    found = language.predict(docs, model, F.col("text"))
-    return docs.withColumn("_language", found).where((F.col("_language.lang") != language.UNDETERMINED) & (F.col("_language.score") >= MIN_LANGUAGE_SCORE)).drop("_language")
+    judged = docs.select(F.struct("*").alias("doc"), language.predict(docs, model, F.col("text")).alias("found"))
+    kept = judged.where((F.col("found.lang") != language.UNDETERMINED) & (F.col("found.score") >= MIN_LANGUAGE_SCORE))
+    return kept.select("doc.*", F.col("found.lang").alias(PREDICTED)).withColumn("lang", F.coalesce("lang", PREDICTED)).select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, keep the document with the smallest id."""
-    kept = exact_copies.mark_exact_copies(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Of identical texts, keep the document with the smallest id, and one row of it where rows repeat."""
+    kept = stored(exact_copies.mark_exact_copies(docs).where("kept").select("doc_id"), "kept")
+    stay = docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    repeated = stored(kept.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return stay
+    return stay.join(repeated, "doc_id", "left_anti").unionByName(stay.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, keep the document with the smallest id."""
+    """Of each group of near-duplicates, keep the document with the smallest id; rows that share an id share its decision."""
     kept = simhash.near_duplicates(docs, shingle_words=4, max_bits=4).where("doc_id = component_id").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every remaining document in training sequences of 2048 tokens."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), capacity=2048, end_id=0)
+    """Place every remaining document in training sequences of 2048 tokens; each piece comes with its token ids."""
+    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), capacity=2048, end_id=0, with_ids=True)
 
 
 STAGES = [
