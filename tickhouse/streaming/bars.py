@@ -80,7 +80,7 @@ def apply_staged_batch(warehouse: Warehouse, updated: DataFrame, batch_id: int,
     if metrics:
         changed = updated.where(F.col("symbol").isNotNull() & F.col("date").isNotNull()).select("symbol", "date", F.lit(True).alias("_changed"))
         symbols = changed.select("symbol").distinct()
-        staged = warehouse.read("staged_bars").join(symbols, "symbol", "left_semi").join(changed, ["symbol", "date"], "left")
+        staged = warehouse.read("staged_bars").where(F.col("date").isNotNull()).join(symbols, "symbol", "left_semi").join(changed, ["symbol", "date"], "left")
         recomputed = affected_metrics(staged).select(*METRIC_COLUMNS, _month(F.col("date")).alias("month"))
         recomputed = warehouse.materialize(recomputed, "metrics-batch")
         _merge_rows(warehouse, "close_metrics", recomputed, ["symbol", "date_key"], key)
