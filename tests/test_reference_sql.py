@@ -67,6 +67,9 @@ CASES = [
     ("daily_top_movers", market.daily_top_movers, market.DAILY_TOP_MOVERS_SQL),
     ("sector_monthly_returns", market.sector_monthly_returns, market.SECTOR_MONTHLY_RETURNS_SQL),
     ("bars_with_company_version", market.bars_with_company_version, market.BARS_WITH_COMPANY_VERSION_SQL),
+    ("price_history_as_known", market.price_history_as_known, market.PRICE_HISTORY_AS_KNOWN_SQL),
+    ("symbol_risk_report", market.symbol_risk_report, market.SYMBOL_RISK_REPORT_SQL),
+    ("return_correlations", market.return_correlations, market.RETURN_CORRELATIONS_SQL),
 ]
 
 

@@ -152,6 +152,12 @@ def build_fact_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
     return rebuilt_marts(spark, source_dir).read("fact")
 
 
+def rebuild_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per past extract run, what replacing the fact would have changed for its readers; the stored marts stay as they are."""
+    src = sources(spark, source_dir, "stock_history", "symbol_extracts", "profile_extracts")
+    return rebuild.fact_change_log(src["stock_history"], src["symbol_extracts"], src["profile_extracts"])
+
+
 def rebuild_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 39 declared rules over the sources and the marts of the rebuild."""
     return rebuilt_warehouse(spark, source_dir).read("quality_report")

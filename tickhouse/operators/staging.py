@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tickhouse.operators.joins import any_changed
 from tickhouse.schemas import BAR_MEASURES
 
 
@@ -28,6 +29,22 @@ def dedupe_bars(history: DataFrame, aggregates: Mapping[str, str] | None = None)
     )
 
 
+def bar_states(history: DataFrame, arrived: str = "ingested_at") -> DataFrame:
+    """Every state the deduplicated bars went through, with the span ``known_from`` to ``known_to`` in which it held.
+
+    At any time, the states that hold are :func:`dedupe_bars` over the rows that had ``arrived`` by then. The
+    first delivery starts a state, later ones only if they change a measure; ``known_to`` is NULL while a state
+    holds. Rows that arrive at the same time take effect together. Rows without a symbol or date have no bar.
+    One shuffle by symbol and date serves all windows.
+    """
+    by_time = Window.partitionBy("symbol", "date").orderBy("known_from")
+    so_far = by_time.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    delivered = history.where(F.col("symbol").isNotNull() & F.col("date").isNotNull()).select("symbol", "date", *BAR_MEASURES, F.col(arrived).alias("known_from"))
+    known = delivered.select("symbol", "date", *[F.max(c).over(so_far).alias(c) for c in BAR_MEASURES], "known_from")
+    starts = F.lag("known_from").over(by_time).isNull() | any_changed([F.lag(c).over(by_time) for c in BAR_MEASURES], [F.col(c) for c in BAR_MEASURES])
+    return known.withColumn("_starts", starts).where("_starts").drop("_starts").withColumn("known_to", F.lead("known_from").over(by_time))
+
+
 def flag_conflicts(rows: DataFrame, keys: list[str], flag: str = "conflict") -> DataFrame:
     """Distinct rows, flagged when their key has more than one distinct row.
 

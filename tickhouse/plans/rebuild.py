@@ -23,9 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tickhouse.functions import dates, keys, metrics
+from tickhouse.operators.joins import any_changed
 from tickhouse.operators.quality import evaluate_rules, rebuild_rules
 from tickhouse.operators.scd import advance_snapshot, current_rows, empty_like_snapshot
-from tickhouse.operators.staging import dedupe_bars
+from tickhouse.operators.staging import bar_states, dedupe_bars
+from tickhouse.schemas import BAR_MEASURES
 from tickhouse.sources.tables import Warehouse, run_key
 
 
@@ -79,9 +81,9 @@ def trading_day_bars(staged: DataFrame, holidays: list[str] | None = None) -> Da
     )
 
 
-def adjclose_moving_averages(bars: DataFrame, sizes=metrics.MOVING_AVERAGE_ROWS) -> DataFrame:
-    """Adds ``moving_avg_N_days``: trailing means of adjclose over N rows, 2 places."""
-    by_date = Window.partitionBy("symbol").orderBy("date")
+def adjclose_moving_averages(bars: DataFrame, sizes=metrics.MOVING_AVERAGE_ROWS, series: tuple[str, ...] = ("symbol",)) -> DataFrame:
+    """Adds ``moving_avg_N_days``: trailing means of adjclose over N rows of a ``series``, 2 places."""
+    by_date = Window.partitionBy(*series).orderBy("date")
     return bars.select(
         "*",
         *[
@@ -142,6 +144,50 @@ def build_fact(
     )
 
 
+def fact_change_log(history: DataFrame, symbol_extracts: DataFrame, profile_extracts: DataFrame, holidays: list[str] | None = None) -> DataFrame:
+    """What each run of the rebuild would have changed in the fact, had it run at every profile extract.
+
+    One row per run: the ``bars`` (symbol and date) of its fact, those ``added`` and ``removed`` since the run
+    before, those ``rekeyed`` to another company version and those ``restated`` with another price, volume
+    or moving average. Nothing is written.
+
+    The runs are compared in one job instead of being replayed: a bar's states are cut to those that some run
+    saw, dealt out by symbol, and only then repeated for the runs in which they held. Both the averages of a
+    run and the comparison with the run before work inside a symbol, so the repeated rows are never shuffled.
+    """
+    runs = [r[0] for r in profile_extracts.select("extracted_at").distinct().where("extracted_at is not null").orderBy("extracted_at").collect()]  # one value per run
+    run_list = F.array(*[F.lit(ts).cast("timestamp_ntz") for ts in runs]).cast("array<timestamp_ntz>")
+    first_run = F.array_min(F.filter(run_list, lambda ts: ts >= F.col("ingested_at")))
+    seen = history.withColumn("ingested_at", first_run).where("ingested_at is not null")
+    states = trading_day_bars(bar_states(seen), holidays).repartition("symbol")
+
+    versions = build_dim_company(snapshot_profiles(profile_extracts)[0]).select("symbol", "company_id", "effective_date", "end_date")
+    in_force = (F.col("run_ts") >= F.col("effective_date")) & (F.col("end_date").isNull() | (F.col("run_ts") < F.col("end_date")))
+    keys_of = lambda extracts: extracts.select("symbol", F.col("extracted_at").alias("run_ts")).where("symbol is not null").distinct()
+    covered = keys_of(profile_extracts).join(keys_of(symbol_extracts), ["symbol", "run_ts"], "left_semi").join(versions, "symbol").where(in_force)
+
+    held = (F.col("run_ts") >= F.col("known_from")) & (F.col("known_to").isNull() | (F.col("run_ts") < F.col("known_to")))
+    bars = states.join(covered.select("symbol", "run_ts", "company_id"), "symbol").where(held)
+    fact = adjclose_moving_averages(bars, series=("symbol", "run_ts")).withColumn("run", F.array_position(run_list, F.col("run_ts")))
+    values = [*BAR_MEASURES, *[f"moving_avg_{n}_days" for n in metrics.MOVING_AVERAGE_ROWS]]
+    by_run = Window.partitionBy("symbol", "date").orderBy("run")
+    before = lambda c: F.lag(c).over(by_run)
+    compared = fact.select(
+        "run_ts",
+        F.coalesce(before("run") == F.col("run") - 1, F.lit(False)).alias("stayed"),
+        any_changed([before("company_id")], [F.col("company_id")]).alias("rekeyed"),
+        any_changed([before(c) for c in values], [F.col(c) for c in values]).alias("restated"),
+    )
+    counts = compared.groupBy("run_ts").agg(
+        F.count(F.lit(1)).alias("bars"), F.count_if(~F.col("stayed")).alias("added"),
+        F.count_if(F.col("stayed") & F.col("rekeyed")).alias("rekeyed"), F.count_if(F.col("stayed") & F.col("restated")).alias("restated"),
+    )
+    every_run = profile_extracts.select(F.col("extracted_at").alias("run_ts")).where("run_ts is not null").distinct()
+    log = every_run.join(counts, "run_ts", "left").na.fill(0)
+    bars_before = F.lag("bars", 1, 0).over(Window.orderBy("run_ts"))  # one row per run
+    return log.select("run_ts", "bars", "added", (bars_before + F.col("added") - F.col("bars")).alias("removed"), "rekeyed", "restated")
+
+
 def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     """The 39 declared rules over the sources and the marts."""
     return evaluate_rules(tables, rebuild_rules())
