@@ -13,9 +13,6 @@ from tickhouse.llm.shared import new_folder, stored
 #: A document stays if its most likely language has at least this probability.
 MIN_LANGUAGE_SCORE = 0.5
 
-#: Name of the prediction beside the columns of documents.
-PREDICTED = "_predicted_language"
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told: null and letterless texts, and undecided predictions.
@@ -23,9 +20,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Documents without a ``lang`` get the predicted one. Repeated rows are judged alike and stay.
     """
     model = language.learn(docs)
-    judged = docs.select(F.struct("*").alias("doc"), language.predict(docs, model, F.col("text")).alias("found"))
-    kept = judged.where((F.col("found.lang") != language.UNDETERMINED) & (F.col("found.score") >= MIN_LANGUAGE_SCORE))
-    return kept.select("doc.*", F.col("found.lang").alias(PREDICTED)).withColumn("lang", F.coalesce("lang", PREDICTED)).select(docs.columns)
+    # inline() keeps the filter above the prediction, which would otherwise run once for each of them
+    judged = docs.select(F.struct("*").alias("doc"), F.inline(F.array(language.predict(docs, model, F.col("text")))).alias("predicted", "score"))
+    kept = judged.where((F.col("predicted") != language.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
+    return kept.select(*[F.coalesce("doc.lang", "predicted").alias(c) if c == "lang" else F.col(f"doc.`{c}`") for c in docs.columns])
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
