@@ -45,10 +45,16 @@ def rebuilt_marts(spark: SparkSession, source_dir: str) -> Warehouse:
 def rebuilt_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     """Run (or reuse) the whole rebuild for ``source_dir``, quality report included."""
     wh, src, run_ts = _marts(spark, source_dir)
-    rebuild.run_rebuild(spark, src, wh, run_ts)
+    rebuild.run_rebuild(spark, src, wh, run_ts, bar_counts=lambda: bar_rule_counts(spark, source_dir))
     return wh
 
 
+def bar_rule_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failures of the rules on raw bars, per symbol; a call reads only the bar files that landed since the last one."""
+    wh = Warehouse(spark, lasting_root(spark, source_dir, "bar-rule-counts", ("stock_history",)))
+    return rebuild.count_bars(wh, wh.fs.data_files(source_path(source_dir, "stock_history")))
+
+
 def company_history(spark: SparkSession, source_dir: str) -> Warehouse:
     """The rebuild's profile snapshot and company dimension; nothing but the profile extracts is read.
 

@@ -353,7 +353,8 @@ def check_target_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def _interval_problems(dim: DataFrame, name: str) -> DataFrame:
+def interval_problems(dim: DataFrame, name: str) -> DataFrame:
+    """Per symbol of a type-2 dimension, the rows that break its rules: several current versions, inverted spans, overlaps and gaps."""
     order = Window.partitionBy("symbol").orderBy(F.col("effective_date"), F.col("end_date").asc_nulls_last())
     prev_end = F.lag("end_date").over(order)
     has_prev = F.row_number().over(order) > 1
@@ -385,10 +386,10 @@ def _interval_problems(dim: DataFrame, name: str) -> DataFrame:
 
 
 def scd2_interval_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Type-2 rule breaks in both company dimensions."""
-    rebuilt = rebuild_jobs.rebuilt_warehouse(spark, source_dir).read("dim_company")
-    incremental = inc_jobs.replayed(spark, source_dir)[0].read("dim_company")
-    return _interval_problems(rebuilt, "rebuild").unionByName(_interval_problems(incremental, "incremental"))
+    """Type-2 rule breaks in both company dimensions, which are built from the profile extracts alone."""
+    rebuilt = rebuild_jobs.build_dim_company(spark, source_dir)
+    incremental = inc_jobs.load_dim_company_scd2(spark, source_dir)
+    return interval_problems(rebuilt, "rebuild").unionByName(interval_problems(incremental, "incremental"))
 
 
 def late_bars_missed(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -427,7 +428,7 @@ def incremental_drift_vs_full(spark: SparkSession, source_dir: str) -> DataFrame
 
 def rebuild_vs_incremental_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per symbol, which bar dates each fact holds."""
-    rebuilt = rebuild_jobs.rebuilt_warehouse(spark, source_dir).read("fact").select("symbol", "date_key").distinct()
+    rebuilt = rebuild_jobs.build_fact_rebuild(spark, source_dir).select("symbol", "date_key").distinct()
     incremental = inc.read_fact(inc_jobs.replayed(spark, source_dir)[0]).select("symbol", "date_key").distinct()
     both = rebuilt.withColumn("_r", F.lit(1)).join(incremental.withColumn("_i", F.lit(1)), ["symbol", "date_key"], "full_outer")
     per = both.groupBy("symbol").agg(

@@ -24,11 +24,12 @@ from pyspark.sql.window import Window
 
 from tickhouse.functions import dates, keys, metrics
 from tickhouse.operators.joins import any_changed
-from tickhouse.operators.quality import evaluate_rules, rebuild_rules
+from tickhouse.operators.quality import add_up_counts, bar_rule_counts, bar_rule_totals, evaluate_rules, rebuild_rules
 from tickhouse.operators.scd import advance_snapshot, current_rows, empty_like_snapshot
 from tickhouse.operators.staging import bar_states, dedupe_bars
-from tickhouse.schemas import BAR_MEASURES
-from tickhouse.sources.tables import Warehouse, run_key
+from tickhouse.schemas import BAR_MEASURES, STOCK_HISTORY
+from tickhouse.sources.readers import read_typed
+from tickhouse.sources.tables import WHOLE, Warehouse, run_key
 
 
 def build_dim_symbol(symbols: DataFrame) -> DataFrame:
@@ -188,9 +189,32 @@ def fact_change_log(history: DataFrame, symbol_extracts: DataFrame, profile_extr
     return log.select("run_ts", "bars", "added", (bars_before + F.col("added") - F.col("bars")).alias("removed"), "rekeyed", "restated")
 
 
-def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """The 39 declared rules over the sources and the marts."""
-    return evaluate_rules(tables, rebuild_rules())
+def quality_report(tables: dict[str, DataFrame], bar_counts: DataFrame | None = None) -> DataFrame:
+    """The 39 declared rules over the sources and the marts.
+
+    With ``bar_counts`` (see :func:`count_bars`) the rules on raw bars come from them, and no bar is read.
+    """
+    totals = {} if bar_counts is None else {"stock_history": bar_rule_totals(bar_counts, tables["symbols"])}
+    return evaluate_rules(tables, rebuild_rules(), totals)
+
+
+def count_bars(warehouse: Warehouse, files: list[str]) -> DataFrame:
+    """Rule counts per symbol over all bars in ``files``, of which only those are read that no earlier call has counted.
+
+    The stored counts have one row per symbol, however many files were delivered. Files must not change
+    or go away once counted; a load whose files did so needs a new warehouse folder.
+    """
+    stored = warehouse.version("bar_rule_counts")
+    counted = stored["notes"]["files"] if stored else []
+    new = sorted(set(files) - set(counted))
+    if new:
+        counts = bar_rule_counts(read_typed(warehouse.spark, new, STOCK_HISTORY, "stock_history"))
+        if stored:
+            counts = add_up_counts(warehouse.read("bar_rule_counts").unionByName(counts))
+        folder = warehouse.write("bar_rule_counts", counts)[WHOLE]
+        notes = {"files": counted + new}
+        warehouse.switch("bar_rule_counts", {WHOLE: folder}, f"{len(notes['files'])}-files", notes=notes, schema=counts.schema)
+    return warehouse.read("bar_rule_counts")
 
 
 class QualityGateError(RuntimeError):
@@ -260,11 +284,13 @@ def run_rebuild(
     run_ts: dt.datetime,
     holidays: list[str] | None = None,
     fail_on_error: bool = False,
+    bar_counts: Callable[[], DataFrame] | None = None,
 ) -> DataFrame:
     """Run the whole rebuild into ``warehouse`` and return the quality report.
 
     The report is written next to the marts; with ``fail_on_error`` a failing
-    error rule raises after that.
+    error rule raises after that. ``bar_counts`` gives stored rule counts of the
+    bars, so that the report need not read them all again.
     """
     key = run_key(run_ts)
     replace_marts(spark, sources, warehouse, run_ts, holidays)
@@ -274,7 +300,7 @@ def run_rebuild(
         "symbols": sources["symbols"],
         **{name: warehouse.read(name) for name in ("dim_company", "dim_symbol", "fact")},
     }
-    _replace_once(warehouse, "quality_report", lambda: quality_report(tables), key)
+    _replace_once(warehouse, "quality_report", lambda: quality_report(tables, bar_counts and bar_counts()), key)
     report = warehouse.read("quality_report")
     failed = report.where(~F.col("passed") & (F.col("severity") == "error")).count()
     warehouse.mark(key, "quality", "failed" if failed else "passed", {"failed_rules": failed})

@@ -35,15 +35,15 @@ def validate_schema(stored: StructType, declared: StructType, table: str) -> Non
             )
 
 
-def read_typed(spark: SparkSession, path: str, declared: StructType, table: str | None = None) -> DataFrame:
-    """Read a Parquet table with its declared schema.
+def read_typed(spark: SparkSession, path: str | list[str], declared: StructType, table: str | None = None) -> DataFrame:
+    """Read a Parquet table, or some files of it, with its declared schema.
 
     The stored schema (file footers only, no rows) is checked first; a
     missing or mistyped declared column fails with its name. Columns beyond
     the declared ones are dropped; rows are returned unchanged.
     """
-    df = spark.read.parquet(path)
-    validate_schema(df.schema, declared, table or path)
+    df = spark.read.parquet(*([path] if isinstance(path, str) else path))
+    validate_schema(df.schema, declared, table or str(path))
     return df.select(*declared.names)
 
 

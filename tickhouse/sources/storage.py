@@ -35,6 +35,11 @@ class FileSystem:
             return []
         return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
+    def data_files(self, path: str) -> list[str]:
+        """Full paths of the visible files in a folder, or of ``path`` alone if it is a file."""
+        p, fs = self._path(path)
+        return sorted(str(s.getPath().toString()) for s in fs.listStatus(p) if not s.getPath().getName().startswith(("_", ".")))
+
     def rename(self, src: str, dst: str) -> None:
         """Move ``src`` to ``dst``; the parent of ``dst`` is created first."""
         s, fs = self._path(src)

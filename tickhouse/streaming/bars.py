@@ -19,7 +19,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from pyspark.sql.window import Window
 
 from tickhouse.functions import dates
-from tickhouse.operators.quality import BAR_RULES, bar_rule_failure, with_listing
+from tickhouse.operators.quality import BAR_RULES, bar_rule_counts, bar_rule_totals
 from tickhouse.plans.incremental import close_metrics
 from tickhouse.schemas import BAR_MEASURES, STOCK_HISTORY
 from tickhouse.sources.tables import Warehouse
@@ -124,10 +124,7 @@ def start_bar_stream(
 def start_rule_count_stream(spark: SparkSession, landing: str, warehouse_root: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH):
     """Keep, per bar symbol, the number of bars and of failures of each rule that a bar alone decides."""
     warehouse = Warehouse(spark, warehouse_root)
-    raw = read_landing(spark, landing, STOCK_HISTORY, files_per_batch)
-    counts = raw.groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("bars"), *[F.count_if(bar_rule_failure(col, rule)).alias(name) for name, col, rule in BAR_RULES if rule != "relationships"]
-    )
+    counts = bar_rule_counts(read_landing(spark, landing, STOCK_HISTORY, files_per_batch))
 
     def write(df: DataFrame, batch_id: int) -> None:
         warehouse.ensure_table("rule_counts", df.schema)
@@ -143,13 +140,8 @@ def start_rule_count_stream(spark: SparkSession, landing: str, warehouse_root: s
 
 
 def rule_counts(warehouse: Warehouse, symbols: DataFrame) -> DataFrame:
-    """Failures of the 15 bar rules so far, in rule order.
-
-    Whether a symbol is listed is looked up now, so bars that came before their symbol's listing count once it is there.
-    """
-    counts = with_listing(warehouse.read("rule_counts"), symbols)
-    total = lambda name, rule: F.sum(F.when(bar_rule_failure("symbol", rule), F.col("bars")) if rule == "relationships" else F.col(name))
-    totals = counts.agg(*[F.coalesce(total(name, rule), F.lit(0)).alias(name) for name, _, rule in BAR_RULES])
+    """Failures of the 15 bar rules so far, in rule order."""
+    totals = bar_rule_totals(warehouse.read("rule_counts"), symbols)
     stack = ", ".join(f"'{name}', {name}" for name, _, _ in BAR_RULES)
     return totals.selectExpr(f"stack({len(BAR_RULES)}, {stack}) as (rule, failures)").withColumn("passed", F.col("failures") == 0)
 
