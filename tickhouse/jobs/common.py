@@ -19,7 +19,7 @@ def sources(spark: SparkSession, source_dir: str, *tables: str) -> dict[str, Dat
 
 
 #: Part of the name of every working folder; a change in what stored results mean raises it.
-STATE_VERSION = 5
+STATE_VERSION = 6
 
 
 def warehouse_root(spark: SparkSession, source_dir: str, kind: str) -> str:

@@ -25,7 +25,7 @@ def _bar_stream(spark: SparkSession, source_dir: str) -> Warehouse:
 
 def stream_dedupe_bars(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged bars kept current by the bar stream (equal to the batch staging once all bars arrived)."""
-    return _bar_stream(spark, source_dir).read("staged_bars").drop("month")
+    return bars.staged_bars(_bar_stream(spark, source_dir))
 
 
 def stream_fact_metrics(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,25 +1,28 @@
 """Raw bars as a stream: staged bars, close metrics and rule counts kept current.
 
 The stream reads the bar landing folder (``maxFilesPerTrigger`` files per
-micro-batch, in arrival order). Staging is a stateful aggregation, the max of
-each measure per (symbol, date), with no watermark: a bar is never dropped
-for arriving late, however late. Its updated rows go to ``foreachBatch``,
-which merges them into month-partitioned tables, using the batch id as the run
-key so a batch replayed after a failure is applied once.
-
-State and offsets live in the query's checkpoint folder; a stopped query
-started again with the same checkpoint resumes after the last committed batch.
+micro-batch, in arrival order). Staging keeps the max of each measure per
+(symbol, date). The month-partitioned table of staged bars is the only place
+that remembers them: each batch raises the bars it delivers in ``foreachBatch``,
+so the stream carries no state that grows with the history, and a bar
+is never dropped for arriving late, however late. The batch id is the run key,
+so a batch replayed after a failure is applied once.
+
+Offsets live in the query's checkpoint folder; a stopped query started
+again with the same checkpoint resumes after the last committed batch.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from pyspark.sql.window import Window
 
 from tickhouse.functions import dates
+from tickhouse.operators.joins import any_changed
 from tickhouse.operators.quality import BAR_RULES, bar_rule_counts, bar_rule_totals
+from tickhouse.operators.staging import dedupe_bars
 from tickhouse.plans.incremental import close_metrics
 from tickhouse.schemas import BAR_MEASURES, STOCK_HISTORY
 from tickhouse.sources.tables import Warehouse
@@ -66,8 +69,25 @@ def _merge_rows(warehouse: Warehouse, table: str, changed: DataFrame, keys: list
     warehouse.replace_partitions(table, kept.unionByName(changed.select(*current.columns)), batch_key)
 
 
-def apply_staged_batch(warehouse: Warehouse, updated: DataFrame, batch_id: int, metrics: bool = True) -> None:
-    """Merge a batch of updated staged bars, then recompute the close metrics they affect.
+def _raise_bars(warehouse: Warehouse, arrived: DataFrame, batch_key: str) -> None:
+    """Raise the measures of stored bars to those that arrived, and add new bars.
+
+    Each bar notes in ``batch`` which batch changed it last; a delivery that repeats known values changes nothing.
+    """
+    months = {str(r["month"]) for r in arrived.select("month").distinct().collect()}
+    stored = warehouse.read("staged_bars", months.__contains__)
+    both = stored.unionByName(arrived.withColumn("batch", F.lit(None).cast("string")))
+    known = lambda c: F.max(F.when(F.col("batch").isNotNull(), F.col(c))).alias(f"_known_{c}")
+    merged = both.groupBy("symbol", "date", "month").agg(
+        F.max("batch").alias("_last"), *[F.max(c).alias(c) for c in BAR_MEASURES], *[known(c) for c in BAR_MEASURES]
+    )
+    raised = F.col("_last").isNull() | any_changed([F.col(c) for c in BAR_MEASURES], [F.col(f"_known_{c}") for c in BAR_MEASURES])
+    batch = F.when(raised, F.lit(batch_key)).otherwise(F.col("_last")).alias("batch")
+    warehouse.replace_partitions("staged_bars", merged.select(*STAGED_COLUMNS, batch, "month"), batch_key)
+
+
+def apply_bar_batch(warehouse: Warehouse, bars: DataFrame, batch_id: int, metrics: bool = True) -> None:
+    """Merge a batch of raw bars into the staged ones, then recompute the close metrics that changed bars affect.
 
     A changed bar affects its own row and the 89 following rows of its symbol,
     whose previous close or 7/30/90-row frames include it. Only these are recomputed.
@@ -75,12 +95,11 @@ def apply_staged_batch(warehouse: Warehouse, updated: DataFrame, batch_id: int,
     key = f"batch{batch_id:012d}"
     if warehouse.is_done(key, "batch"):
         return
-    updated = warehouse.materialize(updated.withColumn("month", _month(F.col("date"))), "staged-batch")
-    _merge_rows(warehouse, "staged_bars", updated, ["symbol", "date"], key)
+    _raise_bars(warehouse, warehouse.materialize(dedupe_bars(bars).withColumn("month", _month(F.col("date"))), "staged-batch"), key)
     if metrics:
-        changed = updated.where(F.col("symbol").isNotNull() & F.col("date").isNotNull()).select("symbol", "date", F.lit(True).alias("_changed"))
-        symbols = changed.select("symbol").distinct()
-        staged = warehouse.read("staged_bars").where(F.col("date").isNotNull()).join(symbols, "symbol", "left_semi").join(changed, ["symbol", "date"], "left")
+        staged = warehouse.read("staged_bars").where(F.col("symbol").isNotNull() & F.col("date").isNotNull())
+        staged = staged.withColumn("_changed", F.when(F.col("batch") == key, F.lit(True)))
+        staged = staged.join(staged.where("_changed").select("symbol").distinct(), "symbol", "left_semi")
         recomputed = affected_metrics(staged).select(*METRIC_COLUMNS, _month(F.col("date")).alias("month"))
         recomputed = warehouse.materialize(recomputed, "metrics-batch")
         _merge_rows(warehouse, "close_metrics", recomputed, ["symbol", "date_key"], key)
@@ -110,17 +129,20 @@ def start_bar_stream(
     warehouse = Warehouse(spark, warehouse_root)
     warehouse.ensure_table("staged_bars", _with_month(STOCK_HISTORY_STAGED))
     warehouse.ensure_table("close_metrics", _with_month(METRICS_SCHEMA))
-    raw = read_landing(spark, landing, STOCK_HISTORY, files_per_batch)
-    staged = raw.groupBy("symbol", "date").agg(*[F.max(c).alias(c) for c in BAR_MEASURES])
     return (
-        staged.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: apply_staged_batch(warehouse, df, batch_id, metrics))
+        read_landing(spark, landing, STOCK_HISTORY, files_per_batch)
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda df, batch_id: apply_bar_batch(warehouse, df, batch_id, metrics))
         .trigger(availableNow=True)
         .start()
     )
 
 
+def staged_bars(warehouse: Warehouse) -> DataFrame:
+    """The staged bars so far: one per (symbol, date), each measure its maximum."""
+    return warehouse.read("staged_bars").select(*STAGED_COLUMNS)
+
+
 def start_rule_count_stream(spark: SparkSession, landing: str, warehouse_root: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH):
     """Keep, per bar symbol, the number of bars and of failures of each rule that a bar alone decides."""
     warehouse = Warehouse(spark, warehouse_root)
@@ -146,7 +168,7 @@ def rule_counts(warehouse: Warehouse, symbols: DataFrame) -> DataFrame:
     return totals.selectExpr(f"stack({len(BAR_RULES)}, {stack}) as (rule, failures)").withColumn("passed", F.col("failures") == 0)
 
 
-STOCK_HISTORY_STAGED = StructType([STOCK_HISTORY[c] for c in STAGED_COLUMNS])
+STOCK_HISTORY_STAGED = StructType([*[STOCK_HISTORY[c] for c in STAGED_COLUMNS], StructField("batch", StringType(), True)])
 METRICS_SCHEMA = StructType(
     [
         STOCK_HISTORY["symbol"],
