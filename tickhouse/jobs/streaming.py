@@ -15,22 +15,22 @@ from tickhouse.sources.tables import Warehouse
 from tickhouse.streaming import bars, extracts
 
 
-def _bar_stream(spark: SparkSession, source_dir: str) -> Warehouse:
-    root = lasting_root(spark, source_dir, "stream_bars", ("stock_history",))
+def _bar_stream(spark: SparkSession, source_dir: str, metrics: bool) -> Warehouse:
+    root = lasting_root(spark, source_dir, "stream_metrics" if metrics else "stream_bars", ("stock_history",))
     sources(spark, source_dir, "stock_history")
-    query = bars.start_bar_stream(spark, source_path(source_dir, "stock_history"), root, f"{root}/_checkpoint")
+    query = bars.start_bar_stream(spark, source_path(source_dir, "stock_history"), root, f"{root}/_checkpoint", metrics=metrics)
     query.awaitTermination()
     return Warehouse(spark, root)
 
 
 def stream_dedupe_bars(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged bars kept current by the bar stream (equal to the batch staging once all bars arrived)."""
-    return bars.staged_bars(_bar_stream(spark, source_dir))
+    return bars.staged_bars(_bar_stream(spark, source_dir, metrics=False))
 
 
 def stream_fact_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Close metrics kept current by the bar stream, recomputing rows late bars affect."""
-    return _bar_stream(spark, source_dir).read("close_metrics").drop("month")
+    return _bar_stream(spark, source_dir, metrics=True).read("close_metrics").drop("month")
 
 
 def stream_quality_counts(spark: SparkSession, source_dir: str) -> DataFrame:
