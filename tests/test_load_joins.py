@@ -2,11 +2,11 @@
 
 from pyspark.sql import functions as F
 
-from test_incremental import R1, inputs
+from test_incremental import R1, R2, inputs
 from test_plans import plan_text
 from tickhouse.operators.scd import CHANGE
 from tickhouse.plans import incremental as inc
-from tickhouse.schemas import DIM_COMPANY
+from tickhouse.schemas import DIM_COMPANY, DIM_SYMBOL
 
 
 def stored(spark, df, folder):
@@ -19,3 +19,10 @@ def test_company_versions_are_merged(spark, scratch):
     dim = stored(spark, spark.createDataFrame([], DIM_COMPANY).withColumn(CHANGE, F.lit(None).cast("string")), f"{scratch}/dim")
     loaded, rejects = inc.load_dim_company(dim, profiles, R1)
     assert "Broadcast" not in plan_text(loaded) + plan_text(rejects)
+
+
+def test_symbols_and_fact_slices_are_merged(spark, scratch):
+    src = {name: stored(spark, df, f"{scratch}/{name}") for name, df in inc.run_inputs(inputs(spark), R2).items()}
+    dim = stored(spark, spark.createDataFrame([("AAA", "A", "X")], DIM_SYMBOL).withColumn(CHANGE, F.lit(None).cast("string")), f"{scratch}/dim")
+    assert "Broadcast" not in plan_text(inc.load_dim_symbol(dim, src["symbols"])[0])
+    assert "Broadcast" not in plan_text(inc.fact_slice(src["bars_seen"], src["profiles"], 20240601))
