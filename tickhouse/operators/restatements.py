@@ -52,10 +52,15 @@ def count_changes(states: pd.DataFrame, runs: pd.DataFrame, sizes: tuple[int, ..
         held[new], values[new], filled[new] = True, units[seen:until], known[seen:until]
         restated = np.zeros(len(days), bool)
         restated[new] = True
+        # Means before the first change stay as they are; those after it need some bars before them.
+        rows = np.flatnonzero(held)
+        first = np.searchsorted(rows, new.min()) if len(new) else len(rows)
+        warm = min(first, max(sizes))
+        near, later = rows[first - warm :], rows[first:]
         for n, before in means.items():
-            for old, now in zip(before, trailing_means(values[held], filled[held], n)):
-                restated[held] |= old[held] != now
-                old[held] = now
+            for old, now in zip(before, trailing_means(values[near], filled[near], n)):
+                restated[later] |= old[later] != now[warm:]
+                old[later] = now[warm:]
         log.append((run, held.sum(), (held & ~stayed).sum(), stayed.sum() * (key != last_key), (stayed & restated).sum()))
         seen, last_run, last_key = until, run, key
     return pd.DataFrame(log, columns=columns)
