@@ -147,3 +147,12 @@ def test_percent_change_is_rounded_once(spark):
     exact = [(Fraction(b) - Fraction(a)) * 100 / Fraction(a) if Fraction(a) else Fraction(0) for a, b in closes]
     half_up = [Decimal((abs(x) * 10**8 + Fraction(1, 2)).__floor__()).scaleb(-8) * (-1 if x < 0 else 1) for x in exact]
     assert found == half_up and found[0] == Decimal("55.26315789")
+
+
+def test_means_from_running_totals_equal_framed_means(spark):
+    values = [D("0.00000001"), None, D("0.00000002"), D("-0.00000003"), None, None, None, D("83.80865393"), D("-9999999999.99999999"), D("0.005"), D(0)] * 9
+    df = spark.createDataFrame(list(enumerate(values)), "i int, x decimal(18,8)")
+    w = Window.orderBy("i")
+    for n, scale, dtype in ((2, 8, "decimal(18,8)"), (7, 2, "decimal(38,2)"), (90, 8, "decimal(18,8)")):
+        both = metrics.with_running_totals(df, "x", w).select(metrics.mean_of_totals(w, n, scale, dtype).alias("a"), metrics.trailing_mean(F.col("x"), w, n, scale, dtype).alias("b"))
+        assert all(r["a"] == r["b"] for r in both.collect()), n
