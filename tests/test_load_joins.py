@@ -26,3 +26,11 @@ def test_symbols_and_fact_slices_are_merged(spark, scratch):
     dim = stored(spark, spark.createDataFrame([("AAA", "A", "X")], DIM_SYMBOL).withColumn(CHANGE, F.lit(None).cast("string")), f"{scratch}/dim")
     assert "Broadcast" not in plan_text(inc.load_dim_symbol(dim, src["symbols"])[0])
     assert "Broadcast" not in plan_text(inc.fact_slice(src["bars_seen"], src["profiles"], 20240601))
+
+
+def test_orphans_are_counted_by_key(spark, scratch):
+    fact = stored(spark, spark.createDataFrame([("AAA", 1), ("AAA", 2), ("BBB", 2), ("BBB", None), (None, 1)], "symbol string, date_key int"), f"{scratch}/fact")
+    symbols = stored(spark, spark.createDataFrame([("AAA",), (None,)], "symbol string"), f"{scratch}/symbols")
+    days = stored(spark, spark.createDataFrame([(1,)], "date_key int"), f"{scratch}/days")
+    audit = inc.audit_fact_orphans(fact, symbols, days)
+    assert [r["count"] for r in audit.collect()] == [3, 3] and "Broadcast" not in plan_text(audit)
