@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickhouse.llm import exact_copies, language, packing, simhash
-from tickhouse.llm.shared import new_folder, stored
+from tickhouse.llm.shared import new_folder
 
 #: A document stays if its most likely language has at least this probability.
 MIN_LANGUAGE_SCORE = 0.5
@@ -28,12 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of identical texts, keep the document with the smallest id, and one row of it where rows repeat."""
-    kept = stored(exact_copies.mark_exact_copies(docs).where("kept").select("doc_id"), "kept")
-    stay = docs.join(kept, "doc_id", "left_semi").select(docs.columns)
-    repeated = stored(kept.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
-    if repeated.isEmpty():
-        return stay
-    return stay.join(repeated, "doc_id", "left_anti").unionByName(stay.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(docs.columns)
+    return exact_copies.mark_exact_copies(docs, only_kept=True)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
