@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -47,6 +48,17 @@ def test_pieces_and_batches_change_nothing(monkeypatch):
         assert np.allclose(language.log_likelihoods(texts, table), one_by_one)
 
 
+def test_scoring_many_texts_takes_little_memory():
+    table = np.zeros((len(language.NGRAMS) * language.BUCKETS, 5), "float32")
+    texts = ["a text of some words " * 100] * 500
+    tracemalloc.start()
+    try:
+        language.log_likelihoods(texts, table)
+        assert tracemalloc.get_traced_memory()[1] < 16e6
+    finally:
+        tracemalloc.stop()
+
+
 def by_hand(docs, text):
     """The likeliest language and its probability, from n-grams counted as text."""
     buckets = lambda t: np.concatenate(list(language.ngram_buckets(t))).tolist()

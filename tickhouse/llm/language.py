@@ -31,9 +31,12 @@ GROUP_LANGUAGES = 250
 #: Characters hashed at once. Longer texts go piece by piece, and shorter ones together.
 PIECE = 1 << 20
 
-#: Numbers looked up at once when a batch is scored.
+#: Numbers that a text scored together with others may look up. Longer texts are counted by bucket instead.
 LOOKUPS = 1 << 22
 
+#: Numbers looked up at once for texts scored together: few, as each takes several times its size in memory.
+LOOKUPS_TOGETHER = 1 << 18
+
 
 def _spaced(text: str) -> np.ndarray:
     """The characters of a text, lower-cased and with a space on both ends."""
@@ -92,7 +95,7 @@ def log_likelihoods(texts: list[str], table: np.ndarray) -> np.ndarray:
             continue
         held.append((i, _spaced(text)))
         size += len(text) + 2
-        if size > limit:
+        if size > min(limit, LOOKUPS_TOGETHER // table.shape[1]):
             add_held()
             size = 0
     if held:

@@ -111,16 +111,15 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     within = Window.partitionBy("length", "group").orderBy("doc_id", "piece")
     numbered = dealt.withColumn("number", F.row_number().over(within) - 1).join(offsets, ["length", "group"])
 
-    columns = pieces.columns
-
-    def positions(batches):
-        for rows in batches:
-            number = (rows["number"] + rows["before"]).to_numpy()
-            run = runs[np.searchsorted(starts, rows["length"].to_numpy() * longest_run + number, side="right") - 1]
-            yield rows[columns].assign(sequence_id=run[:, 2] + number - run[:, 1], offset=run[:, 3])
-
-    schema = ", ".join(f"`{c}` {t}" for c, t in pieces.dtypes) + ", sequence_id long, offset long"
-    return numbered.mapInPandas(positions, schema)
+    @F.pandas_udf("sequence_id long, offset long")
+    def position(length: pd.Series, number: pd.Series) -> pd.DataFrame:
+        number = number.to_numpy()
+        run = runs[np.searchsorted(starts, length.to_numpy() * longest_run + number, side="right") - 1]
+        return pd.DataFrame({"sequence_id": run[:, 2] + number - run[:, 1], "offset": run[:, 3]})
+
+    # Python gets two numbers per piece; token ids and other columns stay with Spark
+    placed = position("length", F.col("number") + F.col("before"))
+    return numbered.select(*[F.col(f"`{c}`") for c in pieces.columns], F.inline(F.array(placed)))
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0, with_ids: bool = False) -> DataFrame:
